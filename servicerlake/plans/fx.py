@@ -277,3 +277,10 @@ SELECT DISTINCT i.*, r.rate,
        i.week_GBP * r.rate AS week_USD, i.mtd_GBP * r.rate AS mtd_USD, i.eom_GBP * r.rate AS eom_USD
 FROM idx i ASOF LEFT JOIN rates r ON i.file_date >= r.rate_date
 """
+
+
+def write_weekly_tables(rows: DataFrame, pages: DataFrame, root: str) -> None:
+    """Replace the ``sales_weekly`` and ``wac_weekly`` partitions of each file date."""
+    from servicerlake.sinks.parquet import overwrite_partitions
+    overwrite_partitions(weekly_fx_sales_frame(rows, pages), f"{root}/sales_weekly", ("file_date",))
+    overwrite_partitions(weekly_coupon_rates_frame(rows), f"{root}/wac_weekly", ("file_date",))

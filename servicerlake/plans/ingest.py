@@ -531,3 +531,36 @@ d AS (SELECT s.object_name, s.row_idx, s.cells, h.names FROM s JOIN h USING (obj
 e AS (SELECT *, unnest(generate_series(1, len(names))) AS pos FROM d)
 SELECT object_name, row_idx, pos::INTEGER AS column_pos, names[pos] AS column_name, cells[pos] AS value FROM e
 """
+
+
+# ---------------------------------------------------------------- writers
+
+def write_servicer_tables(rows: DataFrame, root: str) -> None:
+    """Write every servicer table partitioned by (table_name, ingestion_date), and the reject table.
+
+    Partitions are recomputed from all files of the run and replaced
+    (dynamic overwrite), so re-running over files already loaded adds no
+    duplicate rows.
+    """
+    from servicerlake.sinks.parquet import overwrite_partitions
+    overwrite_partitions(servicer_csv_ingest_frame(rows), f"{root}/tables", ("table_name", "ingestion_date"))
+    servicer_rejects_frame(rows).write.mode("overwrite").parquet(f"{root}/rejects")
+
+
+def write_archive_tables(rows: DataFrame, root: str) -> None:
+    """Append each archive member table partitioned by (table_name, file_date), and the dropped rows."""
+    archive_member_ingest_frame(rows).write.mode("append").partitionBy("table_name", "file_date") \
+        .parquet(f"{root}/tables")
+    archive_rejects_frame(rows).write.mode("append").parquet(f"{root}/rejects")
+
+
+def write_custody_inventory(rows: DataFrame, root: str) -> None:
+    """Replace the (ingestion_date, doc_type, file stamp) partition of each loaded inventory."""
+    from servicerlake.sinks.parquet import overwrite_partitions
+    df = custody_inventory_ingest_frame(rows).withColumn("file_stamp", F.date_format("file_ts", "yyyyMMddHHmmss"))
+    overwrite_partitions(df, root, ("ingestion_date", "doc_type", "file_stamp"))
+
+
+def write_run_dated(df: DataFrame, root: str, run_date: dt.date) -> None:
+    """Append rows under the date of the run (insurance, trade finance, property data)."""
+    df.withColumn("run_date", F.lit(run_date)).write.mode("append").partitionBy("run_date").parquet(root)

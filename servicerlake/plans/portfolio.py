@@ -243,3 +243,38 @@ SELECT file_name, mba, upb,
             THEN 100 * upb / sum(upb) OVER (PARTITION BY file_name) END AS pct_of_upb
 FROM agg
 """
+
+
+# ---------------------------------------------------------------- incremental run with a processing ledger
+
+LEDGER_SCHEMA = "file_name string, is_processed boolean"
+
+
+def run_month_end_delinquency(spark: SparkSession, landed: DataFrame, payment_status: DataFrame, out_path: str,
+                              ledger_path: str, as_of: dt.date = DEFAULT_AS_OF,
+                              year_floor: int = DEFAULT_YEAR_FLOOR) -> int:
+    """Process the closed months' last snapshots that the ledger has not recorded yet.
+
+    The whole manifest is ranked first, so a late mid-month file can never
+    pass for a month's last one.  Output is written partitioned by
+    ``file_date`` (dynamic overwrite, so a replay replaces); only after that
+    write, and only if it produced rows, are the files appended to the
+    ledger.  A month whose last file changes later gets a new ``file_date``
+    partition; readers take the greatest ``file_date`` per ``date_``.
+    Returns the number of files processed.
+    """
+    from servicerlake.sinks.parquet import dataset_exists
+    chosen = month_end_snapshots_frame(landed, F.lit(as_of), year_floor)
+    ledger = spark.read.parquet(ledger_path) if dataset_exists(spark, ledger_path) else \
+        spark.createDataFrame([], LEDGER_SCHEMA)
+    todo = unprocessed_snapshots_frame(chosen, ledger).join(chosen.select("month", "month_end"), "month")
+    out = monthly_delinquency_frame(todo, payment_status)
+    if out.isEmpty():
+        return 0
+    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date") \
+        .parquet(out_path)
+    done = out.select("date_", "file_date").distinct().join(
+        todo.select(F.col("month_end").alias("date_"), "file_date", "object_name"), ["date_", "file_date"])
+    files = done.select(F.col("object_name").alias("file_name"), F.lit(True).alias("is_processed")).distinct()
+    files.write.mode("append").parquet(ledger_path)
+    return files.count()
