@@ -377,3 +377,38 @@ UNION ALL
 SELECT dd_firm, NULL, NULL, NULL, NULL, 'no pending loans' FROM firms
 WHERE dd_firm NOT IN (SELECT dd_firm FROM p)
 """
+
+
+# ---------------------------------------------------------------- per-key workbooks
+
+def _originator_sheets(frame):
+    import pandas as pd
+    summary = frame.groupby("status", dropna=False).size().reset_index(name="loans")
+    return [("Loans", frame), ("Summary", pd.DataFrame(summary))]
+
+
+def _firm_sheets(frame):
+    pending = frame[frame["status_note"] == "pending"]
+    return [("Pending", frame), ("Counts", pending.groupby("originator", dropna=False).size()
+                                 .reset_index(name="loans"))]
+
+
+def per_key_workbook_export_frame(snap: DataFrame, firms: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """One unstyled workbook per originator (its loans and a status count) and per diligence firm.
+
+    Returns ``(key_kind, key, part, sheets, rows, content)``.
+    """
+    from servicerlake.sinks.workbook import workbooks_per_key
+    tape = formatted_loan_tape_frame(snap).withColumn("key", F.col("originator"))
+    by_originator = workbooks_per_key(tape, "key", _originator_sheets, ["loan_number"], max_rows)
+    firm_rows = diligence_split_frame(snap, firms).withColumn("key", F.col("dd_firm")) \
+        .withColumn("submitted_date", F.col("submitted_date").cast("string"))
+    by_firm = workbooks_per_key(firm_rows, "key", _firm_sheets, ["loan_number"], max_rows)
+    return by_originator.select(F.lit("originator").alias("key_kind"), "*").unionByName(
+        by_firm.select(F.lit("firm").alias("key_kind"), "*"))
+
+
+def per_key_workbook_export(spark: SparkSession, tables_dir: str, as_of_date: dt.date | None = None) -> DataFrame:
+    tape = _tape(spark, tables_dir)
+    firms = tape.select("dd_firm").where(F.col("dd_firm").isNotNull()).distinct()
+    return per_key_workbook_export_frame(snapshot(tape, as_of_date), firms)
