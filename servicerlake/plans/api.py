@@ -246,3 +246,67 @@ SELECT reply_id,
        body
 FROM api_replies
 """
+
+
+# ---------------------------------------------------------------- per-key requests
+
+FETCH_SCHEMA = "api string, loan_account string, status string, record_pos int, record string, error string"
+
+
+def _records_of(text: str, api_name: str) -> list:
+    """Flatten one reply: lists become their non-null items, a single object is wrapped, empty gives nothing."""
+    import json
+    data = (json.loads(text) or {}).get("data") or {}
+    value = data.get(api_name)
+    if value is None:
+        return []
+    if isinstance(value, list):
+        return [v for v in value if v is not None]
+    return [value]
+
+
+def fetch_keyed_frame(keys: DataFrame, transport, unkeyed: tuple[str, ...] = (), partitions: int = 8,
+                      retries: int = 3) -> DataFrame:
+    """Request every ``(api, loan_account)`` through ``transport`` on the executors.
+
+    Keys are spread over ``partitions`` tasks, which bounds the request
+    concurrency.  Each request is retried ``retries`` times; a failure becomes
+    a row with ``status = 'failed'`` and the error, an empty reply a row with
+    ``status = 'empty'``.  APIs in ``unkeyed`` ignore the key and are
+    requested once.  Requests must be read-only, since a retried task repeats
+    them.
+    """
+    import json
+
+    keyed = keys.where(~F.col("api").isin(*unkeyed)) if unkeyed else keys
+    plan = keyed.select("api", "loan_account").distinct()
+    if unkeyed:
+        once = keys.sparkSession.createDataFrame([(a, None) for a in unkeyed], "api string, loan_account string")
+        plan = plan.unionByName(once)
+    plan = plan.repartition(partitions, "api", "loan_account")
+
+    def run(batches):
+        for pdf in batches:
+            out = []
+            for api_name, key in zip(pdf["api"], pdf["loan_account"]):
+                key = None if key is None or (isinstance(key, float) and pd.isna(key)) else key
+                error = None
+                for _ in range(retries):
+                    try:
+                        text = transport.get(api_name, key)
+                        error = None
+                        break
+                    except Exception as exc:
+                        error = f"{type(exc).__name__}: {exc}"
+                if error is not None:
+                    out.append((api_name, key, "failed", None, None, error))
+                    continue
+                records = _records_of(text, api_name) if text else []
+                if not records:
+                    out.append((api_name, key, "empty", None, None, None))
+                for i, rec in enumerate(records):
+                    out.append((api_name, key, "ok", i, json.dumps(rec, ensure_ascii=False), None))
+            yield pd.DataFrame(out, columns=["api", "loan_account", "status", "record_pos", "record", "error"]) \
+                .astype({"record_pos": "Int32"})
+
+    return plan.mapInPandas(run, FETCH_SCHEMA)
