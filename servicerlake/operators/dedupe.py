@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 
 def drop_reloaded(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Keep one row per key, for tables where rows equal in ``keys`` are copies.
+    """Keep one row per key, for tables where rows equal in ``keys`` are whole copies.
 
-    A hash aggregate with a partial (map-side) step: copies collapse before the
-    shuffle, and a hot key costs no more than any other.
+    Because a reloaded row is an exact copy, ``distinct`` over the projected
+    columns removes it: a hash aggregate with a partial (map-side) step, so
+    copies collapse before the shuffle.  ``dropDuplicates(keys)`` would plan a
+    sort-based aggregate over every column instead.  ``keys`` must be among
+    the projected columns.
     """
-    return df.dropDuplicates(list(keys))
+    missing = [k for k in keys if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not projected")
+    return df.distinct()
 
 
 def latest_row(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

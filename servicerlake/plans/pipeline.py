@@ -33,10 +33,23 @@ def latest_snapshot_date(tape: DataFrame) -> Column:
 
 
 def snapshot(tape: DataFrame, as_of_date: dt.date | Column | None) -> DataFrame:
-    """Rows of one snapshot date, copies removed."""
-    day = latest_snapshot_date(tape) if as_of_date is None else F.lit(as_of_date) if not isinstance(
-        as_of_date, Column) else as_of_date
-    return drop_reloaded(tape.where(F.col("as_of_date") == day), ["record_id"])
+    """Rows of one snapshot date (the latest when ``as_of_date`` is None); copies are still in.
+
+    Each report removes reloaded copies itself, on just the columns it reads,
+    so the scan stays pruned to those columns.
+    """
+    if as_of_date is None:
+        day = latest_snapshot_date(tape)
+    elif isinstance(as_of_date, Column):
+        day = as_of_date
+    else:
+        day = F.lit(as_of_date)
+    return tape.where(F.col("as_of_date") == day)
+
+
+def distinct_records(snap: DataFrame, *columns: str) -> DataFrame:
+    """The snapshot's ``columns`` with reloaded copies (same ``record_id``) removed."""
+    return drop_reloaded(snap.select("record_id", *columns), ["record_id"])
 
 
 def clean_originator(c: Column) -> Column:
@@ -63,7 +76,8 @@ def approx_distinct_loans_frame(tape: DataFrame, relative_sd: float = 0.01) -> D
 
 def channel_percent_frame(snap: DataFrame) -> DataFrame:
     """Percent of pre-close balance by channel; null channels count in the total only."""
-    rows = snap.where((F.col("stage") == PRE_CLOSE) & F.col("current_upb").isNotNull())
+    rows = distinct_records(snap, "stage", "channel", "current_upb")
+    rows = rows.where((F.col("stage") == PRE_CLOSE) & F.col("current_upb").isNotNull())
     agg = rows.groupBy("channel").agg(F.sum("current_upb").alias("s"))
     total = _total_share(F.col("s"))
     return agg.select("channel", F.when(total != 0, F.bround(F.col("s") * 100 / total, 2)).alias("pct_upb")) \
@@ -71,7 +85,8 @@ def channel_percent_frame(snap: DataFrame) -> DataFrame:
 
 
 def combined_channel_share_frame(snap: DataFrame) -> DataFrame:
-    rows = snap.where(F.col("channel").isNotNull() & F.col("current_upb").isNotNull())
+    rows = distinct_records(snap, "channel", "current_upb")
+    rows = rows.where(F.col("channel").isNotNull() & F.col("current_upb").isNotNull())
     agg = rows.groupBy("channel").agg(F.sum("current_upb").alias("s"))
     total = _total_share(F.col("s"))
     return agg.select("channel", F.when(total != 0, F.bround(F.col("s") * 100 / total, 2)).alias("pct_upb"))
@@ -80,8 +95,8 @@ def combined_channel_share_frame(snap: DataFrame) -> DataFrame:
 def day_over_day_balance_frame(tape: DataFrame, as_of_date: Column) -> DataFrame:
     """Balance by originator today and on the previous snapshot, per stage and for both stages."""
     prior = tape.where(F.col("as_of_date") < as_of_date).select(F.max("as_of_date")).scalar()
-    rows = drop_reloaded(tape.where((F.col("as_of_date") == as_of_date) | (F.col("as_of_date") == prior)),
-                         ["record_id"])
+    rows = distinct_records(tape.where((F.col("as_of_date") == as_of_date) | (F.col("as_of_date") == prior)),
+                            "as_of_date", "stage", "originator", "current_upb")
     rows = rows.select(
         F.explode(F.array(F.col("stage"), F.lit("all"))).alias("stage"),
         clean_originator(F.col("originator")).alias("originator"),
@@ -97,8 +112,9 @@ def day_over_day_balance_frame(tape: DataFrame, as_of_date: Column) -> DataFrame
 
 
 def originator_product_crosstab_frame(snap: DataFrame) -> DataFrame:
-    rows = snap.select(clean_originator(F.col("originator")).alias("originator"), "product_type", "loan_number",
-                       F.coalesce("current_upb", F.lit(0.0)).alias("upb"))
+    rows = distinct_records(snap, "originator", "product_type", "loan_number", "current_upb").select(
+        clean_originator(F.col("originator")).alias("originator"), "product_type", "loan_number",
+        F.coalesce("current_upb", F.lit(0.0)).alias("upb"))
     agg = rows.cube("originator", "product_type").agg(
         F.count_distinct("loan_number").alias("loans"), F.sum("upb").alias("balance"),
         F.grouping("originator").alias("go"), F.grouping("product_type").alias("gp"))
@@ -107,7 +123,8 @@ def originator_product_crosstab_frame(snap: DataFrame) -> DataFrame:
 
 
 def status_summary_frame(snap: DataFrame) -> DataFrame:
-    rows = snap.select("loan_status", "loan_number", F.coalesce("current_upb", F.lit(0.0)).alias("upb"))
+    rows = distinct_records(snap, "loan_status", "loan_number", "current_upb").select(
+        "loan_status", "loan_number", F.coalesce("current_upb", F.lit(0.0)).alias("upb"))
     agg = rows.rollup("loan_status").agg(
         F.count_distinct("loan_number").alias("loans"), F.sum("upb").alias("balance"),
         F.grouping("loan_status").alias("g"))
@@ -122,7 +139,8 @@ def delinquency_bucket(days_late: Column) -> Column:
 
 
 def originator_performance_frame(snap: DataFrame) -> DataFrame:
-    rows = snap.where((F.col("stage") == POST_CLOSE) & F.col("days_late").isNotNull())
+    rows = distinct_records(snap, "stage", "days_late", "originator", "loan_number", "current_upb")
+    rows = rows.where((F.col("stage") == POST_CLOSE) & F.col("days_late").isNotNull())
     return rows.groupBy(clean_originator(F.col("originator")).alias("originator"),
                         delinquency_bucket(F.col("days_late")).alias("bucket")).agg(
         F.count_distinct("loan_number").alias("loans"),
@@ -131,7 +149,9 @@ def originator_performance_frame(snap: DataFrame) -> DataFrame:
 
 def formatted_loan_tape_frame(snap: DataFrame) -> DataFrame:
     """Delivery extract: one row per loan (greatest record id), money, percent and dates as text."""
-    loans = latest_row(snap, ["loan_number"], ["record_id"])
+    cols = ("loan_number", "originator", "product_type", "state", "loan_status", "current_upb", "original_balance",
+            "gross_coupon", "ltv", "purchase_date", "maturity_date")
+    loans = latest_row(snap.select("record_id", *cols), ["loan_number"], ["record_id"])
     return loans.select(
         "loan_number",
         F.trim("originator").alias("originator"),
@@ -167,7 +187,8 @@ def purchased_loans_weekly_frame(tape: DataFrame, as_of: Column) -> DataFrame:
 
 def diligence_split_frame(snap: DataFrame, firms: DataFrame) -> DataFrame:
     """Pending pre-close loans per diligence firm; each listed firm without any gets a marker row."""
-    pending = snap.where((F.col("stage") == PRE_CLOSE) & F.col("dd_firm").isNotNull())
+    pending = snap.select("record_id", "stage", "dd_firm", "loan_number", "originator", "product_type",
+                          "submitted_date").where((F.col("stage") == PRE_CLOSE) & F.col("dd_firm").isNotNull())
     per_loan = latest_row(pending.select("dd_firm", "loan_number", "record_id", "originator", "product_type",
                                          "submitted_date"), ["dd_firm", "loan_number"], ["record_id"])
     rows = per_loan.select(

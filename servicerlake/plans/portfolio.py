@@ -72,63 +72,66 @@ def unprocessed_snapshots_frame(chosen: DataFrame, ledger: DataFrame) -> DataFra
     return chosen.join(done, "object_name", "left_anti").select("month", "file_date", "object_name")
 
 
-def _group_memberships(legacy: Column) -> Column:
-    groups = [F.lit("Total")] + [
-        F.when(~legacy & (F.col("product") == value), F.lit(label)) for label, value in PRODUCT_GROUPS
-    ]
-    return F.array_compact(F.array(*groups))
+def _memberships(legacy: Column) -> Column:
+    """``(group, mba, upb)`` entries of one detail row.
+
+    Every row counts in Total; rows of modern files also in their product's
+    group.  Rows of modern files add zero placeholders (null bucket) for every
+    group, so each group of each modern file exists in the aggregate even when
+    no loan of that product is present; they carry the derived buckets.
+    """
+    upb = F.coalesce(F.col("upb_actual_ending"), F.lit(0.0))
+    entry = lambda group, mba, amount: F.struct(F.lit(group).alias("group"), mba.cast("string").alias("mba"),
+                                                amount.cast("double").alias("upb"))
+    groups = [F.lit("Total")] + [lbl for lbl, _ in PRODUCT_GROUPS]
+    members = [entry("Total", F.col("mba"), upb)]
+    members += [F.when(~legacy & (F.col("product") == value), entry(label, F.col("mba"), upb))
+                for label, value in PRODUCT_GROUPS]
+    members += [F.when(~legacy, entry(g, F.lit(None), F.lit(0.0))) for g in ["Total", *groups[1:]]]
+    return F.filter(F.array(*members), lambda m: m.isNotNull())
 
 
 def monthly_delinquency_frame(chosen: DataFrame, payment_status: DataFrame) -> DataFrame:
-    """Balance and share by bucket for Total, DSCR and BRIDGE from the chosen month-end files."""
+    """Balance and share by bucket for Total, DSCR and BRIDGE from the chosen month-end files.
+
+    One pass: the detail rows are joined to the (broadcast) chosen files,
+    de-duplicated, exploded into group memberships and aggregated once; group
+    totals and the derived 60+ sums are windows over that small aggregate, and
+    one ``explode`` emits the base and derived rows.
+    """
     files = F.broadcast(chosen.select(F.col("object_name").alias("file_name"), "month_end", "file_date"))
     rows = payment_status.select("file_name", "row_idx", "mba_header", "product", "mba", "upb_actual_ending")
     rows = drop_reloaded(rows.join(files, "file_name"), ["file_name", "row_idx"])
-    rows = rows.withColumn("legacy", F.col("mba_header") == LEGACY_HEADER)
-
-    base = (
-        rows.where(F.col("mba").isNotNull())
-        .withColumn("group", F.explode(_group_memberships(F.col("legacy"))))
-        .groupBy("file_name", "month_end", "file_date", "group", "mba")
-        .agg(F.sum(F.coalesce("upb_actual_ending", F.lit(0.0))).alias("upb"))
-    )
-    per_group = Window.partitionBy("file_name", "group")
-    base = base.withColumn("group_total", F.sum("upb").over(per_group))
-
-    # Derived buckets exist for every group of every non-legacy file, even at zero.
-    modern = (
-        rows.groupBy("file_name", "month_end", "file_date").agg(F.bool_or("legacy").alias("legacy"))
-        .where(~F.col("legacy"))
-        .select("file_name", "month_end", "file_date",
-                F.explode(F.array(F.lit("Total"), *[F.lit(lbl) for lbl, _ in PRODUCT_GROUPS])).alias("group"))
-    )
-    sums = base.groupBy("file_name", "group").agg(
-        F.sum(F.when(F.col("mba").isin(*SIXTY_PLUS), F.col("upb")).otherwise(0.0)).alias("s60"),
-        F.sum(F.when(F.col("mba").isin(*SIXTY_PLUS, REO), F.col("upb")).otherwise(0.0)).alias("s60reo"),
-        F.sum("upb").alias("group_total"),
+    legacy = F.col("mba_header") == LEGACY_HEADER
+    agg = (
+        rows.select("file_name", "month_end", "file_date", legacy.alias("legacy"), F.explode(_memberships(legacy))
+                    .alias("m"))
+        .groupBy("file_name", "month_end", "file_date", F.col("m.group").alias("group"), F.col("m.mba").alias("mba"))
+        .agg(F.sum("m.upb").alias("upb"), F.bool_or("legacy").alias("legacy"))
     )
-    derived = modern.join(sums, ["file_name", "group"], "left").select(
-        "file_name", "month_end", "file_date", "group",
-        F.coalesce("s60", F.lit(0.0)).alias("s60"), F.coalesce("s60reo", F.lit(0.0)).alias("s60reo"),
-        F.coalesce("group_total", F.lit(0.0)).alias("group_total"),
+    by_file = Window.partitionBy("file_name")
+    by_group = Window.partitionBy("file_name", "group")
+    mba = F.col("mba")
+    agg = (agg.withColumn("file_legacy", F.bool_or("legacy").over(by_file))
+           .withColumn("group_total", F.sum(F.when(mba.isNotNull(), F.col("upb"))).over(by_group))
+           .withColumn("s60", F.sum(F.when(mba.isin(*SIXTY_PLUS), F.col("upb")).otherwise(0.0)).over(by_group))
+           .withColumn("s60reo", F.sum(F.when(mba.isin(*SIXTY_PLUS, REO), F.col("upb")).otherwise(0.0))
+                       .over(by_group)))
+    total = F.col("group_total")
+    share = lambda amount: F.when(total != 0, amount * 100 / total)
+    derived_share = lambda amount: F.when(F.coalesce(total, F.lit(0.0)) == 0, F.lit(0.0)) \
+        .otherwise(amount * 100 / total)
+    out = lambda name, amount, pct: F.struct(name.alias("mba"), amount.alias("upb"), pct.alias("pct"))
+    emitted = (
+        F.when(mba.isNotNull(), F.array(out(mba, F.col("upb"), share(F.col("upb")))))
+        .when(~F.col("file_legacy"), F.array(
+            out(F.lit("60+"), F.col("s60"), derived_share(F.col("s60"))),
+            out(F.lit("60+ & REO"), F.col("s60reo"), derived_share(F.col("s60reo"))),
+        ))
     )
-    derived = derived.select(
-        "file_name", "month_end", "file_date", "group", "group_total",
-        F.explode(F.array(
-            F.struct(F.lit("60+").alias("mba"), F.col("s60").alias("upb")),
-            F.struct(F.lit("60+ & REO").alias("mba"), F.col("s60reo").alias("upb")),
-        )).alias("d"),
-    ).select("file_name", "month_end", "file_date", "group", "d.mba", "d.upb", "group_total")
-
-    def share(zero_as_zero: bool) -> Column:
-        pct = F.try_divide(F.col("upb") * 100, F.col("group_total"))
-        return F.when(F.col("group_total") == 0, F.lit(0.0)).otherwise(pct) if zero_as_zero else \
-            F.when(F.col("group_total") != 0, pct)
-
-    out_base = base.select("mba", "upb", share(False).alias("pct"), "group", "month_end", "file_date")
-    out_derived = derived.select("mba", "upb", share(True).alias("pct"), "group", "month_end", "file_date")
-    return out_base.unionByName(out_derived).select(
-        "mba", F.col("upb").alias("upb_actual_ending"), F.col("pct").alias("pct_of_upb"),
+    result = agg.select("group", "month_end", "file_date", F.explode(emitted).alias("o"))
+    return result.select(
+        F.col("o.mba").alias("mba"), F.col("o.upb").alias("upb_actual_ending"), F.col("o.pct").alias("pct_of_upb"),
         F.col("group").alias("product"), F.col("month_end").alias("date_"), "file_date",
     )
 

@@ -37,7 +37,8 @@ DEFAULT_BASELINE = (dt.date(2023, 1, 1), dt.date(2023, 6, 30))
 
 def activity_rows(activity: DataFrame) -> DataFrame:
     """Activity with copies removed, a normalized type and its Sunday week."""
-    rows = drop_reloaded(activity, ["activity_id"])
+    rows = drop_reloaded(activity.select("activity_id", "activity_type", "amount", "state", "activity_date"),
+                         ["activity_id"])
     return rows.select(
         "activity_id", F.lower(F.trim("activity_type")).alias("type"), "amount", "state",
         week_start(F.col("activity_date")).alias("week_start"))
