@@ -91,7 +91,7 @@ def duck(sql: str, tables_dir: str) -> pd.DataFrame:
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     rel = con.sql(sql)
-    table = rel.fetch_arrow_table() if hasattr(rel, "fetch_arrow_table") else rel.arrow()
+    table = rel.to_arrow_table() if hasattr(rel, "to_arrow_table") else rel.arrow()
     if hasattr(table, "read_all"):
         table = table.read_all()
     return table.to_pandas(date_as_object=True)
