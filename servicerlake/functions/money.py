@@ -30,6 +30,30 @@ def format_percent(fraction: Column) -> Column:
     return F.when(fraction.isNotNull(), F.concat(F.format_number(fraction * 100, 2), F.lit("%")))
 
 
+def percent_text(value: Column, mode: str = "times_100") -> Column:
+    """Percent text in the forms the reports use.
+
+    * ``as_is``            - the value with 2 places and '%' (for values already in percent)
+    * ``times_100``        - the fraction times 100 with 2 places: 0.10355 -> '10.36%'
+    * ``rounded``          - times 100, rounded half-even to a whole number, unpadded: 0.295 -> '30%'
+    * ``truncated``        - times 100, cut (not rounded) to a whole number in decimal: 0.29 -> '29%'
+
+    Truncation goes through a decimal so that 0.29 does not become 28.
+    """
+    if mode == "as_is":
+        body = F.format_number(value, 2)
+    elif mode == "times_100":
+        body = F.format_number(value * 100, 2)
+    elif mode == "rounded":
+        body = F.bround(value * 100, 0).cast("long").cast("string")
+    elif mode == "truncated":
+        scaled = value.cast("string").cast("decimal(38,12)") * 100
+        body = F.when(scaled < 0, F.ceil(scaled)).otherwise(F.floor(scaled)).cast("long").cast("string")
+    else:
+        raise ValueError(f"unknown percent form {mode!r}")
+    return F.when(value.isNotNull(), F.concat(body, F.lit("%")))
+
+
 def round_half_even(value: Column, places: int = 2) -> Column:
     """Banker's rounding, the rounding of the report spreadsheets."""
     return F.bround(value, places)

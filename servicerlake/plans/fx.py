@@ -82,9 +82,22 @@ def grid_file_date(path: Column) -> Column:
                   F.try_to_date(F.concat_ws("-", year, idx.cast("string"), day), "y-M-d"))
 
 
-def with_rates(files: DataFrame, pages: DataFrame) -> DataFrame:
-    """Attach the rate of ``file_date`` or the last earlier one, and where it came from."""
+def with_rates(files: DataFrame, pages: DataFrame, spot_rate: float | None = None) -> DataFrame:
+    """Attach a rate to each file date and record where it came from.
+
+    By default (as-of mode) a file takes the rate of its date or the last
+    earlier published one (``rate_origin`` 'exact' or 'as_of').  With
+    ``spot_rate``, a file without a rate for its own date takes the given spot
+    rate instead (``rate_origin`` 'spot'), as the original weekly process did
+    for the current month.
+    """
     rates = fx_page_rates_frame(pages).select("rate_date", "rate")
+    if spot_rate is not None:
+        exact = files.join(rates, files["file_date"] == rates["rate_date"], "left")
+        has = F.col("rate").isNotNull()
+        return exact.select(*files.columns, F.when(has, F.col("rate_date")).alias("rate_date"),
+                            F.coalesce("rate", F.lit(float(spot_rate))).alias("rate"),
+                            F.when(has, F.lit("exact")).otherwise(F.lit("spot")).alias("rate_origin"))
     joined = asof_join(files, "file_date", rates, "rate_date")
     origin = (F.when(F.col("rate_date").isNull(), F.lit(None).cast("string"))
               .when(F.col("rate_date") == F.col("file_date"), F.lit("exact")).otherwise(F.lit("as_of")))

@@ -44,6 +44,20 @@ def file_manifest(spark: SparkSession, root: str, glob: str | None = None) -> Da
     return reader.load(root).select("path", F.col("modificationTime").alias("modification_time"), "length")
 
 
+def read_typed_csv(spark: SparkSession, path: str, schema: str | None = None, header: bool = True,
+                   encoding: str = "UTF-8") -> DataFrame:
+    """A typed CSV read for feeds whose layout is fixed: a declared schema, or inferred types.
+
+    Quoted fields may span lines.  Files whose headers differ must go through
+    the cell grid instead, because a multi-file CSV read maps columns by
+    position.
+    """
+    reader = spark.read.option("header", header).option("multiLine", True).option("escape", '"') \
+        .option("encoding", encoding)
+    reader = reader.schema(schema) if schema else reader.option("inferSchema", True)
+    return reader.csv(path)
+
+
 def _text(data: bytes, encodings=("utf-8-sig", "latin-1")) -> str:
     for enc in encodings:
         try:
