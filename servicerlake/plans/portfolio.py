@@ -281,3 +281,81 @@ def run_month_end_delinquency(spark: SparkSession, landed: DataFrame, payment_st
     files = done.select(F.col("object_name").alias("file_name"), F.lit(True).alias("is_processed")).distinct()
     files.write.mode("append").parquet(ledger_path)
     return files.count()
+
+
+# ---------------------------------------------------------------- roll rates between month ends
+
+NEW_LOAN, EXITED, UNKNOWN = "new", "exited", "unknown"
+
+
+def loan_states(chosen: DataFrame, payment_status: DataFrame) -> DataFrame:
+    """``(month, loan_number, bucket, upb)`` per chosen month-end file: each loan's row with the greatest row_idx."""
+    files = F.broadcast(chosen.select(F.col("object_name").alias("file_name"), "month"))
+    rows = payment_status.select("file_name", "row_idx", "loan_number", "mba", "upb_actual_ending").join(files,
+                                                                                                     "file_name")
+    last = rows.groupBy("month", "loan_number").agg(
+        F.max_by(F.struct("mba", "upb_actual_ending"), "row_idx").alias("s"))
+    return last.select("month", "loan_number", F.coalesce("s.mba", F.lit(UNKNOWN)).alias("bucket"),
+                       F.coalesce("s.upb_actual_ending", F.lit(0.0)).alias("upb"))
+
+
+def delinquency_roll_rates_frame(chosen: DataFrame, payment_status: DataFrame) -> DataFrame:
+    """Loans moving between delinquency buckets from one month-end snapshot to the next.
+
+    Consecutive months are consecutive chosen files (a month without a file is
+    skipped over).  A loan only in the later file comes from 'new'; a loan only
+    in the earlier one goes to 'exited'; a null bucket is 'unknown'.
+    ``roll_rate`` is the share of the from-bucket's loans of the earlier month
+    that made this move (null for 'new').
+    """
+    months = chosen.select("month", F.lag("month").over(Window.orderBy("month")).alias("prior_month"))
+    states = loan_states(chosen, payment_status)
+    cur = states.join(F.broadcast(months), "month").select(
+        "prior_month", F.col("month").alias("to_month"), "loan_number", F.col("bucket").alias("to_bucket"),
+        F.col("upb").alias("to_upb")).where(F.col("prior_month").isNotNull())
+    prev = states.join(F.broadcast(months.where(F.col("prior_month").isNotNull()).select(
+        F.col("prior_month").alias("month"), F.col("month").alias("to_month"))), "month").select(
+        F.col("month").alias("prior_month"), "to_month", "loan_number", F.col("bucket").alias("from_bucket"),
+        F.col("upb").alias("from_upb"))
+    moves = cur.join(prev, ["prior_month", "to_month", "loan_number"], "full_outer").select(
+        "to_month", F.coalesce("from_bucket", F.lit(NEW_LOAN)).alias("from_bucket"),
+        F.coalesce("to_bucket", F.lit(EXITED)).alias("to_bucket"),
+        F.coalesce("from_upb", F.lit(0.0)).alias("from_upb"), F.coalesce("to_upb", F.lit(0.0)).alias("to_upb"))
+    agg = moves.groupBy("to_month", "from_bucket", "to_bucket").agg(
+        F.count("*").alias("loans"), F.sum("from_upb").alias("prior_upb"), F.sum("to_upb").alias("upb"))
+    base = F.sum(F.when(F.col("from_bucket") != NEW_LOAN, F.col("loans"))).over(
+        Window.partitionBy("to_month", "from_bucket"))
+    return agg.select(F.last_day("to_month").alias("date_"), "from_bucket", "to_bucket", "loans", "prior_upb", "upb",
+                      F.when(F.col("from_bucket") != NEW_LOAN, F.col("loans") / base).alias("roll_rate"))
+
+
+def delinquency_roll_rates(spark: SparkSession, tables_dir: str, as_of: dt.date = DEFAULT_AS_OF,
+                           year_floor: int = DEFAULT_YEAR_FLOOR) -> DataFrame:
+    landed = read_table(spark, tables_dir, "landed_objects")
+    chosen = month_end_snapshots_frame(landed, F.lit(as_of), year_floor)
+    return delinquency_roll_rates_frame(chosen, read_table(spark, tables_dir, "payment_status"))
+
+
+DELINQUENCY_ROLL_RATES_SQL = f"""
+WITH chosen AS ({MONTH_END_SNAPSHOTS_SQL}),
+m AS (SELECT month, lag(month) OVER (ORDER BY month) AS prior_month FROM chosen),
+st AS (SELECT c.month, p.loan_number,
+              coalesce(arg_max(p.mba, p.row_idx), 'unknown') AS bucket,
+              coalesce(arg_max(p.upb_actual_ending, p.row_idx), 0) AS upb
+       FROM payment_status p JOIN chosen c ON p.file_name = c.object_name GROUP BY ALL),
+cur AS (SELECT m.prior_month, m.month AS to_month, st.loan_number, st.bucket AS to_bucket, st.upb AS to_upb
+        FROM st JOIN m USING (month) WHERE m.prior_month IS NOT NULL),
+prev AS (SELECT m.prior_month, m.month AS to_month, st.loan_number, st.bucket AS from_bucket, st.upb AS from_upb
+         FROM st JOIN m ON st.month = m.prior_month),
+mv AS (SELECT coalesce(cur.to_month, prev.to_month) AS to_month, coalesce(from_bucket, 'new') AS from_bucket,
+              coalesce(to_bucket, 'exited') AS to_bucket, coalesce(from_upb, 0) AS from_upb, coalesce(to_upb, 0) AS to_upb
+       FROM cur FULL OUTER JOIN prev ON cur.prior_month = prev.prior_month AND cur.to_month = prev.to_month
+                                    AND cur.loan_number = prev.loan_number),
+g AS (SELECT to_month, from_bucket, to_bucket, count(*) AS loans, sum(from_upb) AS prior_upb, sum(to_upb) AS upb
+      FROM mv GROUP BY ALL)
+SELECT last_day(to_month) AS date_, from_bucket, to_bucket, loans, prior_upb, upb,
+       CASE WHEN from_bucket <> 'new'
+            THEN loans / sum(CASE WHEN from_bucket <> 'new' THEN loans END) OVER (PARTITION BY to_month, from_bucket)
+       END AS roll_rate
+FROM g
+"""

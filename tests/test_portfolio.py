@@ -56,3 +56,23 @@ def test_unprocessed_snapshots(spark):
     assert [r["object_name"] for r in got] == ["b"]
     empty = spark.createDataFrame([], "file_name string, is_processed boolean")
     assert portfolio.unprocessed_snapshots_frame(chosen, empty).count() == 2
+
+
+def test_roll_rates_match_sql(spark, tables_dir, odd_dir, matches_sql):
+    for folder in (tables_dir, odd_dir):
+        matches_sql(portfolio.delinquency_roll_rates(spark, folder), portfolio.DELINQUENCY_ROLL_RATES_SQL, folder)
+
+
+def test_roll_rates_hand_case(spark):
+    # Two month ends: L1 cures, L2 rolls to 60-89, L3 exits, L4 is new; L1 appears twice in the second file.
+    chosen = spark.createDataFrame(
+        [(dt.date(2024, 1, 1), "a"), (dt.date(2024, 2, 1), "b")], "month date, object_name string")
+    rows = spark.createDataFrame(
+        [("a", 1, "L1", "30-59", 10.0), ("a", 2, "L2", "30-59", 20.0), ("a", 3, "L3", "Current", 30.0),
+         ("b", 1, "L1", "30-59", 11.0), ("b", 5, "L1", "Current", 12.0), ("b", 2, "L2", "60-89", 21.0),
+         ("b", 4, "L4", None, 40.0)],
+        "file_name string, row_idx long, loan_number string, mba string, upb_actual_ending double")
+    got = {(r["from_bucket"], r["to_bucket"]): (r["loans"], r["roll_rate"])
+           for r in portfolio.delinquency_roll_rates_frame(chosen, rows).collect()}
+    assert got == {("30-59", "Current"): (1, 0.5), ("30-59", "60-89"): (1, 0.5), ("Current", "exited"): (1, 1.0),
+                   ("new", "unknown"): (1, None)}
