@@ -106,9 +106,14 @@ def day_over_day_balance_frame(tape: DataFrame, as_of_date: Column) -> DataFrame
     agg = rows.rollup("stage", "originator").agg(
         F.sum("t").alias("balance_today"), F.sum("p").alias("balance_prior"),
         F.grouping("stage").alias("gs"), F.grouping("originator").alias("go"))
-    return agg.where(F.col("gs") == 0).select(
-        "stage", "originator", (F.col("go") == 1).alias("is_total"), "balance_today", "balance_prior",
-        (F.col("balance_today") - F.col("balance_prior")).alias("change"))
+    out = agg.where(F.col("gs") == 0).select(
+        "stage", "originator", (F.col("go") == 1).alias("is_total"), "balance_today", "balance_prior")
+    # Every stage has its total row, at zero when the stage has no rows on either date.
+    stages = tape.sparkSession.createDataFrame([(s,) for s in (PRE_CLOSE, POST_CLOSE, "all")], "stage string")
+    missing = stages.join(out.where(F.col("is_total")).select("stage"), "stage", "left_anti").select(
+        "stage", F.lit(None).cast("string").alias("originator"), F.lit(True).alias("is_total"),
+        F.lit(0.0).alias("balance_today"), F.lit(0.0).alias("balance_prior"))
+    return out.unionByName(missing).withColumn("change", F.col("balance_today") - F.col("balance_prior"))
 
 
 def originator_product_crosstab_frame(snap: DataFrame) -> DataFrame:
@@ -311,17 +316,19 @@ DAY_OVER_DAY_BALANCE_SQL = """
 WITH d AS (SELECT max(as_of_date) AS today FROM loan_tape),
 p AS (SELECT max(as_of_date) AS prior FROM loan_tape, d WHERE as_of_date < d.today),
 r AS (SELECT DISTINCT ON (record_id) l.* FROM loan_tape l, d, p WHERE l.as_of_date IN (d.today, p.prior)),
+st AS (SELECT unnest(['pre_close', 'post_close', 'all']) AS stage),
 x AS (
-    SELECT s.stage, upper(trim(originator)) AS originator,
+    SELECT st.stage, upper(trim(originator)) AS originator,
            CASE WHEN as_of_date = d.today THEN coalesce(current_upb, 0) ELSE 0 END AS t,
            CASE WHEN as_of_date = p.prior THEN coalesce(current_upb, 0) ELSE 0 END AS pr
-    FROM r, d, p, (SELECT unnest(['pre_close', 'post_close', 'all']) AS stage) s
-    WHERE s.stage = r.stage OR s.stage = 'all'
+    FROM r, d, p, st
+    WHERE st.stage = r.stage OR st.stage = 'all'
 )
 SELECT stage, originator, FALSE AS is_total, sum(t) AS balance_today, sum(pr) AS balance_prior,
        sum(t) - sum(pr) AS change FROM x GROUP BY stage, originator
 UNION ALL
-SELECT stage, NULL, TRUE, sum(t), sum(pr), sum(t) - sum(pr) FROM x GROUP BY stage
+SELECT st.stage, NULL, TRUE, coalesce(sum(t), 0), coalesce(sum(pr), 0), coalesce(sum(t), 0) - coalesce(sum(pr), 0)
+FROM st LEFT JOIN x USING (stage) GROUP BY st.stage
 """
 
 ORIGINATOR_PRODUCT_CROSSTAB_SQL = f"""
