@@ -118,8 +118,10 @@ def summary_rows(rows: DataFrame) -> DataFrame:
     """Body rows of each 'Summary' grid: empty columns then empty rows dropped, first 4 columns kept.
 
     Row 0 is outside the grid.  The first remaining row is the grid's own
-    header and is dropped; ``from_end`` numbers the rest from the bottom.  A
-    summary grid is a few dozen rows, so the per-file window is small.
+    header (a per-file ``min``) and is dropped; ``footer`` marks the last four
+    body rows.  The footer is a ``row_number() <= 4`` filter, which Spark
+    plans as a partial top-k before the shuffle, so no file's rows have to
+    meet in one task.
     """
     grid = files_under(rows, "capital-uk/").where((F.col("sheet") == "Summary") & (F.col("row_idx") > 0))
     keys = ("object_name",)
@@ -127,11 +129,14 @@ def summary_rows(rows: DataFrame) -> DataFrame:
     cells = file_join(grid, kept, keys).select(
         "object_name", "row_idx", F.transform("kept", lambda p: F.get(F.col("cells"), p)).alias("cells"))
     cells = cells.where(F.exists("cells", lambda c: c.isNotNull()))
-    w = Window.partitionBy("object_name")
-    cells = cells.withColumn("from_top", F.row_number().over(w.orderBy("row_idx"))) \
-        .withColumn("from_end", F.row_number().over(w.orderBy(F.col("row_idx").desc())))
-    body = cells.where(F.col("from_top") > 1)
-    return body.select("object_name", "row_idx", "from_end", F.get("cells", 0).alias("category"),
+    header = cells.groupBy("object_name").agg(F.min("row_idx").alias("header_row"))
+    body = cells.join(header, "object_name").where(F.col("row_idx") > F.col("header_row")).drop("header_row")
+    last = Window.partitionBy("object_name").orderBy(F.col("row_idx").desc())
+    footer = body.withColumn("rk", F.row_number().over(last)).where(F.col("rk") <= FOOTER_ROWS) \
+        .select("object_name", "row_idx", F.lit(True).alias("footer"))
+    body = body.join(footer, ["object_name", "row_idx"], "left") \
+        .withColumn("footer", F.coalesce("footer", F.lit(False)))
+    return body.select("object_name", "row_idx", "footer", F.get("cells", 0).alias("category"),
                        *[_amount(F.get("cells", i + 1)).alias(f"{a}_GBP") for i, a in enumerate(AMOUNTS)])
 
 
@@ -160,7 +165,7 @@ INDEX_COLUMNS = ("file_date", "date_index_date", "year", "D_O_Y", "date_index")
 
 def weekly_coupon_rates_frame(rows: DataFrame) -> DataFrame:
     body = summary_rows(rows)
-    footer = body.where((F.col("from_end") <= FOOTER_ROWS) & F.col("category").isin(*COUPON_CATEGORIES))
+    footer = body.where(F.col("footer") & F.col("category").isin(*COUPON_CATEGORIES))
     out = _with_ground_up(footer, _grid_files(rows)).withColumn("file_date", grid_file_date(F.col("object_name")))
     return _week_index(out).select("object_name", "category", *[f"{a}_GBP" for a in AMOUNTS], *INDEX_COLUMNS) \
         .distinct()
@@ -168,7 +173,7 @@ def weekly_coupon_rates_frame(rows: DataFrame) -> DataFrame:
 
 def weekly_fx_sales_frame(rows: DataFrame, pages: DataFrame) -> DataFrame:
     body = summary_rows(rows)
-    sales = body.where((F.col("from_end") > FOOTER_ROWS) & F.col("category").isin(*SALES_CATEGORIES))
+    sales = body.where(~F.col("footer") & F.col("category").isin(*SALES_CATEGORIES))
     out = _with_ground_up(sales, _grid_files(rows)).withColumn("file_date", grid_file_date(F.col("object_name")))
     out = with_rates(_week_index(out), pages)
     usd = [(F.col(f"{a}_GBP") * F.col("rate")).alias(f"{a}_USD") for a in AMOUNTS]
@@ -241,8 +246,9 @@ k AS (SELECT object_name, list(DISTINCT pos ORDER BY pos) AS kept FROM gp WHERE
 c AS (SELECT g.object_name, g.row_idx, list_transform(k.kept, lambda p: g.cells[p]) AS cells
       FROM g JOIN k USING (object_name)),
 ne AS (SELECT * FROM c WHERE list_bool_or(list_transform(cells, lambda x: x IS NOT NULL))),
-rk AS (SELECT *, row_number() OVER (PARTITION BY object_name ORDER BY row_idx) AS from_top,
-              row_number() OVER (PARTITION BY object_name ORDER BY row_idx DESC) AS from_end FROM ne),
+top AS (SELECT *, row_number() OVER (PARTITION BY object_name ORDER BY row_idx) AS from_top FROM ne),
+rk AS (SELECT *, row_number() OVER (PARTITION BY object_name ORDER BY row_idx DESC) AS from_end
+       FROM top WHERE from_top > 1),
 body AS (SELECT object_name, from_end, cells[1] AS category,
                 CASE WHEN cells[2] IS NULL OR cells[2] = 'N/a' THEN 0
                      ELSE TRY_CAST(regexp_replace(cells[2], '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS week_GBP,
@@ -250,7 +256,7 @@ body AS (SELECT object_name, from_end, cells[1] AS category,
                      ELSE TRY_CAST(regexp_replace(cells[3], '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS mtd_GBP,
                 CASE WHEN cells[4] IS NULL OR cells[4] = 'N/a' THEN 0
                      ELSE TRY_CAST(regexp_replace(cells[4], '^\\s+|\\s+$', '', 'g') AS DOUBLE) END AS eom_GBP
-         FROM rk WHERE from_top > 1),
+         FROM rk),
 files AS (SELECT DISTINCT object_name FROM sheet_rows WHERE starts_with(object_name, 'capital-uk/') AND sheet = 'Summary')
 """
 
