@@ -90,3 +90,24 @@ def test_stale_marker_written_only_with_rows(spark, tables_dir, tmp_path):
     marker = tmp_path / "control-markers" / "2025-01-01" / "daily_core_stale_sources.log"
     assert marker.exists()
     assert not controls.write_stale_marker(stale.limit(0), str(tmp_path / "none"), "daily_core", dt.date(2025, 1, 1))
+
+
+def test_record_tables_and_csv_copy(spark, tables_dir, tmp_path):
+    from servicerlake.plans import api
+    recs = api.api_reply_ingest(spark, tables_dir)
+    api.write_record_tables(recs, str(tmp_path))
+    parquet = spark.read.parquet(str(tmp_path / "parquet"))
+    copy = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(str(tmp_path / "csv"))
+    assert parquet.count() == copy.count() == recs.count()
+    assert {r[0] for r in parquet.select("table_name").distinct().collect()} == \
+        {r[0] for r in recs.select("table_name").distinct().collect()}
+
+
+def test_firm_extracts_one_folder_per_firm(spark, tables_dir, tmp_path):
+    from servicerlake.plans import pipeline
+    ext = pipeline.diligence_split_extracts(spark, tables_dir)
+    pipeline.write_firm_extracts(ext, str(tmp_path / "firms"))
+    folders = sorted(p for p in os.listdir(tmp_path / "firms") if p.startswith("dd_firm="))
+    assert len(folders) == ext.select("dd_firm").distinct().count()
+    back = spark.read.option("header", True).csv(str(tmp_path / "firms"))
+    assert back.count() == ext.count()
