@@ -564,3 +564,26 @@ def write_custody_inventory(rows: DataFrame, root: str) -> None:
 def write_run_dated(df: DataFrame, root: str, run_date: dt.date) -> None:
     """Append rows under the date of the run (insurance, trade finance, property data)."""
     df.withColumn("run_date", F.lit(run_date)).write.mode("append").partitionBy("run_date").parquet(root)
+
+
+def write_wide_tables(long: DataFrame, root: str, keys=("object_name", "row_idx", "ingestion_date")) -> list[str]:
+    """Write each table of a long cell table as a wide table: one column per (repaired) column name.
+
+    The column names of each table - its header signature, a few dozen
+    names - are the only values collected; the pivot itself is a distributed
+    aggregation keyed by row, written partitioned by ``ingestion_date`` with
+    partitions replaced on replay.  Returns the tables written.
+    """
+    from servicerlake.sinks.parquet import overwrite_partitions
+    signatures = long.groupBy("table_name", "column_name").agg(F.min("column_pos").alias("pos")).collect()
+    names: dict[str, list[tuple[int, str]]] = {}
+    for r in signatures:
+        names.setdefault(r["table_name"], []).append((r["pos"], r["column_name"]))
+    written = []
+    for table, cols in sorted(names.items(), key=lambda kv: str(kv[0])):
+        ordered = [c for _, c in sorted(cols)]
+        wide = (long.where(F.col("table_name") == table).groupBy(*keys)
+                .pivot("column_name", ordered).agg(F.first("value")))
+        overwrite_partitions(wide, f"{root}/{table}", ("ingestion_date",))
+        written.append(table)
+    return written

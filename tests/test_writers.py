@@ -111,3 +111,16 @@ def test_firm_extracts_one_folder_per_firm(spark, tables_dir, tmp_path):
     assert len(folders) == ext.select("dd_firm").distinct().count()
     back = spark.read.option("header", True).csv(str(tmp_path / "firms"))
     assert back.count() == ext.count()
+
+
+def test_wide_tables_hold_every_cell(spark, tables_dir, tmp_path):
+    rows = read_table(spark, tables_dir, "sheet_rows")
+    long = ingest.servicer_csv_ingest_frame(rows)
+    tables = ingest.write_wide_tables(long, str(tmp_path))
+    assert set(tables) == {r[0] for r in long.select("table_name").distinct().collect()}
+    total = 0
+    for t in tables:
+        wide = spark.read.parquet(str(tmp_path / t))
+        value_cols = [c for c in wide.columns if c not in ("object_name", "row_idx", "ingestion_date")]
+        total += sum(wide.where(F.col(c).isNotNull()).count() for c in value_cols)
+    assert total == long.where(F.col("value").isNotNull()).count()
