@@ -204,8 +204,10 @@ def custody_inventory_ingest_frame(rows: DataFrame) -> DataFrame:
     files = files_under(rows, "custody/")
     tokens = F.split(file_name(F.col("object_name")), "_")
     stamp = F.get(tokens, 0)
-    file_ts = F.when(stamp.rlike("^[0-9]{14}$"), F.try_to_timestamp(stamp, F.lit("yyyyMMddHHmmss"))) \
-        .cast("timestamp_ntz")
+    piece = lambda start, length: F.substring(stamp, start, length).cast("int")
+    # Local wall time built from its digits, independent of the session time zone.
+    file_ts = F.when(stamp.rlike("^[0-9]{14}$"), F.try_make_timestamp_ntz(
+        piece(1, 4), piece(5, 2), piece(7, 2), piece(9, 2), piece(11, 2), piece(13, 2)))
     heads = first_row_headers(files).select(
         *FILE_KEYS, "header", F.get(tokens, 1).alias("doc_type"), file_ts.alias("file_ts"))
     names = F.transform("header", lambda h: F.when(is_kept(h), sanitized(h)))
