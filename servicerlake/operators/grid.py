@@ -27,10 +27,15 @@ def file_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = FILE_KEYS
     return left.join(r, cond, how).drop(*renamed.values())
 
 
-def header_at_row(rows: DataFrame, header_idx: DataFrame, keys: Sequence[str] = FILE_KEYS) -> DataFrame:
-    """Attach each file's header cells (the row at ``header_idx.header_row``) to the file keys."""
-    hdr = file_join(rows, header_idx, keys).where(F.col("row_idx") == F.col("header_row"))
-    return hdr.select(*keys, "header_row", F.col("cells").alias("header"))
+def rows_at(rows: DataFrame, index: DataFrame, column: str = "header_row",
+            keys: Sequence[str] = FILE_KEYS) -> DataFrame:
+    """The row of each file whose ``row_idx`` equals ``index[column]`` (e.g. its header row).
+
+    The row index is part of the equi-join key, so a file with very many rows
+    is spread over many partitions instead of landing in one.
+    """
+    idx = index.select(*keys, F.col(column).alias("row_idx"), F.col(column))
+    return file_join(rows, idx, (*keys, "row_idx"))
 
 
 def positions(header: Column, cells: Column) -> Column:

@@ -29,7 +29,7 @@ from servicerlake.functions.dates import compact_ymd, mdy_text, utc_date
 from servicerlake.functions.headers import camel_snake, compact, is_kept, sanitized, snake, unnamed_or_raw
 from servicerlake.functions.nulls import null_if_token
 from servicerlake.functions.paths import file_name, first_digit_run, under_prefix
-from servicerlake.operators.grid import FILE_KEYS, any_cell_contains, file_join, repeat_numbers
+from servicerlake.operators.grid import FILE_KEYS, any_cell_contains, file_join, repeat_numbers, rows_at
 from servicerlake.operators.listing import FINALIZE
 from servicerlake.plans.landing import path_file_date, path_table_name
 from servicerlake.sources.tables import read_table
@@ -85,7 +85,7 @@ def spreadsheet_names(header: Column) -> Column:
 def header_rule_catalog_frame(rows: DataFrame) -> DataFrame:
     """Every header cell with the name each repair rule gives it and whether its column is kept."""
     first = rows.groupBy(*FILE_KEYS).agg(F.min("row_idx").alias("header_row"))
-    hdr = file_join(rows, first).where(F.col("row_idx") == F.col("header_row"))
+    hdr = rows_at(rows, first)
     named = hdr.select(*FILE_KEYS, F.col("cells").alias("raw_cells"),
                        spreadsheet_names(F.col("cells")).alias("names"))
     cells = named.select(*FILE_KEYS, F.inline(F.transform("names", lambda n, i: F.struct(
@@ -299,7 +299,7 @@ def insurance_sheet_extract_frame(rows: DataFrame) -> DataFrame:
     sheets = files_under(rows, "svc-keystone-merchants/").where(F.col("sheet") == "Force Placed")
     found = sheets.where((F.col("row_idx") > 0) & any_cell_contains(F.col("cells"), "loan #")) \
         .groupBy(*FILE_KEYS).agg(F.min("row_idx").alias("header_row"))
-    heads = file_join(sheets, found).where(F.col("row_idx") == F.col("header_row")).select(
+    heads = rows_at(sheets, found).select(
         *FILE_KEYS, "header_row", F.transform("cells", lambda h: snake(h)).alias("names"))
     data = file_join(sheets, heads).where(F.col("row_idx") > F.col("header_row"))
     key_cell = lambda name: F.get(F.col("cells"), F.array_position("names", name).cast("int") - 1)

@@ -26,9 +26,9 @@ from servicerlake.plans.portfolio import (
 from servicerlake.sources.tables import table_path
 from servicerlake.streaming.common import read_or_empty, run_folder, run_until_idle, stream_table, write_epoch
 
-EVENT_SCHEMA = "object_name string, event_type string, updated_at timestamp, event_id long, epoch long"
+EVENT_SCHEMA = "object_name string, event_type string, updated_at timestamp, event_id long, epoch long, month date"
 ROW_SCHEMA = ("file_name string, row_idx long, mba_header string, loan_number string, product string, mba string, "
-              "upb_actual_ending double, epoch long")
+              "upb_actual_ending double, epoch long, month date")
 RESULT_SCHEMA = ("mba string, upb_actual_ending double, pct_of_upb double, product string, date_ date, "
                  "file_date date")
 UNION_COLUMNS = (("kind", "string"), ("object_name", "string"), ("event_type", "string"),
@@ -58,16 +58,23 @@ def start_delinquency_stream(spark: SparkSession, events_path: str, rows_path: s
     both = _as_union(events, "event").unionByName(_as_union(rows, "row"))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        write_epoch(batch.where(F.col("kind") == "event").select("object_name", "event_type", "updated_at",
-                                                                 "event_id"), staged_events, epoch)
-        write_epoch(batch.where(F.col("kind") == "row").select(
+        # Staged input is partitioned by folder month, so a batch re-reads only the months it touched.
+        staged = batch.withColumn("month", folder_month(F.col("object_name")))
+        write_epoch(staged.where(F.col("kind") == "event").select("object_name", "event_type", "updated_at",
+                                                                  "event_id", "month"),
+                    staged_events, epoch, ("month",))
+        write_epoch(staged.where(F.col("kind") == "row").select(
             F.col("object_name").alias("file_name"), "row_idx", "mba_header", "loan_number", "product", "mba",
-            "upb_actual_ending"), staged_rows, epoch)
-        touched = batch.select(folder_month(F.col("object_name")).alias("month")).distinct()
-        landed = read_or_empty(spark, staged_events, EVENT_SCHEMA)
-        pst = read_or_empty(spark, staged_rows, ROW_SCHEMA)
-        chosen = month_end_snapshots_frame(landed, F.lit(as_of), year_floor).join(touched, "month", "left_semi")
-        out = monthly_delinquency_frame(chosen, pst)
+            "upb_actual_ending", "month"), staged_rows, epoch, ("month",))
+        # At most one value per calendar month: a small list, used as a partition filter.
+        months = [r["month"] for r in staged.select("month").distinct().collect() if r["month"] is not None]
+        if not months:
+            return
+        landed = read_or_empty(spark, staged_events, EVENT_SCHEMA).where(F.col("month").isin(months))
+        pst = read_or_empty(spark, staged_rows, ROW_SCHEMA).where(F.col("month").isin(months))
+        chosen = month_end_snapshots_frame(landed.drop("month"), F.lit(as_of), year_floor) \
+            .where(F.col("month").isin(months))
+        out = monthly_delinquency_frame(chosen, pst.drop("month"))
         (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("date_")
          .parquet(result))
 

@@ -42,7 +42,9 @@ def start_ingest_stream(spark: SparkSession, events_path: str, rows: DataFrame,
 
     def process(batch: DataFrame, epoch: int) -> None:
         named = batch.select("object_name").distinct()
-        done = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("epoch") != epoch).select("object_name")
+        # The batch names few files; probe the (large) ledger with them broadcast, rather than shuffle it.
+        done = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("epoch") != epoch).select("object_name") \
+            .join(F.broadcast(named), "object_name", "left_semi")
         # The batch's new files are staged first, so the ledger is never read by the job that rewrites it.
         write_epoch(named.join(done, "object_name", "left_anti"), pending, epoch)
         fresh = spark.read.schema(LEDGER_SCHEMA).parquet(pending).where(F.col("epoch") == epoch).select("object_name")
