@@ -339,3 +339,59 @@ UNION ALL SELECT week_start, 'high_balance', CASE WHEN total <> 0 THEN 100 * hig
 UNION ALL SELECT week_start, 'purchase', CASE WHEN total <> 0 THEN 100 * purchase / total END FROM g
 UNION ALL SELECT week_start, 'sfr', CASE WHEN total <> 0 THEN 100 * sfr / total END FROM g
 """
+
+
+# ---------------------------------------------------------------- warehouse line exposure
+
+# Sign of each activity type in a warehouse line's funded balance.
+LINE_FLOW_SIGN = (("purchase", 1.0), ("draw", 1.0), ("payoff", -1.0), ("curtailment", -1.0))
+
+
+def warehouse_line_exposure_frame(activity: DataFrame) -> DataFrame:
+    """Weekly net funding per warehouse line and its running total since the first week.
+
+    Purchases and draws add to a line's funded balance; payoffs and
+    curtailments reduce it (reversals carry their own sign).  Every line gets
+    every week of the spine, so the running total is defined each week; the
+    running sum is a window partitioned by line over calendar weeks.
+    """
+    rows = drop_reloaded(activity.select("activity_id", "activity_type", "amount", "warehouse_line",
+                                         "activity_date"), ["activity_id"])
+    typ = F.lower(F.trim("activity_type"))
+    sign = F.coalesce(*[F.when(typ == t, F.lit(s)) for t, s in LINE_FLOW_SIGN])
+    flows = rows.select(F.coalesce("warehouse_line", F.lit("(none)")).alias("warehouse_line"),
+                        week_start(F.col("activity_date")).alias("week_start"),
+                        (sign * F.coalesce("amount", F.lit(0.0))).alias("flow")).where(F.col("flow").isNotNull())
+    weekly = flows.groupBy("warehouse_line", "week_start").agg(F.sum("flow").alias("net_funding"))
+    weeks = rows.select(week_start(F.col("activity_date")).alias("w"))
+    lo, hi = weeks.select(F.min("w")).scalar(), weeks.select(F.max("w")).scalar()
+    grid = weekly.select("warehouse_line").distinct().select(
+        "warehouse_line", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    filled = grid.join(weekly, ["warehouse_line", "week_start"], "left").withColumn(
+        "net_funding", F.coalesce("net_funding", F.lit(0.0)))
+    running = Window.partitionBy("warehouse_line").orderBy("week_start").rowsBetween(Window.unboundedPreceding, 0)
+    return filled.select("warehouse_line", "week_start", "net_funding",
+                         F.sum("net_funding").over(running).alias("funded_balance"))
+
+
+def warehouse_line_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return warehouse_line_exposure_frame(_activity(spark, tables_dir))
+
+
+WAREHOUSE_LINE_EXPOSURE_SQL = """
+WITH r AS (SELECT DISTINCT ON (activity_id) * FROM loan_activity),
+f AS (SELECT coalesce(warehouse_line, '(none)') AS warehouse_line,
+             (activity_date - CAST(dayofweek(activity_date) AS INTEGER))::DATE AS week_start,
+             CASE lower(trim(activity_type)) WHEN 'purchase' THEN 1.0 WHEN 'draw' THEN 1.0 WHEN 'payoff' THEN -1.0
+                  WHEN 'curtailment' THEN -1.0 END * coalesce(amount, 0) AS flow
+      FROM r),
+w AS (SELECT warehouse_line, week_start, sum(flow) AS net_funding FROM f WHERE flow IS NOT NULL GROUP BY ALL),
+b AS (SELECT min((activity_date - CAST(dayofweek(activity_date) AS INTEGER))::DATE) AS lo,
+             max((activity_date - CAST(dayofweek(activity_date) AS INTEGER))::DATE) AS hi FROM r),
+g AS (SELECT l.warehouse_line, unnest(generate_series(b.lo, b.hi, INTERVAL 7 DAY))::DATE AS week_start
+      FROM (SELECT DISTINCT warehouse_line FROM w) l, b)
+SELECT g.warehouse_line, g.week_start, coalesce(w.net_funding, 0) AS net_funding,
+       sum(coalesce(w.net_funding, 0)) OVER (PARTITION BY g.warehouse_line ORDER BY g.week_start
+                                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS funded_balance
+FROM g LEFT JOIN w USING (warehouse_line, week_start)
+"""

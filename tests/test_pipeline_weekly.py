@@ -33,3 +33,9 @@ def test_matches_sql(spark, tables_dir, matches_sql, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_dir, matches_sql, job, sql):
     matches_sql(job(spark, odd_dir), sql, odd_dir)
+
+
+def test_warehouse_line_exposure_matches_sql(spark, tables_dir, odd_dir, matches_sql):
+    for folder in (tables_dir, odd_dir):
+        got = matches_sql(weekly.warehouse_line_exposure(spark, folder), weekly.WAREHOUSE_LINE_EXPOSURE_SQL, folder)
+        assert len(got) > 0
