@@ -13,6 +13,7 @@ def test_extract_matches_sql_on_odd_rows(spark, odd_dir, matches_sql):
 
 
 def test_resume_point(spark):
+    # Made-up documents for the test: created or updated around the resume point.
     rows = [("a", dt.datetime(2024, 6, 1, 5, tzinfo=dt.timezone.utc), None),
             ("b", dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(2024, 6, 2, 23, tzinfo=dt.timezone.utc)),
             ("c", dt.datetime(2024, 5, 30, tzinfo=dt.timezone.utc), None)]

@@ -102,6 +102,7 @@ def test_hand_written_workbook(spark, tmp_path):
     with zipfile.ZipFile(tmp_path / "tape.xlsx", "w") as z:
         for name, text in HAND_WORKBOOK.items():
             z.writestr(name, text)
+    # A deliberately corrupted workbook, made up for the test.
     (tmp_path / "broken.xlsx").write_bytes(b"not a zip")
     decoded = files.decode_landed(spark, str(tmp_path))
     rows = sorted((r["row_idx"], list(r["cells"])) for r in files.grid_rows(decoded).collect())

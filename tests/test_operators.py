@@ -63,6 +63,7 @@ def test_calendar(spark):
 
 
 def test_align_summaries_and_row_total(spark):
+    # Made-up summaries and a state matrix with a text cell, for the test.
     a = spark.createDataFrame([("x", 1), (None, 2), ("y", 3)], "k string, a int")
     b = spark.createDataFrame([("x", 10), (None, 20), ("z", 30)], "k string, b int")
     got = {r["k"]: (r["a"], r["b"]) for r in align_summaries([a, b], "k").collect()}
