@@ -137,11 +137,16 @@ def write_raw_replies(landing: DataFrame, root: str) -> DataFrame:
 
 
 def write_record_tables(records: DataFrame, root: str) -> None:
-    """Append each API's records under ``root/<table_name>/ingestion_date=<file_date>``, plus a CSV copy."""
+    """Each API's records under ``root/parquet/table_name=<api>/ingestion_date=<file_date>``, plus a CSV copy.
+
+    Partitions are recomputed from all replies of the run and replaced, so a
+    replay replaces rather than duplicates.
+    """
+    from servicerlake.sinks.parquet import overwrite_partitions
     out = records.withColumnRenamed("file_date", "ingestion_date")
-    out.write.mode("append").partitionBy("table_name", "ingestion_date").parquet(os.path.join(root, "parquet"))
-    out.write.mode("append").partitionBy("table_name", "ingestion_date").option("header", True) \
-        .csv(os.path.join(root, "csv"))
+    overwrite_partitions(out, os.path.join(root, "parquet"), ("table_name", "ingestion_date"))
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("table_name", "ingestion_date").option("header", True).csv(os.path.join(root, "csv")))
 
 
 # ---------------------------------------------------------------- runners

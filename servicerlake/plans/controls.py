@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from servicerlake.functions.dates import first_working_day, title_date, utc_date, week_start
+from servicerlake.functions.dates import first_working_day, title_date, utc_date, utc_text, week_start
 from servicerlake.functions.paths import file_name, folder
 from servicerlake.operators.listing import DELETE, FINALIZE, listing_at
 from servicerlake.sources.tables import read_table
@@ -238,8 +238,15 @@ def environment_reconciliation(spark: SparkSession, tables_dir: str, as_of: dt.d
 
 
 def append_audit(rows: DataFrame, path: str) -> None:
-    """Append reconciliation rows to the audit table; the first append creates it."""
-    rows.write.mode("append").parquet(path)
+    """Add reconciliation rows to the audit table, creating it on first use.
+
+    The table is partitioned by the check time (``run_stamp``, UTC
+    ``yyyyMMddHHmmss``), so each run adds its own partition and re-running
+    the same check time replaces it instead of duplicating it.
+    """
+    from servicerlake.sinks.parquet import overwrite_partitions
+    stamp = F.regexp_replace(utc_text(F.col("updated_at")), "[^0-9]", "")
+    overwrite_partitions(rows.withColumn("run_stamp", stamp), path, ("run_stamp",))
 
 
 def field_audit(spark: SparkSession, tables_dir: str) -> DataFrame:

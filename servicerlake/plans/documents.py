@@ -15,20 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType, TimestampNTZType, TimestampType
 
-from servicerlake.functions.dates import MICROS_PER_DAY, utc_date, utc_midnight
+from servicerlake.functions.dates import utc_midnight, utc_text
 from servicerlake.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
-def utc_text(ts: Column) -> Column:
-    """An instant as 'yyyy-MM-dd HH:mm:ss' in UTC, whatever the session time zone is."""
-    secs = F.floor(F.pmod(F.unix_micros(ts), F.lit(MICROS_PER_DAY)) / 1_000_000).cast("long")
-    two = lambda c: F.lpad(c.cast("string"), 2, "0")
-    return F.concat(F.date_format(utc_date(ts), "yyyy-MM-dd"), F.lit(" "), two(F.floor(secs / 3600)), F.lit(":"),
-                    two(F.floor((secs % 3600) / 60)), F.lit(":"), two(secs % 60))
-
-
 def leaf_columns(schema: StructType, prefix: tuple[str, ...] = ()) -> list[tuple[str, Column]]:
     """``(path, text value)`` for every leaf of the schema's nested structs."""
     out = []

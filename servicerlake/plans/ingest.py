@@ -550,10 +550,14 @@ def write_servicer_tables(rows: DataFrame, root: str) -> None:
 
 
 def write_archive_tables(rows: DataFrame, root: str) -> None:
-    """Append each archive member table partitioned by (table_name, file_date), and the dropped rows."""
-    archive_member_ingest_frame(rows).write.mode("append").partitionBy("table_name", "file_date") \
-        .parquet(f"{root}/tables")
-    archive_rejects_frame(rows).write.mode("append").parquet(f"{root}/rejects")
+    """Each archive member table by (table_name, file_date), and the dropped rows and bad-date archives.
+
+    Every partition is recomputed from all archives of the run and replaced,
+    so new dates are added and a replay replaces instead of duplicating.
+    """
+    from servicerlake.sinks.parquet import overwrite_partitions
+    overwrite_partitions(archive_member_ingest_frame(rows), f"{root}/tables", ("table_name", "file_date"))
+    archive_rejects_frame(rows).write.mode("overwrite").parquet(f"{root}/rejects")
 
 
 def write_custody_inventory(rows: DataFrame, root: str) -> None:
@@ -564,8 +568,9 @@ def write_custody_inventory(rows: DataFrame, root: str) -> None:
 
 
 def write_run_dated(df: DataFrame, root: str, run_date: dt.date) -> None:
-    """Append rows under the date of the run (insurance, trade finance, property data)."""
-    df.withColumn("run_date", F.lit(run_date)).write.mode("append").partitionBy("run_date").parquet(root)
+    """Add a run's rows under its date (insurance, trade finance, property data); re-running that date replaces it."""
+    from servicerlake.sinks.parquet import overwrite_partitions
+    overwrite_partitions(df.withColumn("run_date", F.lit(run_date)), root, ("run_date",))
 
 
 def write_wide_tables(long: DataFrame, root: str, keys=("object_name", "row_idx", "ingestion_date")) -> list[str]:

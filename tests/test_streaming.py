@@ -134,3 +134,25 @@ def test_delinquency_stream_late_files_replace(spark, odd_dir, tmp_path):
     for k in w:
         assert abs(g[k]["upb_actual_ending"] - w[k]["upb_actual_ending"]) < 1e-6
         assert g[k]["file_date"] == w[k]["file_date"]
+
+
+def test_landing_stream_decodes_each_file_once(spark, tmp_path):
+    from servicerlake.streaming.common import run_until_idle
+    from servicerlake.streaming.files import start_landing_stream
+    land, out, ckpt = tmp_path / "land", str(tmp_path / "out"), str(tmp_path / "ckpt")
+    (land / "feed").mkdir(parents=True)
+    # Made-up servicer files for the test.
+    (land / "feed" / "20240101_LoanMaster.csv").write_text("Loan Number,Balance\n0070000001,10\n0070000002,\n")
+    run_until_idle(start_landing_stream(spark, str(land), out, ckpt))
+    (land / "feed" / "20240102_LoanMaster.csv").write_text('Loan Number,Note\n0070000003,"two\nlines"\n')
+    (land / "feed" / "broken.xlsx").write_bytes(b"not a workbook")
+    run_until_idle(start_landing_stream(spark, str(land), out, ckpt))
+    grid = spark.read.parquet(os.path.join(out, "grid"))
+    got = sorted((r["object_name"], r["row_idx"], tuple(r["cells"])) for r in grid.collect())
+    assert got == [("feed/20240101_LoanMaster.csv", 0, ("Loan Number", "Balance")),
+                   ("feed/20240101_LoanMaster.csv", 1, ("0070000001", "10")),
+                   ("feed/20240101_LoanMaster.csv", 2, ("0070000002", None)),
+                   ("feed/20240102_LoanMaster.csv", 0, ("Loan Number", "Note")),
+                   ("feed/20240102_LoanMaster.csv", 1, ("0070000003", "two\nlines"))]
+    failures = spark.read.parquet(os.path.join(out, "failures")).collect()
+    assert [r["object_name"] for r in failures] == ["feed/broken.xlsx"]

@@ -77,11 +77,16 @@ def test_weekly_fx_tables_replay_replaces(spark, tables_dir, tmp_path):
 
 
 def test_audit_table_created_then_appended(spark, tables_dir, tmp_path):
-    rows = controls.environment_reconciliation(spark, tables_dir)
+    first = controls.environment_reconciliation(spark, tables_dir, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    later = controls.environment_reconciliation(spark, tables_dir, dt.datetime(2025, 1, 2, tzinfo=dt.timezone.utc))
     path = str(tmp_path / "audit")
-    controls.append_audit(rows, path)
-    controls.append_audit(rows, path)
-    assert spark.read.parquet(path).count() == 2 * rows.count()
+    controls.append_audit(first, path)
+    controls.append_audit(first, path)
+    assert spark.read.parquet(path).count() == first.count()
+    controls.append_audit(later, path)
+    audit = spark.read.parquet(path)
+    assert audit.count() == 2 * first.count()
+    assert sorted(r[0] for r in audit.select("run_stamp").distinct().collect()) == [20250101000000, 20250102000000]
 
 
 def test_stale_marker_written_only_with_rows(spark, tables_dir, tmp_path):
