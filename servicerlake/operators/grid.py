@@ -18,8 +18,16 @@ FILE_KEYS = ("object_name", "member", "sheet")
 
 
 def file_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = FILE_KEYS, how: str = "inner") -> DataFrame:
-    """Join on file keys, treating null member/sheet as equal to null."""
-    r = right
+    """Join on file keys, treating null member/sheet as equal to null.
+
+    ``left`` is the detail side (grid rows or cells), ``right`` the per-file
+    side.  The per-file side is hinted as the hash build side of a shuffled
+    hash join: the detail rows are shuffled once by file and never broadcast
+    (a static size estimate could otherwise pick them as the broadcast side),
+    and no sort of the detail rows is needed.  AQE splits a skewed file's
+    partition.
+    """
+    r = right.hint("shuffle_hash")
     renamed = {k: f"_r_{k}" for k in keys}
     for k, v in renamed.items():
         r = r.withColumnRenamed(k, v)
