@@ -440,3 +440,49 @@ def per_key_workbook_export(spark: SparkSession, tables_dir: str, as_of_date: dt
     tape = _tape(spark, tables_dir)
     firms = tape.select("dd_firm").where(F.col("dd_firm").isNotNull()).distinct()
     return per_key_workbook_export_frame(snapshot(tape, as_of_date), firms)
+
+
+# ---------------------------------------------------------------- pipeline status transitions
+
+FIRST_SEEN = "(new)"
+
+
+def pipeline_status_transitions_frame(tape: DataFrame) -> DataFrame:
+    """Loans moving between pipeline statuses from one weekly snapshot to the next.
+
+    Each loan's status on a snapshot (its row with the greatest record id) is
+    compared with its status on the previous snapshot date of the tape; a loan
+    absent from that previous snapshot comes from '(new)'.  Only moves and
+    arrivals are counted (a loan keeping its status is not a transition).  The
+    previous snapshot date is found on the list of snapshot dates (one row per
+    week), so the per-loan step is a plain equi-join, not a window over loans.
+    """
+    dates = tape.select("as_of_date").distinct()
+    prev_date = dates.select("as_of_date", F.lag("as_of_date").over(Window.orderBy("as_of_date"))
+                             .alias("prior_date"))
+    status = latest_row(tape.select("as_of_date", "loan_number", "record_id", "loan_status"),
+                        ["as_of_date", "loan_number"], ["record_id"]).drop("record_id")
+    cur = status.join(F.broadcast(prev_date), "as_of_date")
+    prior = status.select(F.col("as_of_date").alias("prior_date"), "loan_number",
+                          F.col("loan_status").alias("from_status"))
+    moves = cur.join(prior, ["prior_date", "loan_number"], "left").where(F.col("prior_date").isNotNull())
+    moves = moves.select("as_of_date", F.coalesce("from_status", F.lit(FIRST_SEEN)).alias("from_status"),
+                         F.col("loan_status").alias("to_status"))
+    return moves.where(F.col("from_status") != F.col("to_status")).groupBy(
+        "as_of_date", "from_status", "to_status").agg(F.count("*").alias("loans"))
+
+
+def pipeline_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pipeline_status_transitions_frame(_tape(spark, tables_dir))
+
+
+PIPELINE_STATUS_TRANSITIONS_SQL = """
+WITH d AS (SELECT as_of_date, lag(as_of_date) OVER (ORDER BY as_of_date) AS prior_date
+           FROM (SELECT DISTINCT as_of_date FROM loan_tape)),
+s AS (SELECT as_of_date, loan_number, arg_max(loan_status, record_id) AS loan_status FROM loan_tape GROUP BY ALL),
+m AS (SELECT s.as_of_date, coalesce(p.loan_status, '(new)') AS from_status, s.loan_status AS to_status
+      FROM s JOIN d USING (as_of_date)
+      LEFT JOIN s p ON p.as_of_date = d.prior_date AND p.loan_number = s.loan_number
+      WHERE d.prior_date IS NOT NULL)
+SELECT as_of_date, from_status, to_status, count(*) AS loans FROM m WHERE from_status <> to_status GROUP BY ALL
+"""

@@ -39,3 +39,10 @@ def test_warehouse_line_exposure_matches_sql(spark, tables_dir, odd_dir, matches
     for folder in (tables_dir, odd_dir):
         got = matches_sql(weekly.warehouse_line_exposure(spark, folder), weekly.WAREHOUSE_LINE_EXPOSURE_SQL, folder)
         assert len(got) > 0
+
+
+def test_pipeline_status_transitions_match_sql(spark, tables_dir, odd_dir, matches_sql):
+    for folder in (tables_dir, odd_dir):
+        got = matches_sql(pipeline.pipeline_status_transitions(spark, folder),
+                          pipeline.PIPELINE_STATUS_TRANSITIONS_SQL, folder)
+        assert len(got) > 0
