@@ -70,8 +70,10 @@ def emit_cells(df: DataFrame, names: Column, keep: list, value=None, named_only:
     fix = value or (lambda v: v)
     entries = F.transform(names, lambda n, i: F.struct(
         (i + 1).alias("column_pos"), n.alias("column_name"), fix(F.get(F.col("cells"), i)).alias("value")))
-    out = df.select(*keep, F.inline(entries))
-    return out.where(F.col("column_name").isNotNull()) if named_only else out
+    if named_only:
+        # Drop unnamed positions before exploding, so no row is generated only to be filtered out.
+        entries = F.filter(entries, lambda e: e["column_name"].isNotNull())
+    return df.select(*keep, F.inline(entries))
 
 
 def spreadsheet_names(header: Column) -> Column:
