@@ -52,8 +52,3 @@ def percent_text(value: Column, mode: str = "times_100") -> Column:
     else:
         raise ValueError(f"unknown percent form {mode!r}")
     return F.when(value.isNotNull(), F.concat(body, F.lit("%")))
-
-
-def round_half_even(value: Column, places: int = 2) -> Column:
-    """Banker's rounding, the rounding of the report spreadsheets."""
-    return F.bround(value, places)

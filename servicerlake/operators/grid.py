@@ -46,20 +46,6 @@ def rows_at(rows: DataFrame, index: DataFrame, column: str = "header_row",
     return file_join(rows, idx, (*keys, "row_idx"))
 
 
-def positions(header: Column, cells: Column) -> Column:
-    """Array of ``(column_pos, column_name, value)`` over the header's positions.
-
-    Cells beyond the header are ignored and missing cells are null, so every
-    data row yields exactly one entry per header column.
-    """
-    return F.transform(
-        header,
-        lambda h, i: F.struct(
-            (i + 1).alias("column_pos"), h.alias("column_name"), F.get(cells, i).alias("value")
-        ),
-    )
-
-
 def repeat_numbers(header: Column) -> Column:
     """For each header cell, how many earlier cells hold the same text (0 for the first)."""
     return F.transform(
@@ -70,12 +56,6 @@ def repeat_numbers(header: Column) -> Column:
     )
 
 
-def first_row_matching(rows: DataFrame, predicate: Column, keys: Sequence[str] = FILE_KEYS,
-                       name: str = "header_row") -> DataFrame:
-    """Per file, the smallest ``row_idx`` of a row satisfying ``predicate`` (partial aggregate)."""
-    return rows.where(predicate).groupBy(*keys).agg(F.min("row_idx").alias(name))
-
-
 def any_cell_contains(cells: Column, marker: str) -> Column:
     """True when some cell contains ``marker``, ignoring case."""
     m = marker.lower()

@@ -29,12 +29,3 @@ def listing_at(events: DataFrame, as_of: Column | None = None) -> DataFrame:
     return last.where(F.col("_last.event_type") != DELETE).select(
         "bucket", "object_name", F.col("_last.updated_at").alias("mtime")
     )
-
-
-def finalized_objects(events: DataFrame) -> DataFrame:
-    """``(object_name, first_finalize, last_finalize)`` for every finalized object."""
-    return (
-        events.where(F.col("event_type") == FINALIZE)
-        .groupBy("object_name")
-        .agg(F.min("updated_at").alias("first_finalize"), F.max("updated_at").alias("last_finalize"))
-    )

@@ -15,8 +15,3 @@ def week_spine(weeks: DataFrame, col: str = "week_start") -> DataFrame:
     """Every Sunday from the earliest to the latest ``col`` of ``weeks``."""
     bounds = weeks.agg(F.min(col).alias("lo"), F.max(col).alias("hi")).where(F.col("lo").isNotNull())
     return bounds.select(F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias(col))
-
-
-def day_spine(bounds: DataFrame, lo: str, hi: str, col: str = "day") -> DataFrame:
-    """Every date from ``lo`` to ``hi`` (inclusive) of each row of ``bounds``, keeping its other columns."""
-    return bounds.withColumn(col, F.explode(F.sequence(F.col(lo), F.col(hi)))).drop(lo, hi)

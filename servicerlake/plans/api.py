@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from servicerlake.functions.dates import mdy_text, utc_date
 from servicerlake.functions.paths import file_name
 from servicerlake.sources.api_replies import (
-    API_ROOT, VERSION_KEY, api_folder, data_object, envelope_keys, envelope_values, path_ymd, record_texts,
-    scrub_top_level_strings, unwrap,
+    VERSION_KEY, api_folder, envelope_values, path_ymd, record_texts, scrub_top_level_strings, unwrap,
 )
 from servicerlake.sources.tables import read_table
 

@@ -6,17 +6,13 @@
                                replay of the same input replaces, never duplicates
 * ``write_if_absent``        - first writer wins: partitions that already
                                exist are left untouched
-* ``write_per_table``        - one dataset per ``table_name`` value, each with
-                               its own partitioning
 """
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def append(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -51,27 +47,3 @@ def write_if_absent(spark: SparkSession, df: DataFrame, path: str, partition_by:
         keys = [df[c].cast("string").eqNullSafe(existing[c].cast("string")) for c in partition_by]
         df = df.join(existing, keys, "left_anti")
     append(df, path, partition_by)
-
-
-def write_per_table(df: DataFrame, root: str, table_col: str, partition_by: Sequence[str],
-                    mode: str = "overwrite_partitions") -> None:
-    """Write one dataset per value of ``table_col`` under ``root/<value>``.
-
-    A single partitioned write with ``table_col`` as the outer partition
-    column: every table is written in the same job, in parallel, and only
-    the (table, date) partitions present in ``df`` are touched.
-    """
-    cols = [table_col, *partition_by]
-    if mode == "append":
-        append(df, root, cols)
-    else:
-        overwrite_partitions(df, root, cols)
-
-
-def table_location(root: str, table: str) -> str:
-    return os.path.join(root, table)
-
-
-def with_run_date(df: DataFrame, run_date) -> DataFrame:
-    """Stamp rows with the date a run wrote them."""
-    return df.withColumn("run_date", F.lit(run_date).cast("date"))

@@ -19,7 +19,6 @@ from pyspark.sql.types import ArrayType, MapType, StringType
 from servicerlake.functions.dates import ymd_date
 
 VERSION_KEY = "getApiVersion"
-API_ROOT = "api-landing/"
 
 
 def data_object(body: Column) -> Column:
