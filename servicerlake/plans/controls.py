@@ -406,3 +406,12 @@ SELECT run_date, (run_date - 7)::DATE AS period_start, (run_date - 1)::DATE AS p
        || ', ' || year(run_date) AS title
 FROM w
 """
+
+
+def write_field_audit(differences: DataFrame, root: str, max_rows: int = 500_000) -> DataFrame:
+    """The differences as an unstyled workbook sheet 'Field Audit' (split into parts beyond ``max_rows``)."""
+    from servicerlake.sinks.workbook import workbooks_per_key, write_workbooks
+    keyed = differences.withColumn("key", F.lit("field_audit"))
+    books = workbooks_per_key(keyed, "key", lambda f: [("Field Audit", f.drop(columns=["key"]))],
+                              ["loan_id", "loan_field"], max_rows)
+    return write_workbooks(books, root)

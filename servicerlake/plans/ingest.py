@@ -596,3 +596,17 @@ def write_wide_tables(long: DataFrame, root: str, keys=("object_name", "row_idx"
         overwrite_partitions(wide, f"{root}/{table}", ("ingestion_date",))
         written.append(table)
     return written
+
+
+def write_database_exports(rows: DataFrame, events: DataFrame, root: str) -> None:
+    """Each export table by (table_name, ingestion_date), partitions replaced on replay."""
+    from servicerlake.sinks.parquet import overwrite_partitions
+    overwrite_partitions(database_export_ingest_frame(rows, events), root, ("table_name", "ingestion_date"))
+
+
+def write_property_tables(rows: DataFrame, root: str, valid_from: dt.datetime = DEFAULT_VALID_FROM) -> None:
+    """Each property-data table under the date of ``valid_from``; re-running that date replaces it."""
+    from servicerlake.sinks.parquet import overwrite_partitions
+    df = property_data_ingest_frame(rows, F.lit(valid_from).cast("timestamp")) \
+        .withColumn("valid_date", F.lit(valid_from.astimezone(dt.timezone.utc).date()))
+    overwrite_partitions(df, root, ("table_name", "valid_date"))

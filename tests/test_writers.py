@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from servicerlake.plans import controls, fx, ingest, portfolio, workbooks
+from servicerlake.plans import controls, fx, ingest, pipeline, portfolio, workbooks
 from servicerlake.sources.tables import read_table
 
 
@@ -129,3 +129,70 @@ def test_wide_tables_hold_every_cell(spark, tables_dir, tmp_path):
         value_cols = [c for c in wide.columns if c not in ("object_name", "row_idx", "ingestion_date")]
         total += sum(wide.where(F.col(c).isNotNull()).count() for c in value_cols)
     assert total == long.where(F.col("value").isNotNull()).count()
+
+
+def test_more_writers_replace_on_replay(spark, tables_dir, tmp_path):
+    rows, events = read_table(spark, tables_dir, "sheet_rows"), read_table(spark, tables_dir, "landed_objects")
+    for _ in range(2):
+        ingest.write_database_exports(rows, events, str(tmp_path / "db"))
+        ingest.write_property_tables(rows, str(tmp_path / "prop"))
+        ingest.write_archive_tables(rows, str(tmp_path / "arch"))
+        ingest.write_run_dated(ingest.trade_finance_ingest_frame(rows), str(tmp_path / "tf"), dt.date(2025, 1, 1))
+        workbooks.write_securitization(rows, str(tmp_path / "sec"))
+    assert spark.read.parquet(str(tmp_path / "db")).count() == ingest.database_export_ingest_frame(rows, events).count()
+    prop = spark.read.parquet(str(tmp_path / "prop"))
+    assert prop.count() == ingest.property_data_ingest(spark, tables_dir).count()
+    assert {r[0] for r in prop.select("valid_date").distinct().collect()} == {dt.date(2025, 1, 1)}
+    assert spark.read.parquet(str(tmp_path / "arch" / "tables")).count() == \
+        ingest.archive_member_ingest_frame(rows).count()
+    assert spark.read.parquet(str(tmp_path / "tf")).count() == ingest.trade_finance_ingest_frame(rows).count()
+    assert spark.read.parquet(str(tmp_path / "sec" / "exclusions")).count() == \
+        workbooks.securitization_exclusions_frame(rows).count()
+
+
+def test_rejects_have_reasons(spark, tables_dir, odd_dir):
+    for folder in (tables_dir, odd_dir):
+        rows = read_table(spark, folder, "sheet_rows")
+        tf = ingest.trade_finance_rejects_frame(rows)
+        assert tf.where(F.col("reject_reason").isNull()).count() == 0
+        accepted = ingest.trade_finance_ingest_frame(rows).select("object_name").distinct()
+        assert accepted.join(tf, "object_name").count() == 0
+        fails = workbooks.securitization_funding_failures_frame(rows)
+        funded = workbooks.securitization_funding_balance_frame(rows).select("object_name").distinct()
+        assert funded.join(fails, "object_name").count() == 0
+
+
+def test_api_failures_reported(spark):
+    from servicerlake.plans import api
+    # Made-up replies for the test: an empty list, a version key first, no data, and one good reply.
+    bodies = [(1, "api-landing/getLoanCharges/2024/01/02/a.json", '{"data": {"getLoanCharges": []}}'),
+              (2, "api-landing/getLoanCharges/2024/01/02/b.json",
+               '{"data": {"getApiVersion": "3.3", "getLoanCharges": [{"loanAccount": "1"}]}}'),
+              (3, "api-landing/getLoanCharges/2024/01/02/c.json", '{"data": null}'),
+              (4, "api-landing/getLoanCharges/2024/01/02/d.json",
+               '{"data": {"getLoanCharges": [null, {"loanAccount": "007", "description": "a\\tb"}]}}')]
+    replies = spark.createDataFrame([(i, o, dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc), b) for i, o, b in bodies],
+                                    "reply_id long, object_name string, received_at timestamp, body string")
+    fails = {r["reply_id"]: r["reason"] for r in api.api_reply_failures_frame(replies).collect()}
+    assert fails == {1: "empty_list"}
+    recs = api.api_reply_ingest_frame(replies).collect()
+    assert [(r["reply_id"], r["record_pos"], r["file_date"]) for r in recs] == [(4, 1, dt.date(2024, 1, 2))]
+    assert '"description":"a b"' in recs[0]["record"]
+
+
+def test_formatted_tape_single_file_and_audit_workbook(spark, tables_dir, tmp_path):
+    from servicerlake.plans import documents
+    tape = pipeline.formatted_loan_tape(spark, tables_dir)
+    pipeline.write_delimited_extract(tape, str(tmp_path / "tape"))
+    parts = [p for p in os.listdir(tmp_path / "tape") if p.endswith(".csv")]
+    assert len(parts) == 1
+    back = spark.read.option("header", True).csv(str(tmp_path / "tape"))
+    assert back.count() == tape.count() and back.columns == tape.columns
+    written = controls.write_field_audit(controls.field_audit(spark, tables_dir), str(tmp_path / "audit")).collect()
+    assert len(written) == 1 and written[0]["path"].endswith(".xlsx")
+    docs = read_table(spark, tables_dir, "counsel_docs")
+    for _ in range(2):
+        documents.write_daily_partition(docs, str(tmp_path / "docs"))
+    wide = spark.read.parquet(str(tmp_path / "docs" / "counsel_documents"))
+    assert wide.count() == docs.count() and len(set(wide.columns)) == len(wide.columns)
+    assert documents.latest_partition(spark, str(tmp_path / "docs")) == dt.date(2024, 12, 31)
