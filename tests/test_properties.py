@@ -1,6 +1,7 @@
 """Properties: shares add up, files are either accepted or rejected, results ignore partitioning,
 header rules agree with a plain-Python version, and Python runs only where it is needed."""
 
+import datetime as dt
 import re
 
 from hypothesis import given, settings
@@ -96,3 +97,44 @@ def test_python_runs_only_where_needed(spark, tables_dir):
             continue
         plan = job(spark, tables_dir)._jdf.queryExecution().executedPlan().toString()
         assert bool(python_nodes.search(plan)) == (name in PYTHON_ALLOWED), name
+
+
+def _py_money(text):
+    kept = re.sub(r"[^0-9.\-]", "", text)
+    try:
+        return float(kept) if re.fullmatch(r"-?(\d+\.?\d*|\.\d+)", kept) else None
+    except ValueError:
+        return None
+
+
+money_text = st.text(alphabet=st.sampled_from(list("0123456789$,.- %")), min_size=0, max_size=10)
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(money_text, min_size=1, max_size=60))
+def test_money_parsing_agrees_with_python(spark, texts):
+    from servicerlake.functions import money
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    for r in df.select("t", money.parse_money(F.col("t")).alias("m")).collect():
+        want = _py_money(r["t"])
+        assert (r["m"] is None and want is None) or (r["m"] is not None and want is not None
+                                                     and abs(r["m"] - want) < 1e-9), r["t"]
+
+
+@settings(max_examples=10, deadline=None)
+@given(st.lists(st.dates(min_value=dt.date(1990, 1, 1), max_value=dt.date(2040, 12, 31)), min_size=1, max_size=60))
+def test_calendar_agrees_with_python(spark, days):
+    from servicerlake.functions import dates
+    df = spark.createDataFrame([(d,) for d in days], "d date")
+    got = df.select("d", dates.week_start(F.col("d")).alias("w"), dates.first_working_day(F.col("d")).alias("f"),
+                    dates.title_date(F.col("d")).alias("t")).collect()
+    for r in got:
+        d = r["d"]
+        assert r["w"] == d - dt.timedelta(days=(d.weekday() + 1) % 7)
+        first = d.replace(day=1)
+        while first.weekday() >= 5:
+            first += dt.timedelta(days=1)
+        assert r["f"] == first
+        n = d.day
+        suffix = "th" if 11 <= n <= 13 else {1: "st", 2: "nd", 3: "rd"}.get(n % 10, "th")
+        assert r["t"] == f"{d.strftime('%B')} {n}{suffix}, {d.year}"
