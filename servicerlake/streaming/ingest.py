@@ -36,6 +36,22 @@ def servicer_events(events: DataFrame) -> DataFrame:
         .select("object_name")
 
 
+PUSHED_NAMES_LIMIT = 10_000
+
+
+def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The grid rows of ``files``.
+
+    A micro-batch names a bounded number of files, so their names are pushed
+    into the grid scan as an ``IN`` filter (Parquet row-group skipping); an
+    unusually large batch falls back to an exact semi-join.
+    """
+    names = [r[0] for r in files.limit(PUSHED_NAMES_LIMIT + 1).collect()]
+    if len(names) <= PUSHED_NAMES_LIMIT:
+        return rows.where(F.col("object_name").isin(names))
+    return rows.join(files, "object_name", "left_semi")
+
+
 def start_ingest_stream(spark: SparkSession, events_path: str, rows: DataFrame, out_root: str, checkpoint: str,
                         max_files: int | None = None, available_now: bool = True):
     tables, rejects, ledger, pending = (os.path.join(out_root, x) for x in ("tables", "rejects", "ledger", "pending"))
@@ -48,7 +64,7 @@ def start_ingest_stream(spark: SparkSession, events_path: str, rows: DataFrame,
         # The batch's new files are staged first, so the ledger is never read by the job that rewrites it.
         write_epoch(named.join(done, "object_name", "left_anti"), pending, epoch)
         fresh = spark.read.schema(LEDGER_SCHEMA).parquet(pending).where(F.col("epoch") == epoch).select("object_name")
-        file_rows = rows.join(fresh, "object_name", "left_semi")
+        file_rows = rows_of(rows, fresh)
         write_epoch(servicer_csv_ingest_frame(file_rows), tables, epoch, ("table_name", "ingestion_date"))
         write_epoch(servicer_rejects_frame(file_rows), rejects, epoch)
         write_epoch(fresh, ledger, epoch)
