@@ -21,7 +21,7 @@ from servicerlake.functions.dates import week_start
 from servicerlake.operators.spine import week_spine
 from servicerlake.plans.weekly import REPORTED_TYPES, WEEKLY_VOLUME_SQL
 from servicerlake.sources.tables import table_path
-from servicerlake.streaming.common import run_folder, run_until_idle, stream_table
+from servicerlake.streaming.common import read_or_empty, run_folder, run_until_idle, stream_table
 
 COPY_HORIZON = "7 days"
 
@@ -56,9 +56,13 @@ def start_weekly_stream(spark: SparkSession, source: str, result: str, checkpoin
     return writer.start()
 
 
+RESULT_SCHEMA = ("rows long, purchase_amount double, purchase_count long, draw_amount double, draw_count long, "
+                 "payoff_amount double, payoff_count long, week_start date")
+
+
 def weekly_result(spark: SparkSession, result: str) -> DataFrame:
     """The result table on a gap-free week spine, in the columns of the batch weekly volume."""
-    weeks = spark.read.parquet(result)
+    weeks = read_or_empty(spark, result, RESULT_SCHEMA)
     spine = week_spine(weeks.select("week_start"))
     cols = []
     for _, prefix in REPORTED_TYPES:

@@ -37,9 +37,9 @@ def write_epoch(df: DataFrame, path: str, epoch: int, partition_by: tuple[str, .
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The dataset at ``path``, or an empty frame of ``schema`` before the first write."""
+    """The dataset at ``path`` read with ``schema``, or an empty frame of it before the first write."""
     if dataset_exists(spark, path):
-        return spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
 
 

@@ -84,7 +84,7 @@ def start_delinquency_stream(spark: SparkSession, events_path: str, rows_path: s
 
 
 def delinquency_result(spark: SparkSession, out_root: str) -> DataFrame:
-    res = spark.read.schema(RESULT_SCHEMA).parquet(os.path.join(out_root, "result"))
+    res = read_or_empty(spark, os.path.join(out_root, "result"), RESULT_SCHEMA)
     return res.select("mba", "upb_actual_ending", "pct_of_upb", "product", "date_", "file_date")
 
 

@@ -76,7 +76,7 @@ def start_ingest_stream(spark: SparkSession, events_path: str, rows: DataFrame,
 
 
 def ingested(spark: SparkSession, out_root: str) -> DataFrame:
-    data = spark.read.schema(INGEST_SCHEMA).parquet(os.path.join(out_root, "tables"))
+    data = read_or_empty(spark, os.path.join(out_root, "tables"), INGEST_SCHEMA)
     return data.select("object_name", "row_idx", "column_pos", "table_name", "ingestion_date", "data_date",
                        "column_name", "value")
 

@@ -9,3 +9,11 @@ def test_every_runner_resolves_and_takes_spark_and_folder():
     for name, fn in jobs.items():
         params = list(inspect.signature(fn).parameters)
         assert params[:2] == ["spark", "tables_dir"], name
+
+
+def test_every_job_runs_on_empty_tables(spark, tables_dir, tmp_path):
+    from servicerlake.sources.tables import LANDING_TABLES, read_table, table_path
+    for name in LANDING_TABLES:
+        read_table(spark, tables_dir, name).limit(0).coalesce(1).write.parquet(table_path(str(tmp_path), name))
+    for name, job in registry().items():
+        assert job(spark, str(tmp_path)).count() >= 0, name
