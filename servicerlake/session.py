@@ -12,10 +12,12 @@ def build_session(master: str = "local[*]", app_name: str = "servicerlake",
                   shuffle_partitions: int = 8) -> SparkSession:
     """Create (or reuse) a session configured for these jobs.
 
-    AQE is on so that shuffle partition counts coalesce and skewed joins split
-    at run time; the session zone is UTC because every business date derived
-    from an instant is a UTC date.  On a cluster, pass the cluster's master and
-    a shuffle partition count sized to the data instead of the local default.
+    AQE is on so that shuffle partitions coalesce towards 128 MB and skewed
+    joins split at run time.  The session zone is UTC for display only; the
+    jobs take UTC dates of instants explicitly, so they do not depend on it.
+    On a cluster, pass the cluster's master and an initial shuffle partition
+    count sized to the largest shuffle (about its bytes / 128 MB, e.g. several
+    thousand for tens of TB); AQE coalesces the small ones.
     """
     builder = (
         SparkSession.builder.master(master)
@@ -25,6 +27,8 @@ def build_session(master: str = "local[*]", app_name: str = "servicerlake",
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", "128m")
+        .config("spark.sql.files.maxPartitionBytes", "128m")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.sources.partitionOverwriteMode", "dynamic")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
