@@ -74,6 +74,22 @@ def approx_distinct_loans_frame(tape: DataFrame, relative_sd: float = 0.01) -> D
         F.approx_count_distinct("loan_number", relative_sd).cast("double").alias("approx_loans"))
 
 
+def distinct_loan_sketches_frame(tape: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """Mergeable HyperLogLog sketches of distinct loans per month and originator.
+
+    Stored sketches can be rolled up to quarters, years or all originators
+    with ``rollup_loan_sketches`` without reading the detail rows again.
+    """
+    return tape.groupBy(F.trunc("as_of_date", "month").alias("month"), "originator").agg(
+        F.hll_sketch_agg("loan_number", lg_config_k).alias("sketch"))
+
+
+def rollup_loan_sketches(sketches: DataFrame, *keys: Column | str) -> DataFrame:
+    """Union sketches over ``keys`` and estimate distinct loans for each group."""
+    return sketches.groupBy(*keys).agg(F.hll_union_agg("sketch", True).alias("sketch")).withColumn(
+        "approx_loans", F.hll_sketch_estimate("sketch").cast("double")).drop("sketch")
+
+
 def channel_percent_frame(snap: DataFrame) -> DataFrame:
     """Percent of pre-close balance by channel; null channels count in the total only."""
     rows = distinct_records(snap, "stage", "channel", "current_upb")

@@ -17,3 +17,13 @@ def test_every_job_runs_on_empty_tables(spark, tables_dir, tmp_path):
         read_table(spark, tables_dir, name).limit(0).coalesce(1).write.parquet(table_path(str(tmp_path), name))
     for name, job in registry().items():
         assert job(spark, str(tmp_path)).count() >= 0, name
+
+
+def test_checkpoint_folder_comes_from_the_session(spark):
+    import os
+
+    from servicerlake.session import checkpoint_root
+    from servicerlake.streaming.common import run_folder
+    root = spark.conf.get("spark.checkpoint.dir")
+    assert root and checkpoint_root(spark) == root
+    assert os.path.dirname(run_folder(spark, "job")) == root.rstrip("/")

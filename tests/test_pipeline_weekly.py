@@ -46,3 +46,18 @@ def test_pipeline_status_transitions_match_sql(spark, tables_dir, odd_dir, match
         got = matches_sql(pipeline.pipeline_status_transitions(spark, folder),
                           pipeline.PIPELINE_STATUS_TRANSITIONS_SQL, folder)
         assert len(got) > 0
+
+
+def test_loan_sketches_roll_up_within_tolerance(spark, tables_dir):
+    from pyspark.sql import functions as F
+
+    from servicerlake.sources.tables import read_table
+    tape = read_table(spark, tables_dir, "loan_tape")
+    sketches = pipeline.distinct_loan_sketches_frame(tape)
+    by_year = {r["year"]: r["approx_loans"] for r in
+               pipeline.rollup_loan_sketches(sketches, F.year("month").alias("year")).collect()}
+    exact = {r["year"]: r["n"] for r in tape.groupBy(F.year("as_of_date").alias("year"))
+             .agg(F.count_distinct("loan_number").alias("n")).collect()}
+    assert by_year.keys() == exact.keys()
+    for y, n in exact.items():
+        assert abs(by_year[y] - n) <= 0.05 * n
