@@ -24,7 +24,8 @@ _RUNNERS = (
     "weekly_volume top_states_weekly rolling_weekly_means rolling_four_week_change year_over_year_weekly "
     "weighted_coupon_weekly risk_score_allocation credit_mix_shares report_date_formats money_percent_parsing "
     "sheet_fallback_selection lender_payoff_extract securitization_exclusions securitization_funding_balance "
-    "bi_export_cleanup file_arrival_lag warehouse_line_exposure pipeline_status_transitions"
+    "bi_export_cleanup file_arrival_lag warehouse_line_exposure pipeline_status_transitions "
+    "environment_count_history"
 ).split()
 
 

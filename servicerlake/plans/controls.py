@@ -415,3 +415,46 @@ def write_field_audit(differences: DataFrame, root: str, max_rows: int = 500_000
     books = workbooks_per_key(keyed, "key", lambda f: [("Field Audit", f.drop(columns=["key"]))],
                               ["loan_id", "loan_field"], max_rows)
     return write_workbooks(books, root)
+
+
+# ---------------------------------------------------------------- environment counts over time
+
+def environment_count_history_frame(env_loans: DataFrame) -> DataFrame:
+    """Per UTC day with any update: distinct loans each environment has held so far, their gap and daily change.
+
+    A loan counts from the UTC date of its first row in an environment.  The
+    first-appearance dates are one partial aggregate; the running counts are a
+    window over days (one row per day), so the cost grows with rows, not with
+    days times loans.
+    """
+    rows = env_loans.where(F.col("environment").isin(PROD, NON_PROD))
+    first = rows.groupBy("environment", "loan_id").agg(utc_date(F.min("updated_at")).alias("day"))
+    new = first.groupBy("day").agg(
+        F.count(F.when(F.col("environment") == PROD, F.lit(1))).alias("new_prod"),
+        F.count(F.when(F.col("environment") == NON_PROD, F.lit(1))).alias("new_np"))
+    days = rows.select(utc_date(F.col("updated_at")).alias("day")).distinct()
+    by_day = days.join(new, "day", "left").na.fill(0, ["new_prod", "new_np"])
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    out = by_day.select(
+        "day", F.sum("new_prod").over(running).alias("prod_loan_count"),
+        F.sum("new_np").over(running).alias("np_loan_count"), F.col("new_prod").alias("prod_change"),
+        F.col("new_np").alias("np_change"))
+    return out.withColumn("gap", F.col("prod_loan_count") - F.col("np_loan_count"))
+
+
+def environment_count_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return environment_count_history_frame(read_table(spark, tables_dir, "env_loans"))
+
+
+ENVIRONMENT_COUNT_HISTORY_SQL = """
+WITH r AS (SELECT * FROM env_loans WHERE environment IN ('prod', 'np')),
+f AS (SELECT environment, loan_id, CAST(min(updated_at) AT TIME ZONE 'UTC' AS DATE) AS day FROM r GROUP BY ALL),
+n AS (SELECT day, count(*) FILTER (WHERE environment = 'prod') AS new_prod,
+             count(*) FILTER (WHERE environment = 'np') AS new_np FROM f GROUP BY day),
+d AS (SELECT DISTINCT CAST(updated_at AT TIME ZONE 'UTC' AS DATE) AS day FROM r),
+b AS (SELECT d.day, coalesce(n.new_prod, 0) AS new_prod, coalesce(n.new_np, 0) AS new_np FROM d LEFT JOIN n USING (day))
+SELECT day, sum(new_prod) OVER w AS prod_loan_count, sum(new_np) OVER w AS np_loan_count,
+       new_prod AS prod_change, new_np AS np_change,
+       sum(new_prod) OVER w - sum(new_np) OVER w AS gap
+FROM b WINDOW w AS (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

@@ -31,3 +31,12 @@ def test_file_arrival_lag_matches_sql(spark, tables_dir, odd_dir, matches_sql):
     for folder in (tables_dir, odd_dir):
         got = matches_sql(landing.file_arrival_lag(spark, folder), landing.FILE_ARRIVAL_LAG_SQL, folder)
         assert len(got) > 0
+
+
+def test_environment_count_history_matches_sql(spark, tables_dir, odd_dir, matches_sql):
+    for folder in (tables_dir, odd_dir):
+        got = matches_sql(controls.environment_count_history(spark, folder),
+                          controls.ENVIRONMENT_COUNT_HISTORY_SQL, folder)
+        last = got.sort_values("day").iloc[-1]
+        final = controls.environment_reconciliation(spark, folder).where("check = 'loan_count'").first()
+        assert (last["prod_loan_count"], last["np_loan_count"]) == (final["prod_loan_count"], final["np_loan_count"])
