@@ -18,6 +18,7 @@ from servicerlake.functions.dates import week_start
 from servicerlake.functions.paths import file_name
 from servicerlake.operators.asof import asof_join
 from servicerlake.operators.grid import file_join
+from servicerlake.operators.materialize import materialize
 from servicerlake.plans.ingest import files_under
 from servicerlake.plans.workbooks import non_empty_positions
 from servicerlake.sources.tables import read_table
@@ -164,7 +165,7 @@ INDEX_COLUMNS = ("file_date", "date_index_date", "year", "D_O_Y", "date_index")
 
 
 def weekly_coupon_rates_frame(rows: DataFrame) -> DataFrame:
-    body = summary_rows(rows)
+    body = materialize(summary_rows(rows))
     footer = body.where(F.col("footer") & F.col("category").isin(*COUPON_CATEGORIES))
     out = _with_ground_up(footer, _grid_files(rows)).withColumn("file_date", grid_file_date(F.col("object_name")))
     return _week_index(out).select("object_name", "category", *[f"{a}_GBP" for a in AMOUNTS], *INDEX_COLUMNS) \
@@ -172,7 +173,7 @@ def weekly_coupon_rates_frame(rows: DataFrame) -> DataFrame:
 
 
 def weekly_fx_sales_frame(rows: DataFrame, pages: DataFrame) -> DataFrame:
-    body = summary_rows(rows)
+    body = materialize(summary_rows(rows))
     sales = body.where(~F.col("footer") & F.col("category").isin(*SALES_CATEGORIES))
     out = _with_ground_up(sales, _grid_files(rows)).withColumn("file_date", grid_file_date(F.col("object_name")))
     out = with_rates(_week_index(out), pages)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicerlake.functions.money import format_money
+from servicerlake.operators.materialize import materialize
 from servicerlake.operators.stack import block, layout_table, stack_sections, wide_form
 from servicerlake.plans import controls, pipeline, weekly
 from servicerlake.sources.tables import read_table
@@ -122,7 +123,8 @@ def daily_funding_dashboard_frame(tape: DataFrame, run_log: DataFrame, events: D
     gate_rows = gate.where(F.col("day") == last_day).select(
         F.lit("gate").alias("section"), F.col("pipeline").alias("row_label"),
         F.lit("gate_open").alias("column_label"), F.col("gate_open").cast("string").alias("value"))
-    snap = pipeline.snapshot(tape, as_of_date)
+    # One snapshot date feeds three sections; it is materialised once instead of re-scanned per section.
+    snap = materialize(pipeline.snapshot(tape, as_of_date))
     shares = pipeline.channel_percent_frame(snap).select(
         F.lit("channel_share_pre_close").alias("section"), F.col("channel").alias("row_label"),
         F.lit("pct_upb").alias("column_label"), F.format_number("pct_upb", 2).alias("value"))
