@@ -21,6 +21,7 @@ from servicerlake.functions.dates import ymd_date
 from servicerlake.functions.headers import compact, snake
 from servicerlake.operators.grid import FILE_KEYS
 from servicerlake.operators.listing import FINALIZE
+from servicerlake.operators.materialize import materialize
 from servicerlake.plans import api, fx, ingest, landing, workbooks
 from servicerlake.plans.ingest import data_rows, emit_cells, files_under, first_row_headers
 from servicerlake.sources.tables import read_table
@@ -69,7 +70,9 @@ def lender_tape_ingest_frame(rows: DataFrame, events: DataFrame, run_date: dt.da
     Column names are compacted (spaces and dots removed, '_' before a
     leading digit); a workbook without a date in its name is dated by the run.
     """
-    cls = landing.lender_file_classification_frame(events).where(F.col("reject_reason").isNull()).select(
+    # One row per lender workbook: small by construction, and used by every branch below.
+    classified = materialize(landing.lender_file_classification_frame(events))
+    cls = classified.where(F.col("reject_reason").isNull()).select(
         "object_name", "lender", "kind", F.coalesce("file_date", F.lit(run_date)).alias("file_date"))
     files = files_under(rows, "repo/")
     tapes = workbooks.sheet_fallback_selection_frame(rows).where(F.col("chosen_sheet").isNotNull())
@@ -81,7 +84,7 @@ def lender_tape_ingest_frame(rows: DataFrame, events: DataFrame, run_date: dt.da
     heads = first_row_headers(generic).withColumn("names", F.transform("header", lambda h: compact(h)))
     cells = emit_cells(data_rows(generic, heads), F.col("names"), [*FILE_KEYS, "row_idx"])
     cells = cells.join(cls, "object_name")
-    payoffs = workbooks.lender_payoff_extract_frame(rows, events)
+    payoffs = workbooks.lender_payoff_extract_frame(rows, events, classified)
     payoff_cols = [dst for _, dst in workbooks.PAYOFF_COLUMNS]
     payoff_long = structured_to_long(payoffs, payoff_cols, ["object_name", "row_idx", "lender", "file_date"]) \
         .withColumn("kind", F.lit("payoff"))
