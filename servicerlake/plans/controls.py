@@ -458,3 +458,25 @@ SELECT day, sum(new_prod) OVER w AS prod_loan_count, sum(new_np) OVER w AS np_lo
        sum(new_prod) OVER w - sum(new_np) OVER w AS gap
 FROM b WINDOW w AS (ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+
+def reconciliation_changes_frame(audit: DataFrame) -> DataFrame:
+    """Each stored reconciliation row with the counts of the previous run of the same check and group.
+
+    ``audit`` is the table written by ``append_audit``.  Runs are ordered by
+    their stamp (one row per run, so the ordering window is small); a group
+    absent from the previous run has null previous counts and changes.
+    """
+    order = audit.select("run_stamp").distinct().select(
+        "run_stamp", F.lag("run_stamp").over(Window.orderBy("run_stamp")).alias("prev_stamp"))
+    cur = audit.join(F.broadcast(order), "run_stamp")
+    prior = audit.select(F.col("run_stamp").alias("p_stamp"), F.col("check").alias("p_check"),
+                         F.col("group_value").alias("p_group"), F.col("prod_loan_count").alias("prev_prod"),
+                         F.col("np_loan_count").alias("prev_np"))
+    cond = ((cur["prev_stamp"] == prior["p_stamp"]) & (cur["check"] == prior["p_check"])
+            & cur["group_value"].eqNullSafe(prior["p_group"]))
+    joined = cur.join(prior, cond, "left")
+    return joined.select(
+        "run_stamp", "check", "group_value", "prod_loan_count", "np_loan_count", "prev_prod", "prev_np",
+        (F.col("prod_loan_count") - F.col("prev_prod")).alias("prod_change"),
+        (F.col("np_loan_count") - F.col("prev_np")).alias("np_change"))

@@ -196,3 +196,20 @@ def test_formatted_tape_single_file_and_audit_workbook(spark, tables_dir, tmp_pa
     wide = spark.read.parquet(str(tmp_path / "docs" / "counsel_documents"))
     assert wide.count() == docs.count() and len(set(wide.columns)) == len(wide.columns)
     assert documents.latest_partition(spark, str(tmp_path / "docs")) == dt.date(2024, 12, 31)
+
+
+def test_reconciliation_changes_between_runs(spark, tables_dir, tmp_path):
+    env = read_table(spark, tables_dir, "env_loans")
+    cut = dt.datetime(2024, 6, 30, tzinfo=dt.timezone.utc)
+    early = controls.environment_reconciliation_frame(env.where(F.col("updated_at") <= F.lit(cut)),
+                                                      F.lit(cut).cast("timestamp"))
+    late = controls.environment_reconciliation(spark, tables_dir, dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc))
+    path = str(tmp_path / "audit")
+    controls.append_audit(early, path)
+    controls.append_audit(late, path)
+    changes = controls.reconciliation_changes_frame(spark.read.parquet(path))
+    overall = changes.where((F.col("check") == "loan_count") & (F.col("run_stamp") == 20250101000000)).first()
+    first = early.where(F.col("check") == "loan_count").first()
+    assert overall["prev_prod"] == first["prod_loan_count"]
+    assert overall["prod_change"] == overall["prod_loan_count"] - first["prod_loan_count"]
+    assert changes.where(F.col("run_stamp") == 20240630000000).where(F.col("prev_prod").isNotNull()).count() == 0
