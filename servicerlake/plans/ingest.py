@@ -129,8 +129,12 @@ def grid_trim_frame(rows: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- servicer CSV feeds
 
-def servicer_files(rows: DataFrame) -> DataFrame:
-    """Header, repaired names, dates and verdict of each servicer / sub-servicer file."""
+def servicer_files(rows: DataFrame, check_data_rows: bool = True) -> DataFrame:
+    """Header, repaired names, dates and verdict of each servicer / sub-servicer file.
+
+    The data-row check matters only for the reject table (a file without data
+    rows emits nothing anyway), so the ingest itself skips that extra scan.
+    """
     files = files_under(rows, *[p for p, _ in SERVICER_ROUTES])
     feed = F.when(F.col("object_name").startswith(SERVICER_ROUTES[0][0]), F.lit(SERVICER_ROUTES[0][1])) \
         .otherwise(F.lit(SERVICER_ROUTES[1][1]))
@@ -138,8 +142,11 @@ def servicer_files(rows: DataFrame) -> DataFrame:
     reps = repeat_numbers(F.col("header"))
     names = F.transform("header", lambda h, i: F.when(h.isNotNull() & (h != ""), sanitized(
         F.when(F.get(reps, i) > 0, F.concat(h, F.lit("."), F.get(reps, i).cast("string"))).otherwise(h))))
-    has_data = files.where(F.col("row_idx") > 0).groupBy(*FILE_KEYS).agg(F.lit(True).alias("has_data"))
-    heads = file_join(heads, has_data, how="left")
+    if check_data_rows:
+        has_data = files.where(F.col("row_idx") > 0).groupBy(*FILE_KEYS).agg(F.lit(True).alias("has_data"))
+        heads = file_join(heads, has_data, how="left")
+    else:
+        heads = heads.withColumn("has_data", F.lit(True))
     heads = heads.select(
         *FILE_KEYS, "header", names.alias("names"),
         path_file_date(feed, F.col("object_name")).alias("file_date"),
@@ -153,7 +160,7 @@ def servicer_files(rows: DataFrame) -> DataFrame:
 
 
 def servicer_csv_ingest_frame(rows: DataFrame) -> DataFrame:
-    files = servicer_files(files_under(rows, *[p for p, _ in SERVICER_ROUTES]))
+    files = servicer_files(files_under(rows, *[p for p, _ in SERVICER_ROUTES]), check_data_rows=False)
     accepted = files.where(F.col("reject_reason").isNull()).drop("reject_reason", "has_data")
     data = data_rows(files_under(rows, *[p for p, _ in SERVICER_ROUTES]), accepted)
     return emit_cells(
@@ -264,11 +271,15 @@ def archive_rejects_frame(rows: DataFrame) -> DataFrame:
     return bad.unionByName(long_rows)
 
 
-def trade_finance_files(rows: DataFrame) -> DataFrame:
+def trade_finance_files(rows: DataFrame, check_data_rows: bool = True) -> DataFrame:
+    """Per trade finance file: id and line columns, date, and the reject verdict (data-row check optional)."""
     files = files_under(rows, "trade-finance/")
     heads = first_row_headers(files)
-    has_data = files.where(F.col("row_idx") > 0).groupBy(*FILE_KEYS).agg(F.lit(True).alias("has_data"))
-    heads = file_join(heads, has_data, how="left")
+    if check_data_rows:
+        has_data = files.where(F.col("row_idx") > 0).groupBy(*FILE_KEYS).agg(F.lit(True).alias("has_data"))
+        heads = file_join(heads, has_data, how="left")
+    else:
+        heads = heads.withColumn("has_data", F.lit(True))
     name = file_name(F.col("object_name"))
     id_pos = F.when(F.array_contains("header", "Loan Number"), F.array_position("header", "Loan Number")) \
         .otherwise(F.array_position("header", "Primary Loan ID"))
@@ -284,7 +295,7 @@ def trade_finance_files(rows: DataFrame) -> DataFrame:
 
 
 def trade_finance_ingest_frame(rows: DataFrame) -> DataFrame:
-    files = trade_finance_files(rows).where(F.col("reject_reason").isNull())
+    files = trade_finance_files(rows, check_data_rows=False).where(F.col("reject_reason").isNull())
     data = data_rows(files_under(rows, "trade-finance/"), files)
     cell = lambda pos: F.when(pos > 0, F.get(F.col("cells"), pos - 1))
     return data.select("object_name", "row_idx", cell(F.col("id_pos")).alias("loan_number"),
