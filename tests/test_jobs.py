@@ -27,3 +27,19 @@ def test_checkpoint_folder_comes_from_the_session(spark):
     root = spark.conf.get("spark.checkpoint.dir")
     assert root and checkpoint_root(spark) == root
     assert os.path.dirname(run_folder(spark, "job")) == root.rstrip("/")
+
+
+def test_command_line_lists_and_runs(spark, tables_dir, tmp_path, capsys):
+    from servicerlake.__main__ import main
+    assert main(["list"]) == 0
+    assert "monthly_delinquency" in capsys.readouterr().out.split()
+    out = str(tmp_path / "shares")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        assert main(["run", "channel_percent", tables_dir, "--out", out, "--master", "local[2]",
+                     "--shuffle-partitions", "4"]) == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    from servicerlake.plans import pipeline
+    assert spark.read.parquet(out).count() == pipeline.channel_percent(spark, tables_dir).count()
+    assert main(["run", "no_such_job", tables_dir]) == 2
