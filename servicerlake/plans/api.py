@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicerlake.shipping import ship_package
 from servicerlake.functions.dates import mdy_text, utc_date
 from servicerlake.functions.paths import file_name
 from servicerlake.sources.api_replies import (
@@ -86,6 +87,7 @@ def _reply_records(replies: DataFrame) -> DataFrame:
 
 def api_reply_ingest_frame(replies: DataFrame) -> DataFrame:
     """Records of the first API list of each reply, dated by path, with control characters scrubbed."""
+    ship_package(replies.sparkSession)
     recs = _reply_records(replies).select(
         "reply_id", "object_name", F.posexplode("records").alias("record_pos", "raw")).where(F.col("raw").isNotNull())
     file_date = path_ymd(F.col("object_name"))
@@ -132,6 +134,7 @@ def write_raw_replies(landing: DataFrame, root: str) -> DataFrame:
             yield pd.DataFrame({"reply_id": pdf["reply_id"], "landing_path": pdf["landing_path"],
                                 "bytes": pd.Series(sizes, dtype="int64")})
 
+    ship_package(landing.sparkSession)
     return landing.mapInPandas(write, "reply_id long, landing_path string, bytes long")
 
 
@@ -313,4 +316,5 @@ def fetch_keyed_frame(keys: DataFrame, transport, unkeyed: tuple[str, ...] = (),
             yield pd.DataFrame(out, columns=["api", "loan_account", "status", "record_pos", "record", "error"]) \
                 .astype({"record_pos": "Int32"})
 
+    ship_package(keys.sparkSession)
     return plan.mapInPandas(run, FETCH_SCHEMA)

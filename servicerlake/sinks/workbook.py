@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servicerlake.shipping import ship_package
+
 CONTENT_TYPES = (
     '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
     '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
@@ -124,6 +126,7 @@ def workbooks_per_key(df: DataFrame, key: str, sheets: Callable[[pd.DataFrame],
         return pd.DataFrame({"key": [None if pd.isna(k) else str(k)], "part": [p], "sheets": [len(made)],
                              "rows": [len(body)], "content": [workbook_bytes(made)]})
 
+    ship_package(df.sparkSession)
     return tagged.groupBy(key, "_part").applyInPandas(build, EXPORT_SCHEMA)
 
 
@@ -145,4 +148,5 @@ def write_workbooks(exports: DataFrame, root: str, prefix: str = "") -> DataFram
                 paths.append(target)
             yield pd.DataFrame({"key": pdf["key"], "part": pdf["part"], "path": paths})
 
+    ship_package(exports.sparkSession)
     return exports.mapInPandas(write, "key string, part int, path string")

@@ -26,6 +26,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from servicerlake.shipping import ship_package
+
 GRID_SCHEMA = "object_name string, member string, sheet string, row_idx long, cells array<string>, error string"
 BATCH_ROWS = 10_000
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -202,6 +204,7 @@ def decode_landed(spark: SparkSession, root: str, glob: str | None = None) -> Da
     base = root.rstrip("/") + "/"
     rel = F.regexp_replace(F.url_decode(F.col("path")), "^(file:)?" + re.escape(base if base.startswith("/") else base),
                            "")
+    ship_package(spark)
     return files.select(rel.alias("object_name"), "content").mapInPandas(_decode_batches, GRID_SCHEMA)
 
 

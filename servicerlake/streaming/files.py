@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
+from servicerlake.shipping import ship_package
 from servicerlake.sources.files import GRID_SCHEMA, _decode_batches
 from servicerlake.streaming.common import write_epoch
 
@@ -43,6 +44,7 @@ def start_landing_stream(spark: SparkSession, landing_root: str, out_root: str,
         write_epoch(decoded.where(F.col("error").isNotNull()).select("object_name", "error"),
                     os.path.join(out_root, "failures"), epoch)
 
+    ship_package(spark)
     writer = files.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
