@@ -8,7 +8,9 @@ documents that meet on a prefix shingle are compared:
 1. Documents with the same set size and prefix form one group, which is indexed once.
 2. Groups that share a prefix shingle are paired if their sizes and the places of
    that shingle allow the similarity; then they are expanded into members.
-3. Members are verified on their whole shingle sets.
+3. Pairs of members whose bitmaps rule the similarity out are dropped: each set has a
+   parity bitmap that grows with it, and two sets differ in at least as many items as bits.
+4. The rest are verified on their whole shingle sets.
 
 The common order puts widespread shingles last, by a fixed-size table of hashed
 counts over the whole corpus, so boilerplate is seldom part of a prefix.  Any
@@ -17,6 +19,8 @@ order gives the same links; the table only decides how many pairs are compared.
 Only connected components are wanted, so copies are not compared pair by pair.
 The members that meet on a shingle are first compared with one of them; after
 that, only members still in different components are compared with each other.
+The chosen one has the fewest rarer shingles of its own, so in a cluster of edited
+copies it is one of the least edited, to which most others are linked.
 No candidate between different components is ever left out.
 """
 
@@ -26,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servicerlake.llm.graph import connected_components
@@ -41,6 +45,7 @@ _HASH_BITS = 58
 _WIDESPREAD = 1 << _HASH_BITS
 COUNTERS = 1 << 20
 FILTER_BITS = 1 << 20
+_LEAST_BITMAP = 1024
 
 
 def _spread(counts: np.ndarray) -> np.ndarray:
@@ -65,6 +70,19 @@ def _key(items: np.ndarray) -> bytes:
     return hashlib.blake2b(items.tobytes(), digest_size=16).digest()
 
 
+def _bitmap(items: np.ndarray) -> np.ndarray:
+    """For each of two to four bits per item, whether an odd number of items falls on it, as 64-bit integers."""
+    width = max(_LEAST_BITMAP, 2 << len(items).bit_length())
+    return np.packbits(np.bincount(items % width, minlength=width).astype(np.uint8) & 1).view(np.int64)
+
+
+def _folded(bits: str, other: str) -> Column:
+    """A bitmap at the width of ``other`` if that is half as wide: the halves laid on each other."""
+    half = F.size(other)
+    return F.when(F.size(bits) > half, F.zip_with(F.slice(bits, F.lit(1), half), F.slice(bits, half + 1, half),
+                                                  lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(bits))
+
+
 def _similar(shared, size_a, size_b, percent: int):
     """Whether sets of these sizes with so many shared items reach the similarity."""
     return (100 + percent) * shared >= percent * (size_a + size_b)
@@ -95,39 +113,36 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, keys, groups, prefixes = [], [], [], []
+            sizes, keys, groups, bits, prefixes = [], [], [], [], []
             for _, items in _sets(batch.column(1), words, spread.value):
                 n = len(items)
                 sizes.append(n)
                 if not n:
-                    keys.append(None), groups.append(None), prefixes.append(None)
+                    keys.append(None), groups.append(None), bits.append(None), prefixes.append(None)
                     continue
                 prefix = items[:n - -(-percent * n // 100) + 1]
                 group = int.from_bytes(_key(np.append(prefix, n))[:8], "little", signed=True)
-                keys.append(_key(items)), groups.append(group)
+                keys.append(_key(items)), groups.append(group), bits.append(_bitmap(items))
                 prefixes.append(None if group in seen else prefix)
                 seen.add(group)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0), "size": pa.array(sizes, pa.int32()), "key": pa.array(keys, pa.binary()),
-                "grp": pa.array(groups, pa.int64()), "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+                "grp": pa.array(groups, pa.int64()), "bits": pa.array(bits, pa.list_(pa.int64())),
+                "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
 
     id_type = texts.schema["id"].dataType.simpleString()
-    printed = materialize(texts.mapInArrow(prints, f"id {id_type}, size int, key binary, grp long, prefix array<long>")
+    printed = materialize(texts.mapInArrow(prints, f"id {id_type}, size int, key binary, grp long, bits array<long>, prefix array<long>")
                           .withColumn("row", F.monotonically_increasing_id()))
     # A node is one distinct set, numbered by one of its rows; exact copies count as one node from here on.
     nodes = printed.where("size > 0").groupBy("key").agg(
         F.min("row").alias("node"), F.min("id").alias("least"), F.first("size").alias("size"),
-        F.first("grp").alias("grp"))
+        F.first("grp").alias("grp"), F.first("bits").alias("bits"))
     nodes = materialize(nodes)
 
     met = _meetings(printed, nodes)
-    first = materialize(_pairs_with_one(met, percent))
-    items = _items_of(texts, first.select(F.explode(F.array("a", "b")).alias("node")).unionByName(
-        met.select("node")).distinct(), nodes, words, spread)
-    links = materialize(_verified(first, items, percent))
+    links = _verified(_pairs_with_one(met, percent), texts, nodes, words, percent, spread)
     parts = materialize(connected_components(links))
-    rest = _pairs_across(met, parts, percent)
-    more = _verified(rest, items, percent)
+    more = _verified(_pairs_across(met, parts, percent), texts, nodes, words, percent, spread)
     parts = connected_components(links.unionByName(more))
 
     named = nodes.join(parts, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -175,10 +190,8 @@ def _ordered(pairs: DataFrame) -> DataFrame:
 
 
 def _pivots(met: DataFrame) -> DataFrame:
-    """One member for each shingle.  The choice is by a hash that few shingles differ in, so a
-    large cluster meets around few members, not around a new one for each shingle."""
-    turn = F.pmod(F.hash("token"), F.lit(4))
-    best = F.min(F.struct(F.xxhash64("node", turn).alias("draw"), "node", "size", "rest")).alias("p")
+    """One member for each shingle: the one with the fewest rarer shingles, then by node."""
+    best = F.min(F.struct((F.col("size") - F.col("rest")).alias("place"), "node", "size", "rest")).alias("p")
     return met.groupBy("token").agg(best).select(
         "token", F.col("p.node").alias("other"), F.col("p.size").alias("other_size"), F.col("p.rest").alias("other_rest"))
 
@@ -233,12 +246,36 @@ def _items_of(texts: DataFrame, wanted: DataFrame, nodes: DataFrame, words: int,
     return materialize(found.join(keys, "key").select("node", "items").dropDuplicates(["node"]))
 
 
-def _verified(pairs: DataFrame, items: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose whole sets reach the similarity."""
-    both = (pairs.join(items.select(F.col("node").alias("a"), F.col("items").alias("of_a")), "a")
-            .join(items.select(F.col("node").alias("b"), F.col("items").alias("of_b")), "b"))
+def _verified(pairs: DataFrame, texts: DataFrame, nodes: DataFrame, words: int, percent: int, spread) -> DataFrame:
+    """The pairs whose whole sets reach the similarity; pairs that their bitmaps rule out are not looked up."""
+    ends = nodes.select("node", "size", "bits")
+    both = (pairs.join(ends.withColumnsRenamed({"node": "a", "size": "size_a", "bits": "bits_a"}), "a")
+            .join(ends.withColumnsRenamed({"node": "b", "size": "size_b", "bits": "bits_b"}), "b"))
+    both = both.select("a", "b", "size_a", "size_b", _folded("bits_a", "bits_b").alias("bits_a"),
+                       _folded("bits_b", "bits_a").alias("bits_b"))
+    differing = F.aggregate(F.zip_with("bits_a", "bits_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                            F.lit(0), lambda total, n: total + n)
+    total = F.col("size_a") + F.col("size_b")
+    open_pairs = materialize(both.where(_similar((total - differing) / 2, F.col("size_a"), F.col("size_b"), percent))
+                             .select("a", "b"))
+    wanted = open_pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    items = _items_of(texts, wanted, nodes, words, spread)
+    found = (open_pairs.join(items.withColumnsRenamed({"node": "a", "items": "of_a"}), "a")
+             .join(items.withColumnsRenamed({"node": "b", "items": "of_b"}), "b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    return both.where(_similar(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b")
+    return materialize(found.where(_similar(shared, F.size("of_a"), F.size("of_b"), percent)).select("a", "b"))
+
+
+def without_near_duplicates(documents: DataFrame, text_column: str = "text", **options) -> DataFrame:
+    """One row of each group of near duplicates, the first in the table, with all its columns.
+
+    Rows without words are all kept.  ``documents`` must be a stored table, so that
+    its rows have the same order each time they are read.
+    """
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    groups = near_duplicates(numbered, "_row", text_column, **options)
+    later = materialize(groups.where("_row <> component_id").select("_row"))
+    return numbered.join(later, "_row", "left_anti").select(*documents.columns)
 
 
 def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
