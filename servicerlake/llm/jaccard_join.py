@@ -175,7 +175,11 @@ def _meetings(printed: DataFrame, nodes: DataFrame) -> DataFrame:
     # Different sets can have one size and prefix; they meet on the group itself.
     crowded = nodes.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
     within = members.join(crowded, "grp").select(F.col("grp").alias("token"), "node", "size", F.col("size").alias("rest"))
-    return materialize(shared.join(members, "grp").select("token", "node", "size", "rest").unionByName(within))
+    met = materialize(shared.join(members, "grp").select("token", "node", "size", "rest").unionByName(within))
+    # The shingles of one passage have the same members.  The first of them in the common order finds every pair.
+    lists = met.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
+                                     F.count("*").alias("n"))
+    return materialize(met.join(lists.groupBy("x", "y", "n").agg(F.min("token").alias("token")).select("token"), "token", "left_semi"))
 
 
 def _possible(percent: int):
