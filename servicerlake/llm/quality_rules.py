@@ -122,11 +122,14 @@ def judged(measures: DataFrame, limits: DataFrame, language_column: str = "lang"
 def passing(documents: DataFrame, text_column: str = "text") -> DataFrame:
     """The rows of ``documents`` that pass the rules, with their own columns.
 
-    The texts are measured twice, once for the thresholds and once for the
-    verdicts, so no copy of the corpus is stored in between.
+    Each text is measured once; the measures are stored without the texts.
+    ``documents`` must be a stored table, so that its rows have the same order each
+    time they are read.
     """
-    limits = thresholds(measured(documents, text_column))
-    return judged(measured(documents, text_column), limits).where("kept").select(*documents.columns)
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    measures = materialize(measured(numbered.select("_row", text_column, "lang", "source"), text_column).drop(text_column))
+    failed = materialize(judged(measures, thresholds(measures)).where(~F.col("kept")).select("_row"))
+    return numbered.join(failed, "_row", "left_anti").select(*documents.columns)
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
