@@ -18,7 +18,7 @@ import regex
 # How the public byte-level vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker forgets its words beyond this number; they are then encoded again.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 250_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 _SPACES_TOGETHER = re.compile(r"\s\s")
