@@ -14,7 +14,6 @@ import base64
 import os
 import struct
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -78,29 +77,30 @@ def read_ranks(data: bytes) -> list[bytes]:
     return [piece for _, piece in entries]
 
 
-class ByteBpe:
-    """Ids of texts and bytes of ids for one vocabulary."""
+def encoder(vocabulary: list[bytes]) -> WordEncoder:
+    """Encodes texts by one vocabulary: a piece that is in it is one id, the merges give the ids of the others."""
+    import sentencepiece
+
+    whole = {piece: rank for rank, piece in enumerate(vocabulary)}
+    model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
+
+    def encode_pieces(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        raw = [piece.encode() for piece in pieces]
+        rest = [_written(piece) for piece in raw if piece not in whole]
+        merged = iter(model.encode(rest, num_threads=1) if rest else [])
+        return flat([[whole[piece]] if piece in whole else next(merged) for piece in raw])
+
+    return WordEncoder(encode_pieces)
 
-    def __init__(self, vocabulary: list[bytes]) -> None:
-        import sentencepiece
 
-        self._whole = {piece: rank for rank, piece in enumerate(vocabulary)}
-        self._model = sentencepiece.SentencePieceProcessor(model_proto=sentencepiece_model(vocabulary))
-        self._words = WordEncoder(self._encode_pieces)
+class Decoder:
+    """Bytes of ids for one vocabulary."""
+
+    def __init__(self, vocabulary: list[bytes]) -> None:
         self._bytes = np.frombuffer(b"".join(vocabulary), np.uint8)
         self._lengths = np.fromiter(map(len, vocabulary), np.int64, len(vocabulary))
         self._starts = np.cumsum(self._lengths) - self._lengths
 
-    def _encode_pieces(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """A piece that is in the vocabulary is one id; the merges give those of the others."""
-        raw = [piece.encode() for piece in pieces]
-        rest = [_written(piece) for piece in raw if piece not in self._whole]
-        merged = iter(self._model.encode(rest, num_threads=1) if rest else [])
-        return flat([[self._whole[piece]] if piece in self._whole else next(merged) for piece in raw])
-
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-        return self._words.encode(texts)
-
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all rows of ids, and the offsets of each row's bytes."""
         lengths = self._lengths[ids]
@@ -108,10 +108,9 @@ class ByteBpe:
         return self._bytes[spans(self._starts[ids], lengths)], ends[offsets]
 
 
-@lru_cache(maxsize=1)
-def _codec(file_name: str) -> ByteBpe:
+def _vocabulary(file_name: str) -> list[bytes]:
     with open(SparkFiles.get(file_name), "rb") as ranks:
-        return ByteBpe(read_ranks(ranks.read()))
+        return read_ranks(ranks.read())
 
 
 def _ship(spark: SparkSession, ranks_path: str) -> str:
@@ -133,7 +132,7 @@ def encode(documents: DataFrame, ranks_path: str, text_column: str = "text", ids
     place = kept.columns.index(text_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
+        codec = encoder(_vocabulary(name))
         for batch in batches:
             for start, block in blocks(batch.column(place)):
                 ids, offsets = codec.encode(block.to_pylist())
@@ -151,7 +150,7 @@ def decode(rows: DataFrame, ranks_path: str, ids_column: str = "token_ids", byte
     place = kept.columns.index(ids_column)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(name)
+        codec = Decoder(_vocabulary(name))
         for batch in batches:
             # A few hundred rows at a time, so that the positions of their bytes stay small.
             for start in range(0, len(batch), 500):

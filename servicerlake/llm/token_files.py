@@ -21,7 +21,6 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -217,7 +216,6 @@ def piece_encoder(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarr
     return encode
 
 
-@lru_cache(maxsize=1)
 def _tokenizer(file_name: str) -> WordEncoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
