@@ -6,17 +6,30 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+
+
+def parse_number(text: Column) -> Column:
+    """A plain decimal number as double, or null.
+
+    Only digits, a sign, a point and an exponent are accepted: 'nan', 'Infinity'
+    and '5d' are text, although a cast would read them as numbers.
+    """
+    t = F.trim(text)
+    return F.when(t.rlike(NUMBER), t.try_cast("double"))
+
+
 def parse_money(text: Column) -> Column:
     """'$1,234.50' -> 1234.5; every character but digits, '.' and '-' is dropped; sign kept."""
-    return F.regexp_replace(text, r"[^0-9.\-]", "").try_cast("double")
+    return parse_number(F.regexp_replace(text, r"[^0-9.\-]", ""))
 
 
 def parse_percent(text: Column) -> Column:
     """'10.360%' -> 0.1036; text without '%' is read as the fraction itself."""
     t = F.trim(text)
     return (
-        F.when(t.endswith("%"), F.regexp_replace(t, "%$", "").try_cast("double") / 100)
-        .otherwise(t.try_cast("double"))
+        F.when(t.endswith("%"), parse_number(F.regexp_replace(t, "%$", "")) / 100)
+        .otherwise(parse_number(t))
     )
 
 

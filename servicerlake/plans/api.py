@@ -8,6 +8,7 @@ and nothing is grouped except the key harvest (a partial aggregate).
 from __future__ import annotations
 
 import os
+import uuid
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -138,17 +139,18 @@ def write_raw_replies(landing: DataFrame, root: str) -> DataFrame:
     return landing.mapInPandas(write, "reply_id long, landing_path string, bytes long")
 
 
-def write_record_tables(records: DataFrame, root: str) -> None:
-    """Each API's records under ``root/parquet/table_name=<api>/ingestion_date=<file_date>``, plus a CSV copy.
+def write_record_tables(records: DataFrame, root: str, batch: str | None = None) -> None:
+    """Add the new replies of a run to each API's table under ``root/parquet``, with a CSV copy of that run.
 
-    Partitions are recomputed from all replies of the run and replaced, so a
-    replay replaces rather than duplicates.
+    The CSV copy is written from the stored batch, so both hold the same replies.
     """
-    from servicerlake.sinks.parquet import overwrite_partitions
+    from servicerlake.sinks.parquet import write_batch
+    batch = batch or uuid.uuid4().hex
     out = records.withColumnRenamed("file_date", "ingestion_date")
-    overwrite_partitions(out, os.path.join(root, "parquet"), ("table_name", "ingestion_date"))
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("table_name", "ingestion_date").option("header", True).csv(os.path.join(root, "csv")))
+    write_batch(out, os.path.join(root, "parquet"), ("table_name", "ingestion_date"), batch=batch)
+    stored = out.sparkSession.read.parquet(os.path.join(root, "parquet")).where(F.col("batch").cast("string") == batch)
+    (stored.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("batch", "table_name", "ingestion_date").option("header", True).csv(os.path.join(root, "csv")))
 
 
 # ---------------------------------------------------------------- runners

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from servicerlake.functions.dates import first_working_day, title_date, utc_date, utc_text, week_start
 from servicerlake.functions.paths import file_name, folder
 from servicerlake.operators.listing import DELETE, FINALIZE, listing_at
+from servicerlake.sinks.parquet import write_text_file
 from servicerlake.sources.tables import read_table
 
 PROD, NON_PROD = "prod", "np"
@@ -111,19 +112,19 @@ def stale_marker_name(day: Column, pipeline: Column) -> Column:
                     F.lit("_stale_sources.log"))
 
 
-def write_stale_marker(stale: DataFrame, root: str, pipeline: str, as_of: dt.date) -> bool:
-    """Write the stale-sources marker under ``root`` when ``stale`` has any row.
+def write_stale_marker(stale: DataFrame, root: str, pipeline: str, as_of: dt.date, push_log: bool = True) -> bool:
+    """Write the stale-sources marker under ``root`` when ``stale`` has any row; returns whether there are any.
 
-    The marker lists the stale rules, one per line; it is written by the
-    executors, and only a single emptiness test reaches the driver.
+    The marker is one file that lists the stale rules, one per line (a few, one
+    per monitored feed at most).  Without ``push_log`` nothing is written.
     """
-    if stale.isEmpty():
-        return False
     path = f"{root.rstrip('/')}/{MARKER_ROOT}/{as_of.isoformat()}/{pipeline}_stale_sources.log"
     lines = stale.select(F.concat_ws("\t", "servicers", F.col("buffer_days").cast("string"), "latest_file",
                                      "last_modified_time").alias("value"))
-    lines.coalesce(1).write.mode("overwrite").text(path)
-    return True
+    found = [row["value"] for row in lines.collect()]
+    if found and push_log:
+        write_text_file(stale.sparkSession, path, "\n".join(found) + "\n")
+    return bool(found)
 
 
 # ---------------------------------------------------------------- publish gate and quorum

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servicerlake.functions.dates import week_start
+from servicerlake.functions.money import parse_number
 from servicerlake.functions.paths import file_name
 from servicerlake.operators.asof import asof_join
 from servicerlake.operators.grid import file_join
@@ -62,7 +63,7 @@ def page_rates(pages: DataFrame) -> DataFrame:
     rows = parsed.select("page_id", "fetched_at", F.explode(pairs).alias("p"))
     rows = rows.where(~F.col("p.r").eqNullSafe(NO_DATA))
     return rows.select("page_id", "fetched_at", F.try_to_date(F.col("p.d"), "dd-MMM-yy").alias("rate_date"),
-                       F.col("p.r").try_cast("double").alias("rate")).where(F.col("rate_date").isNotNull())
+                       parse_number(F.col("p.r")).alias("rate")).where(F.col("rate_date").isNotNull())
 
 
 def fx_page_rates_frame(pages: DataFrame) -> DataFrame:
@@ -112,7 +113,7 @@ def fx_asof_rate_frame(rows: DataFrame, pages: DataFrame) -> DataFrame:
 
 
 def _amount(c: Column) -> Column:
-    return F.when(c.isNull() | (c == NOT_AVAILABLE), F.lit(0.0)).otherwise(_strip(c).try_cast("double"))
+    return F.when(c.isNull() | (c == NOT_AVAILABLE), F.lit(0.0)).otherwise(parse_number(_strip(c)))
 
 
 def summary_rows(rows: DataFrame) -> DataFrame:

@@ -550,27 +550,25 @@ SELECT object_name, row_idx, pos::INTEGER AS column_pos, names[pos] AS column_na
 
 # ---------------------------------------------------------------- writers
 
-def write_servicer_tables(rows: DataFrame, root: str) -> None:
-    """Write every servicer table partitioned by (table_name, ingestion_date), and the reject table.
+def write_servicer_tables(rows: DataFrame, root: str, batch: str | None = None) -> None:
+    """Add the new files of a run to the servicer tables by (table_name, ingestion_date), and to the reject table."""
+    from servicerlake.sinks.parquet import write_batch
+    write_batch(servicer_csv_ingest_frame(rows), f"{root}/tables", ("table_name", "ingestion_date"), batch=batch)
+    write_batch(servicer_rejects_frame(rows), f"{root}/rejects", batch=batch)
 
-    Partitions are recomputed from all files of the run and replaced
-    (dynamic overwrite), so re-running over files already loaded adds no
-    duplicate rows.
-    """
-    from servicerlake.sinks.parquet import overwrite_partitions
-    overwrite_partitions(servicer_csv_ingest_frame(rows), f"{root}/tables", ("table_name", "ingestion_date"))
-    servicer_rejects_frame(rows).write.mode("overwrite").parquet(f"{root}/rejects")
 
+def write_archive_tables(rows: DataFrame, root: str, batch: str | None = None) -> None:
+    """Add the new archives of a run to their member tables by (table_name, file_date), and to the reject table."""
+    from servicerlake.sinks.parquet import write_batch
+    write_batch(archive_member_ingest_frame(rows), f"{root}/tables", ("table_name", "file_date"), batch=batch)
+    write_batch(archive_rejects_frame(rows), f"{root}/rejects", batch=batch)
 
-def write_archive_tables(rows: DataFrame, root: str) -> None:
-    """Each archive member table by (table_name, file_date), and the dropped rows and bad-date archives.
 
-    Every partition is recomputed from all archives of the run and replaced,
-    so new dates are added and a replay replaces instead of duplicating.
-    """
-    from servicerlake.sinks.parquet import overwrite_partitions
-    overwrite_partitions(archive_member_ingest_frame(rows), f"{root}/tables", ("table_name", "file_date"))
-    archive_rejects_frame(rows).write.mode("overwrite").parquet(f"{root}/rejects")
+def write_trade_finance(rows: DataFrame, root: str, run_date: dt.date, batch: str | None = None) -> None:
+    """Add the new trade-finance files of a run under its date, and the rejected ones with their reasons."""
+    from servicerlake.sinks.parquet import write_batch
+    write_run_dated(trade_finance_ingest_frame(rows), f"{root}/tables", run_date, batch)
+    write_batch(trade_finance_rejects_frame(rows), f"{root}/rejects", batch=batch)
 
 
 def write_custody_inventory(rows: DataFrame, root: str) -> None:
@@ -580,10 +578,10 @@ def write_custody_inventory(rows: DataFrame, root: str) -> None:
     overwrite_partitions(df, root, ("ingestion_date", "doc_type", "file_stamp"))
 
 
-def write_run_dated(df: DataFrame, root: str, run_date: dt.date) -> None:
-    """Add a run's rows under its date (insurance, trade finance, property data); re-running that date replaces it."""
-    from servicerlake.sinks.parquet import overwrite_partitions
-    overwrite_partitions(df.withColumn("run_date", F.lit(run_date)), root, ("run_date",))
+def write_run_dated(df: DataFrame, root: str, run_date: dt.date, batch: str | None = None) -> None:
+    """Add the new files of a run under its date (insurance, trade finance, property data)."""
+    from servicerlake.sinks.parquet import write_batch
+    write_batch(df.withColumn("run_date", F.lit(run_date)), root, ("run_date",), batch=batch)
 
 
 def write_wide_tables(long: DataFrame, root: str, keys=("object_name", "row_idx", "ingestion_date")) -> list[str]:
@@ -609,15 +607,16 @@ def write_wide_tables(long: DataFrame, root: str, keys=("object_name", "row_idx"
     return written
 
 
-def write_database_exports(rows: DataFrame, events: DataFrame, root: str) -> None:
-    """Each export table by (table_name, ingestion_date), partitions replaced on replay."""
-    from servicerlake.sinks.parquet import overwrite_partitions
-    overwrite_partitions(database_export_ingest_frame(rows, events), root, ("table_name", "ingestion_date"))
+def write_database_exports(rows: DataFrame, events: DataFrame, root: str, batch: str | None = None) -> None:
+    """Add the new export files of a run to their tables by (table_name, ingestion_date)."""
+    from servicerlake.sinks.parquet import write_batch
+    write_batch(database_export_ingest_frame(rows, events), root, ("table_name", "ingestion_date"), batch=batch)
 
 
-def write_property_tables(rows: DataFrame, root: str, valid_from: dt.datetime = DEFAULT_VALID_FROM) -> None:
-    """Each property-data table under the date of ``valid_from``; re-running that date replaces it."""
-    from servicerlake.sinks.parquet import overwrite_partitions
+def write_property_tables(rows: DataFrame, root: str, valid_from: dt.datetime = DEFAULT_VALID_FROM,
+                          batch: str | None = None) -> None:
+    """Add the new property-data files of a run to their tables under the date of ``valid_from``."""
+    from servicerlake.sinks.parquet import write_batch
     df = property_data_ingest_frame(rows, F.lit(valid_from).cast("timestamp")) \
         .withColumn("valid_date", F.lit(valid_from.astimezone(dt.timezone.utc).date()))
-    overwrite_partitions(df, root, ("table_name", "valid_date"))
+    write_batch(df, root, ("table_name", "valid_date"), batch=batch)

@@ -19,7 +19,9 @@ import csv
 import datetime as dt
 import io
 import re
+import sys
 import zipfile
+from collections import deque
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -29,13 +31,15 @@ from pyspark.sql import functions as F
 from servicerlake.shipping import ship_package
 
 GRID_SCHEMA = "object_name string, member string, sheet string, row_idx long, cells array<string>, error string"
+GRID_COLUMNS = ["object_name", "member", "sheet", "row_idx", "cells", "error"]
 BATCH_ROWS = 10_000
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
       "pr": "http://schemas.openxmlformats.org/package/2006/relationships"}
 # Built-in number formats that display dates or times.
 BUILTIN_DATE_FORMATS = frozenset(range(14, 23)) | frozenset(range(45, 48))
-MAX_INFLATED_BYTES = 1 << 30
+# Comments and notes can fill cells of any length.
+csv.field_size_limit(sys.maxsize)
 
 
 def file_manifest(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
@@ -115,8 +119,6 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 def xlsx_rows(data: bytes):
     """``(sheet, row_idx, cells)`` for every row present in every worksheet."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
-        if sum(i.file_size for i in z.infolist()) > MAX_INFLATED_BYTES:
-            raise ValueError("workbook inflates beyond the size limit")
         book = ET.fromstring(z.read("xl/workbook.xml"))
         pr = book.find("m:workbookPr", NS)
         date1904 = pr is not None and pr.get("date1904") in ("1", "true")
@@ -179,16 +181,19 @@ def _decode_batches(batches):
     for pdf in batches:
         for name, data in zip(pdf["object_name"], pdf["content"]):
             out = []
+            # A first pass finds out whether the whole file can be read, so a damaged one leaves no rows.
             try:
-                for member, sheet, i, cells in decode_file(name, bytes(data)):
-                    out.append((name, member, sheet, i, cells, None))
-                    if len(out) >= BATCH_ROWS:
-                        yield pd.DataFrame(out, columns=["object_name", "member", "sheet", "row_idx", "cells", "error"])
-                        out = []
+                deque(decode_file(name, bytes(data)), maxlen=0)
             except Exception as exc:
-                out = [(name, None, None, None, None, f"{type(exc).__name__}: {exc}")]
+                yield pd.DataFrame([(name, None, None, None, None, f"{type(exc).__name__}: {exc}")], columns=GRID_COLUMNS)
+                continue
+            for member, sheet, i, cells in decode_file(name, bytes(data)):
+                out.append((name, member, sheet, i, cells, None))
+                if len(out) >= BATCH_ROWS:
+                    yield pd.DataFrame(out, columns=GRID_COLUMNS)
+                    out = []
             if out:
-                yield pd.DataFrame(out, columns=["object_name", "member", "sheet", "row_idx", "cells", "error"])
+                yield pd.DataFrame(out, columns=GRID_COLUMNS)
 
 
 def decode_landed(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:

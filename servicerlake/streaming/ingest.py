@@ -3,7 +3,8 @@
 The stream reads storage events; each micro-batch takes the finalized
 servicer files it names, drops those a ledger already holds (a re-finalized
 object is not loaded twice), converts their rows with the batch ingest plan
-and writes data, rejects and then the ledger under the batch's epoch.  A
+and writes data, rejects and then the ledger under the batch's epoch.  A file
+enters the ledger once its rows were loaded or rejected; until then it waits.  A
 replayed epoch ignores its own earlier ledger entries and overwrites its own
 partitions, so a restart neither loses nor repeats a file.
 """
@@ -11,11 +12,13 @@ partitions, so a restart neither loses nor repeats a file.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicerlake.operators.listing import FINALIZE
+from servicerlake.operators.materialize import materialize
 from servicerlake.plans.ingest import (
     SERVICER_CSV_INGEST_SQL, SERVICER_ROUTES, servicer_csv_ingest_frame, servicer_rejects_frame,
 )
@@ -36,38 +39,25 @@ def servicer_events(events: DataFrame) -> DataFrame:
         .select("object_name")
 
 
-PUSHED_NAMES_LIMIT = 10_000
-
-
-def rows_of(rows: DataFrame, files: DataFrame) -> DataFrame:
-    """The grid rows of ``files``.
-
-    A micro-batch names a bounded number of files, so their names are pushed
-    into the grid scan as an ``IN`` filter (Parquet row-group skipping); an
-    unusually large batch falls back to an exact semi-join.
-    """
-    names = [r[0] for r in files.limit(PUSHED_NAMES_LIMIT + 1).collect()]
-    if len(names) <= PUSHED_NAMES_LIMIT:
-        return rows.where(F.col("object_name").isin(names))
-    return rows.join(files, "object_name", "left_semi")
-
-
-def start_ingest_stream(spark: SparkSession, events_path: str, rows: DataFrame, out_root: str, checkpoint: str,
-                        max_files: int | None = None, available_now: bool = True):
+def start_ingest_stream(spark: SparkSession, events_path: str, read_rows: Callable[[], DataFrame], out_root: str,
+                        checkpoint: str, max_files: int | None = None, available_now: bool = True):
+    """Start the stream; ``read_rows`` opens the cell grid and is called anew for each micro-batch."""
     tables, rejects, ledger, pending = (os.path.join(out_root, x) for x in ("tables", "rejects", "ledger", "pending"))
 
     def process(batch: DataFrame, epoch: int) -> None:
-        named = batch.select("object_name").distinct()
-        # The batch names few files; probe the (large) ledger with them broadcast, rather than shuffle it.
-        done = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("epoch") != epoch).select("object_name") \
-            .join(F.broadcast(named), "object_name", "left_semi")
-        # The batch's new files are staged first, so the ledger is never read by the job that rewrites it.
-        write_epoch(named.join(done, "object_name", "left_anti"), pending, epoch)
-        fresh = spark.read.schema(LEDGER_SCHEMA).parquet(pending).where(F.col("epoch") == epoch).select("object_name")
-        file_rows = rows_of(rows, fresh)
-        write_epoch(servicer_csv_ingest_frame(file_rows), tables, epoch, ("table_name", "ingestion_date"))
-        write_epoch(servicer_rejects_frame(file_rows), rejects, epoch)
-        write_epoch(fresh, ledger, epoch)
+        waiting = read_or_empty(spark, pending, LEDGER_SCHEMA).where(F.col("epoch") < epoch).select("object_name")
+        named = batch.select("object_name").unionByName(waiting).distinct()
+        done = read_or_empty(spark, ledger, LEDGER_SCHEMA).where(F.col("epoch") != epoch).select("object_name")
+        # Staged first, so neither table is read by the job that rewrites it.
+        fresh = materialize(named.join(done, "object_name", "left_anti"))
+        write_epoch(fresh, pending, epoch)
+        file_rows = read_rows().join(fresh, "object_name", "left_semi")
+        # A file whose rows have not landed yet stays pending and is tried again with every later batch.
+        landed = materialize(file_rows.select("object_name").distinct())
+        loaded = file_rows.join(landed, "object_name", "left_semi")
+        write_epoch(servicer_csv_ingest_frame(loaded), tables, epoch, ("table_name", "ingestion_date"))
+        write_epoch(servicer_rejects_frame(loaded), rejects, epoch)
+        write_epoch(landed, ledger, epoch)
 
     writer = (servicer_events(stream_table(spark, events_path, max_files)).writeStream
               .foreachBatch(process).option("checkpointLocation", checkpoint))
@@ -84,8 +74,8 @@ def ingested(spark: SparkSession, out_root: str) -> DataFrame:
 def ingest_on_arrival_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the arrival stream over the event table until idle and return every converted cell."""
     base = run_folder(spark, "ingest-on-arrival")
-    rows = read_table(spark, tables_dir, "sheet_rows")
-    run_until_idle(start_ingest_stream(spark, table_path(tables_dir, "landed_objects"), rows,
+    run_until_idle(start_ingest_stream(spark, table_path(tables_dir, "landed_objects"),
+                                       lambda: read_table(spark, tables_dir, "sheet_rows"),
                                        os.path.join(base, "out"), os.path.join(base, "checkpoint")))
     return ingested(spark, os.path.join(base, "out"))
 

@@ -77,11 +77,11 @@ def test_ingest_stream_restart_and_refinalize(spark, odd_dir, tmp_path):
 
     half = len(staged) // 2
     land(staged[:half], 0)
-    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), rows, out, ckpt, max_files=3))
+    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), lambda: rows, out, ckpt, max_files=3))
     land(staged[half:], half)
     # The whole event history lands again: every object is finalized a second time.
     land(staged, len(staged))
-    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), rows, out, ckpt, max_files=5))
+    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), lambda: rows, out, ckpt, max_files=5))
     got = stream_ingest.ingested(spark, out)
     want = ingest.servicer_csv_ingest_frame(rows)
     assert got.count() == want.count()
