@@ -15,7 +15,7 @@ import pyarrow as pa
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 # Texts are hashed in blocks of about this many bytes, which keeps the arrays small; a longer text is one block.
-_BLOCK_BYTES = 1 << 21
+_BLOCK_BYTES = 1 << 19
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -68,6 +68,8 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
         end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _BLOCK_BYTES, "right")) - 1)
         yield start, texts.slice(start, end - start)
         start = end
+    # Workers live on after their task; what Arrow keeps in reserve would add up.
+    pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
