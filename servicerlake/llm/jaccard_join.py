@@ -50,7 +50,7 @@ _LEAST_BITMAP = 1024
 
 def _spread(counts: np.ndarray) -> np.ndarray:
     """Per counter, 0 for an ordinary number of shingles, else about the binary logarithm of the excess."""
-    usual = counts.mean() + 6 * np.sqrt(counts.mean()) + 16
+    usual = counts.mean() + 3 * np.sqrt(counts.mean()) + 8
     return np.where(counts > usual, np.log2(np.maximum(counts - counts.mean(), 1)), 0).clip(0, 31).astype(np.uint8)
 
 
