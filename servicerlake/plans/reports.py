@@ -53,14 +53,17 @@ TREND_LAYOUT = (
 
 def trend_blocks(tape: DataFrame, activity: DataFrame, as_of: F.Column,
                  baseline: tuple[dt.date, dt.date]) -> list[DataFrame]:
-    vol = weekly.weekly_volume_frame(activity)
+    # Every block starts from the weekly volume or from the latest row of each loan; both are derived once.
+    vol = materialize(weekly.weekly_volume_frame(activity))
+    series = weekly.weekly_series(vol)
+    loans = materialize(weekly.purchased_loans(tape, *weekly.COUPON_METRICS, *weekly.CREDIT_MIX_COLUMNS, "risk_score"))
     counts = [c for c in vol.columns if c != "week_start"]
-    rolling = weekly.rolling_weekly_means_frame(activity)
-    change = weekly.rolling_four_week_change_frame(activity)
-    yoy = weekly.year_over_year_weekly_frame(activity)
-    coupon = weekly.weighted_coupon_weekly_frame(tape)
-    mix = weekly.credit_mix_shares_frame(tape)
-    risk = weekly.risk_score_allocation_frame(tape, as_of, F.lit(baseline[0]), F.lit(baseline[1]))
+    rolling = weekly.rolling_weekly_means_frame(series)
+    change = weekly.rolling_four_week_change_frame(series)
+    yoy = weekly.year_over_year_weekly_frame(series)
+    coupon = weekly.weighted_coupon_weekly_frame(loans)
+    mix = weekly.credit_mix_shares_frame(loans)
+    risk = weekly.risk_score_allocation_frame(loans, as_of, F.lit(baseline[0]), F.lit(baseline[1]))
     per_series = lambda df, suffix, col: df.select(
         "week_start", F.concat("series", F.lit(suffix)).alias("line"), F.col(col).alias("value"))
     return [
@@ -87,14 +90,13 @@ def report_section_stack_frame(spark: SparkSession, tape: DataFrame, activity: D
     return stack_sections(trend_blocks(tape, activity, as_of, baseline), layout_table(spark, TREND_LAYOUT))
 
 
-def trend_wide(long: DataFrame, last_weeks: int = 8) -> DataFrame:
-    """Wide form of the weekly sections over the latest ``last_weeks`` weeks of the spine.
+def trend_wide(long: DataFrame) -> DataFrame:
+    """Wide form of the report: one row per line, one column per period (every week, then the risk periods).
 
-    Only the pivot values (a handful of week labels) are collected.
+    Only the period labels are collected: one per calendar week.
     """
-    weeks = [r[0] for r in long.where(F.col("section") == "volume").select("period").distinct()
-             .orderBy(F.col("period").desc()).limit(last_weeks).collect()]
-    return wide_form(long.where(F.col("period").isin(weeks)), sorted(weeks))
+    periods = [r[0] for r in long.select("period").distinct().orderBy("period").collect()]
+    return wide_form(long, periods)
 
 
 def report_section_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,8 +106,8 @@ def report_section_stack(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def weekly_trend_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The stacked weekly trend report (long form); ``trend_wide`` gives its wide form."""
-    return report_section_stack(spark, tables_dir)
+    """The weekly trend report in its wide form, over every week of the activity and the purchases."""
+    return trend_wide(materialize(report_section_stack(spark, tables_dir)))
 
 
 # ---------------------------------------------------------------- daily funding dashboard
@@ -124,7 +126,8 @@ def daily_funding_dashboard_frame(tape: DataFrame, run_log: DataFrame, events: D
         F.lit("gate").alias("section"), F.col("pipeline").alias("row_label"),
         F.lit("gate_open").alias("column_label"), F.col("gate_open").cast("string").alias("value"))
     # One snapshot date feeds three sections; it is materialised once instead of re-scanned per section.
-    snap = materialize(pipeline.snapshot(tape, as_of_date))
+    snap = materialize(pipeline.snapshot(tape, as_of_date).select(
+        "record_id", "stage", "channel", "originator", "product_type", "loan_number", "current_upb"))
     shares = pipeline.channel_percent_frame(snap).select(
         F.lit("channel_share_pre_close").alias("section"), F.col("channel").alias("row_label"),
         F.lit("pct_upb").alias("column_label"), F.format_number("pct_upb", 2).alias("value"))

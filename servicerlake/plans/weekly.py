@@ -31,6 +31,7 @@ SERIES = ("purchase_amount", "draw_amount", "payoff_amount")
 TOP_STATES = ("CA", "CO", "AZ", "WA", "OR", "TX", "MO")
 OTHER_STATES = "Non-Top 7"
 COUPON_METRICS = ("gross_coupon", "net_coupon", "fico", "ltv", "spread")
+CREDIT_MIX_COLUMNS = ("state", "borrower_experience", "purpose", "property_type")
 
 DEFAULT_BASELINE = (dt.date(2023, 1, 1), dt.date(2023, 6, 30))
 
@@ -82,10 +83,9 @@ def top_states_weekly_frame(activity: DataFrame) -> DataFrame:
     return cells.unionByName(totals)
 
 
-def weekly_series(activity: DataFrame) -> DataFrame:
-    """Long form ``(week_start, series, value)`` of the weekly amounts on the spine."""
-    wide = weekly_volume_frame(activity)
-    return wide.select("week_start", F.explode(F.array(*[
+def weekly_series(volume: DataFrame) -> DataFrame:
+    """Long form ``(week_start, series, value)`` of the amounts of ``weekly_volume_frame``."""
+    return volume.select("week_start", F.explode(F.array(*[
         F.struct(F.lit(s).alias("series"), F.col(s).alias("value")) for s in SERIES])).alias("x")) \
         .select("week_start", "x.series", "x.value")
 
@@ -94,42 +94,40 @@ def _by_series() -> Window:
     return Window.partitionBy("series").orderBy("week_start")
 
 
-def rolling_weekly_means_frame(activity: DataFrame) -> DataFrame:
-    s = weekly_series(activity)
+def rolling_weekly_means_frame(series: DataFrame) -> DataFrame:
     w = _by_series()
-    return s.select("week_start", "series", "value",
+    return series.select("week_start", "series", "value",
                     F.avg("value").over(w.rowsBetween(-3, 0)).alias("mean_4"),
                     F.avg("value").over(w.rowsBetween(-7, 0)).alias("mean_8"))
 
 
-def rolling_four_week_change_frame(activity: DataFrame) -> DataFrame:
+def rolling_four_week_change_frame(series: DataFrame) -> DataFrame:
     """Change of the trailing 4-week mean against 4 weeks earlier (lag 4 on the gap-free spine)."""
-    s = weekly_series(activity)
     w = _by_series()
-    m = s.select("week_start", "series", F.avg("value").over(w.rowsBetween(-3, 0)).alias("mean_4"))
+    m = series.select("week_start", "series", F.avg("value").over(w.rowsBetween(-3, 0)).alias("mean_4"))
     m = m.withColumn("prior_mean_4", F.lag("mean_4", 4).over(w))
     return m.select("week_start", "series", "mean_4", "prior_mean_4",
                     F.when(F.col("prior_mean_4") != 0,
                            (F.col("mean_4") - F.col("prior_mean_4")) / F.col("prior_mean_4")).alias("change"))
 
 
-def year_over_year_weekly_frame(activity: DataFrame) -> DataFrame:
+def year_over_year_weekly_frame(series: DataFrame) -> DataFrame:
     """Each week against the week 364 days (52 spine weeks) earlier."""
-    s = weekly_series(activity)
-    s = s.withColumn("prior_value", F.lag("value", 52).over(_by_series()))
+    s = series.withColumn("prior_value", F.lag("value", 52).over(_by_series()))
     return s.select("week_start", "series", "value", "prior_value",
                     F.when(F.col("prior_value") != 0,
                            (F.col("value") - F.col("prior_value")) / F.col("prior_value")).alias("yoy_change"))
 
 
-def purchased_loans(tape: DataFrame) -> DataFrame:
-    """Each purchased loan once, from its latest row, with its purchase week."""
-    loans = latest_loan_rows(tape).where(F.col("purchase_date").isNotNull())
+def purchased_loans(tape: DataFrame, *columns: str) -> DataFrame:
+    """Each purchased loan once, from its latest row: its purchase week, balance and ``columns``."""
+    loans = latest_loan_rows(tape.select("loan_number", "as_of_date", "record_id", "purchase_date", "original_balance",
+                                         *columns)).where(F.col("purchase_date").isNotNull())
     return loans.withColumn("week_start", week_start(F.col("purchase_date")))
 
 
-def weighted_coupon_weekly_frame(tape: DataFrame) -> DataFrame:
-    loans = purchased_loans(tape)
+def weighted_coupon_weekly_frame(loans: DataFrame) -> DataFrame:
+    """Balance-weighted means of ``purchased_loans`` with the columns ``COUPON_METRICS``."""
     w = F.col("original_balance")
     aggs = [F.count("*").alias("loans")]
     for m in COUPON_METRICS:
@@ -144,9 +142,9 @@ def weighted_coupon_weekly_frame(tape: DataFrame) -> DataFrame:
         .select("week_start", "x.metric", "x.weighted_value", "loans")
 
 
-def risk_score_allocation_frame(tape: DataFrame, as_of: Column, baseline_start: Column,
+def risk_score_allocation_frame(loans: DataFrame, as_of: Column, baseline_start: Column,
                                 baseline_end: Column) -> DataFrame:
-    loans = latest_loan_rows(tape).where(F.col("purchase_date").isNotNull())
+    """Balance shares by risk score and period of ``purchased_loans`` with the column ``risk_score``."""
     p = F.col("purchase_date")
     periods = F.array_compact(F.array(
         F.when(p.between(F.date_sub(as_of, 7), F.date_sub(as_of, 1)), F.lit("prior_week")),
@@ -173,8 +171,8 @@ def credit_mix_tests() -> list[tuple[str, Column]]:
     ]
 
 
-def credit_mix_shares_frame(tape: DataFrame) -> DataFrame:
-    loans = purchased_loans(tape)
+def credit_mix_shares_frame(loans: DataFrame) -> DataFrame:
+    """Shares of each credit-mix test in ``purchased_loans`` with the columns ``CREDIT_MIX_COLUMNS``."""
     tests = credit_mix_tests()
     aggs = [F.sum("original_balance").alias("_all")] + [
         F.sum(F.when(F.coalesce(t, F.lit(False)), F.col("original_balance")).otherwise(0.0)).alias(name)
@@ -191,6 +189,10 @@ def _activity(spark, tables_dir):
     return read_table(spark, tables_dir, "loan_activity")
 
 
+def _series(spark, tables_dir):
+    return weekly_series(weekly_volume_frame(_activity(spark, tables_dir)))
+
+
 def weekly_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_volume_frame(_activity(spark, tables_dir))
 
@@ -200,19 +202,19 @@ def top_states_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rolling_weekly_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling_weekly_means_frame(_activity(spark, tables_dir))
+    return rolling_weekly_means_frame(_series(spark, tables_dir))
 
 
 def rolling_four_week_change(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rolling_four_week_change_frame(_activity(spark, tables_dir))
+    return rolling_four_week_change_frame(_series(spark, tables_dir))
 
 
 def year_over_year_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return year_over_year_weekly_frame(_activity(spark, tables_dir))
+    return year_over_year_weekly_frame(_series(spark, tables_dir))
 
 
 def weighted_coupon_weekly(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return weighted_coupon_weekly_frame(read_table(spark, tables_dir, "loan_tape"))
+    return weighted_coupon_weekly_frame(purchased_loans(read_table(spark, tables_dir, "loan_tape"), *COUPON_METRICS))
 
 
 def risk_score_allocation(spark: SparkSession, tables_dir: str, as_of: dt.date | None = None,
@@ -220,11 +222,11 @@ def risk_score_allocation(spark: SparkSession, tables_dir: str, as_of: dt.date |
                           baseline_end: dt.date = DEFAULT_BASELINE[1]) -> DataFrame:
     tape = read_table(spark, tables_dir, "loan_tape")
     day = report_day_after_snapshot(tape) if as_of is None else F.lit(as_of)
-    return risk_score_allocation_frame(tape, day, F.lit(baseline_start), F.lit(baseline_end))
+    return risk_score_allocation_frame(purchased_loans(tape, "risk_score"), day, F.lit(baseline_start), F.lit(baseline_end))
 
 
 def credit_mix_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return credit_mix_shares_frame(read_table(spark, tables_dir, "loan_tape"))
+    return credit_mix_shares_frame(purchased_loans(read_table(spark, tables_dir, "loan_tape"), *CREDIT_MIX_COLUMNS))
 
 
 # ---------------------------------------------------------------- reference SQL (DuckDB), for tests

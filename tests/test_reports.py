@@ -17,11 +17,12 @@ def test_section_stack_holds_every_block_in_layout_order(spark, tables_dir):
     assert stacked == purchases
 
 
-def test_trend_wide_form(spark, tables_dir):
-    long = reports.weekly_trend_report(spark, tables_dir)
-    wide = reports.trend_wide(long, last_weeks=4)
-    assert len(wide.columns) == 4 + 4
-    assert wide.where(F.col("line") == "purchase_amount").count() == 1
+def test_trend_report_has_a_column_for_every_week(spark, tables_dir):
+    wide = reports.weekly_trend_report(spark, tables_dir)
+    purchases = {str(r["week_start"]): r["purchase_amount"] for r in weekly.weekly_volume(spark, tables_dir).collect()}
+    row = wide.where((F.col("section") == "volume") & (F.col("line") == "purchase_amount")).collect()
+    assert len(row) == 1 and {week: row[0][week] for week in purchases} == purchases
+    assert {"prior_week", "trailing_4_weeks", "baseline"} & set(wide.columns)
 
 
 def test_dashboard_sections(spark, tables_dir):
