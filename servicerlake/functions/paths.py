@@ -38,3 +38,15 @@ def under_prefix(path: Column, *prefixes: str) -> Column:
         c = path.startswith(p)
         cond = c if cond is None else (cond | c)
     return cond
+
+
+def file_stem(key: str | None) -> str:
+    """``key`` as a file name that no other key shares.
+
+    Characters other than ASCII letters, digits and '-' become '_' and their
+    UTF-8 bytes in hex; a null key is '_none'.
+    """
+    if key is None:
+        return "_none"
+    return "".join(ch if ch.isascii() and (ch.isalnum() or ch == "-") else "".join(f"_{b:02x}" for b in ch.encode())
+                   for ch in key)

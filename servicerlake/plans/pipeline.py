@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from servicerlake.functions.dates import title_date
 from servicerlake.functions.money import format_money, format_percent
 from servicerlake.operators.dedupe import drop_reloaded, latest_row
+from servicerlake.sinks.delimited import write_delimited_file, write_delimited_files
 from servicerlake.sources.tables import read_table
 
 PRE_CLOSE = "pre_close"
@@ -197,7 +198,9 @@ def purchased_loans_weekly_frame(tape: DataFrame, as_of: Column) -> DataFrame:
     """Loans purchased in the seven days before ``as_of``, with a period title."""
     start, end = F.date_sub(as_of, 7), F.date_sub(as_of, 1)
     qualifying = tape.where(F.col("purchase_date").between(start, end)).select("loan_number").distinct()
-    loans = latest_loan_rows(tape.join(qualifying, "loan_number", "left_semi"))
+    columns = ("loan_number", "as_of_date", "record_id", "originator", "product_type", "state", "purchase_date",
+               "original_balance")
+    loans = latest_loan_rows(tape.select(*columns).join(qualifying, "loan_number", "left_semi"))
     period = F.concat(title_date(start), F.lit(" - "), title_date(end))
     return loans.select(
         "loan_number", F.trim("originator").alias("originator"), F.col("product_type").alias("product"),
@@ -224,15 +227,14 @@ def diligence_split_frame(snap: DataFrame, firms: DataFrame) -> DataFrame:
     return rows.unionByName(idle)
 
 
-def write_firm_extracts(extracts: DataFrame, path: str) -> None:
-    """One delimited extract per diligence firm (a folder per firm), header included."""
-    extracts.write.mode("overwrite").partitionBy("dd_firm").option("header", True).csv(path)
+def write_firm_extracts(extracts: DataFrame, root: str) -> None:
+    """One delimited file with a header per diligence firm, ``root/<firm>.csv``."""
+    write_delimited_files(extracts, root, "dd_firm")
 
 
 def write_delimited_extract(df: DataFrame, path: str) -> None:
-    """One delimited file with a header.  Rows are gathered into a single output
-    file only at the final write; the computation before it stays parallel."""
-    df.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    """One delimited file with a header at exactly ``path``."""
+    write_delimited_file(df, path)
 
 
 # ---------------------------------------------------------------- runners
@@ -443,7 +445,7 @@ def per_key_workbook_export_frame(snap: DataFrame, firms: DataFrame, max_rows: i
     Returns ``(key_kind, key, part, sheets, rows, content)``.
     """
     from servicerlake.sinks.workbook import workbooks_per_key
-    tape = formatted_loan_tape_frame(snap).withColumn("key", F.col("originator"))
+    tape = formatted_loan_tape_frame(snap).withColumn("key", clean_originator(F.col("originator")))
     by_originator = workbooks_per_key(tape, "key", _originator_sheets, ["loan_number"], max_rows)
     firm_rows = diligence_split_frame(snap, firms).withColumn("key", F.col("dd_firm")) \
         .withColumn("submitted_date", F.col("submitted_date").cast("string"))

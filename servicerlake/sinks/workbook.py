@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from servicerlake.functions.paths import file_stem
 from servicerlake.shipping import ship_package
 
 CONTENT_TYPES = (
@@ -73,6 +74,20 @@ def _sheet_xml(columns: Sequence[str], rows: Sequence[Sequence]) -> str:
     return "".join(out)
 
 
+def sheet_titles(names: Sequence[str]) -> list[str]:
+    """Sheet names of at most 31 characters, numbered where the cut makes two of them equal (ignoring case)."""
+    titles: list[str] = []
+    taken: set[str] = set()
+    for name in names:
+        title, n = name[:31], 1
+        while title.lower() in taken:
+            n += 1
+            title = f"{name[:31 - len(str(n)) - 1]}~{n}"
+        taken.add(title.lower())
+        titles.append(title)
+    return titles
+
+
 def workbook_bytes(sheets: Sequence[tuple[str, pd.DataFrame]]) -> bytes:
     """A workbook with one sheet per ``(name, frame)``; the frame's columns are the header row."""
     buf = io.BytesIO()
@@ -80,8 +95,8 @@ def workbook_bytes(sheets: Sequence[tuple[str, pd.DataFrame]]) -> bytes:
         z.writestr("[Content_Types].xml",
                    CONTENT_TYPES.format(sheets="".join(SHEET_TYPE.format(n=i + 1) for i in range(len(sheets)))))
         z.writestr("_rels/.rels", ROOT_RELS)
-        entries = "".join(f'<sheet name="{escape(name[:31])}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
-                          for i, (name, _) in enumerate(sheets))
+        entries = "".join(f'<sheet name="{escape(name, {'"': "&quot;"})}" sheetId="{i + 1}" r:id="rId{i + 1}"/>'
+                          for i, name in enumerate(sheet_titles([name for name, _ in sheets])))
         z.writestr("xl/workbook.xml", f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
                                       f'<workbook xmlns="{MAIN_NS}" xmlns:r="{REL_NS}"><sheets>{entries}</sheets>'
                                       f'</workbook>')
@@ -141,8 +156,7 @@ def write_workbooks(exports: DataFrame, root: str, prefix: str = "") -> DataFram
         for pdf in batches:
             paths = []
             for k, p, content in zip(pdf["key"], pdf["part"], pdf["content"]):
-                safe = "".join(ch if ch.isalnum() or ch in "-_" else "_" for ch in (k or "none"))
-                target = f"{base.rstrip('/')}/{prefix}{safe}-{int(p):04d}.xlsx"
+                target = f"{base.rstrip('/')}/{prefix}{file_stem(k)}-{int(p):04d}.xlsx"
                 with filesystem.open_output_stream(target) as out:
                     out.write(content)
                 paths.append(target)

@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import functions as F
 
 from servicerlake.plans import pipeline
-from servicerlake.sinks.workbook import column_letter, workbook_bytes, workbooks_per_key
+from servicerlake.sinks.workbook import column_letter, sheet_titles, workbook_bytes, workbooks_per_key, write_workbooks
 
 
 def _read_sheet(content: bytes, n: int) -> list[list[str]]:
@@ -29,6 +29,19 @@ def test_workbook_round_trip():
         assert "xl/worksheets/sheet2.xml" in z.namelist()
 
 
+def test_cut_sheet_names_stay_unique():
+    names = ["x" * 40, "X" * 35, "short", "short"]
+    titles = sheet_titles(names)
+    assert len({t.lower() for t in titles}) == 4 and max(map(len, titles)) == 31 and titles[2] == "short"
+
+
+def test_similar_keys_get_workbooks_of_their_own(spark, tmp_path):
+    df = spark.createDataFrame([("A B", 1), ("A_B", 2), ("A&B", 3)], "k string, v int")
+    books = workbooks_per_key(df, "k", lambda f: [("Rows", f)])
+    assert len({r["path"] for r in write_workbooks(books, str(tmp_path)).collect()}) == 3
+    assert len(list(tmp_path.glob("*.xlsx"))) == 3
+
+
 def test_hot_key_is_split_into_parts_without_losing_rows(spark):
     rows = [("hot", i) for i in range(2500)] + [("cold", i) for i in range(7)] + [(None, 1)]
     df = spark.createDataFrame(rows, "k string, v int")
@@ -45,5 +58,7 @@ def test_per_key_export_covers_every_loan(spark, tables_dir):
     loans = pipeline.formatted_loan_tape(spark, tables_dir).count()
     got = out.where(F.col("key_kind") == "originator").agg(F.sum("rows")).first()[0]
     assert got == loans
+    keys = [r[0] for r in out.where(F.col("key_kind") == "originator").select("key").collect()]
+    assert len(keys) == len({k.strip().upper() for k in keys})
     sample = out.where(F.col("key_kind") == "originator").first()
     assert _read_sheet(sample["content"], 1)[0][0] == "loan_number"

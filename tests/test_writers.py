@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from servicerlake.plans import controls, fx, ingest, pipeline, portfolio, workbooks
+from servicerlake.sinks.delimited import write_delimited_file, write_delimited_files
 from servicerlake.sources.tables import read_table
 
 
@@ -108,14 +109,29 @@ def test_record_tables_and_csv_copy(spark, tables_dir, tmp_path):
         {r[0] for r in recs.select("table_name").distinct().collect()}
 
 
-def test_firm_extracts_one_folder_per_firm(spark, tables_dir, tmp_path):
-    from servicerlake.plans import pipeline
+def test_one_extract_file_per_firm(spark, tables_dir, tmp_path):
     ext = pipeline.diligence_split_extracts(spark, tables_dir)
-    pipeline.write_firm_extracts(ext, str(tmp_path / "firms"))
-    folders = sorted(p for p in os.listdir(tmp_path / "firms") if p.startswith("dd_firm="))
-    assert len(folders) == ext.select("dd_firm").distinct().count()
-    back = spark.read.option("header", True).csv(str(tmp_path / "firms"))
-    assert back.count() == ext.count()
+    for _ in range(2):
+        pipeline.write_firm_extracts(ext, str(tmp_path / "firms"))
+    files = [p for p in os.listdir(tmp_path / "firms") if not p.startswith(".")]
+    assert len(files) == ext.select("dd_firm").distinct().count()
+    for name in files:
+        back = spark.read.option("header", True).csv(str(tmp_path / "firms" / name))
+        firm = {r[0] for r in back.select("dd_firm").collect()}
+        assert len(firm) == 1 and back.count() == ext.where(F.col("dd_firm").isin(*firm)).count()
+
+
+def test_similar_keys_get_files_of_their_own(spark, tmp_path):
+    rows = [("A B", 1), ("A_B", 2), ("A&B", 3), (None, 4), ("none", 5), ("A B", 6)]
+    write_delimited_files(spark.createDataFrame(rows, "k string, v int"), str(tmp_path), "k")
+    found = {name: open(tmp_path / name).read() for name in os.listdir(tmp_path) if name.endswith(".csv")}
+    assert len(found) == 5 and found["_none.csv"] == '"k","v"\n,"4"\n'
+    assert sorted(found["A_20B.csv"].splitlines()) == ['"A B","1"', '"A B","6"', '"k","v"']
+
+
+def test_extract_without_rows_has_its_header(spark, tmp_path):
+    write_delimited_file(spark.createDataFrame([], "k string, v int"), str(tmp_path / "empty.csv"))
+    assert open(tmp_path / "empty.csv").read() == '"k","v"\n'
 
 
 def test_wide_tables_hold_every_cell(spark, tables_dir, tmp_path):
@@ -183,10 +199,9 @@ def test_api_failures_reported(spark):
 def test_formatted_tape_single_file_and_audit_workbook(spark, tables_dir, tmp_path):
     from servicerlake.plans import documents
     tape = pipeline.formatted_loan_tape(spark, tables_dir)
-    pipeline.write_delimited_extract(tape, str(tmp_path / "tape"))
-    parts = [p for p in os.listdir(tmp_path / "tape") if p.endswith(".csv")]
-    assert len(parts) == 1
-    back = spark.read.option("header", True).csv(str(tmp_path / "tape"))
+    pipeline.write_delimited_extract(tape, str(tmp_path / "tape.csv"))
+    assert os.path.isfile(tmp_path / "tape.csv")
+    back = spark.read.option("header", True).csv(str(tmp_path / "tape.csv"))
     assert back.count() == tape.count() and back.columns == tape.columns
     written = controls.write_field_audit(controls.field_audit(spark, tables_dir), str(tmp_path / "audit")).collect()
     assert len(written) == 1 and written[0]["path"].endswith(".xlsx")
