@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FILE_KEYS = ("object_name", "member", "sheet")
+# Over how many join keys the rows of one file are spread.
+SPREAD = 16
 
 
 def file_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = FILE_KEYS, how: str = "inner") -> DataFrame:
@@ -22,17 +24,23 @@ def file_join(left: DataFrame, right: DataFrame, keys: Sequence[str] = FILE_KEYS
 
     ``left`` is the detail side (grid rows or cells), ``right`` the per-file
     side.  The per-file side is hinted as the hash build side of a shuffled
-    hash join: the detail rows are shuffled once by file and never broadcast
-    (a static size estimate could otherwise pick them as the broadcast side),
-    and no sort of the detail rows is needed.  AQE splits a skewed file's
-    partition.
+    hash join: the detail rows are shuffled once and never broadcast (a static
+    size estimate could otherwise pick them as the broadcast side), and no sort
+    of the detail rows is needed.  Where the detail rows carry a ``row_idx``,
+    the rows of each file are spread over ``SPREAD`` join keys and the per-file
+    side is repeated for each, so a file with a third of all rows is shared out.
     """
-    r = right.hint("shuffle_hash")
     renamed = {k: f"_r_{k}" for k in keys}
+    r = right
     for k, v in renamed.items():
         r = r.withColumnRenamed(k, v)
+    if "row_idx" in left.columns and "row_idx" not in keys:
+        left = left.withColumn("_share", F.pmod(F.coalesce("row_idx", F.lit(0)), F.lit(SPREAD)).cast("int"))
+        r = r.withColumn("_r__share", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        renamed["_share"] = "_r__share"
+    r = r.hint("shuffle_hash")
     cond = [left[k].eqNullSafe(r[v]) for k, v in renamed.items()]
-    return left.join(r, cond, how).drop(*renamed.values())
+    return left.join(r, cond, how).drop("_share", *renamed.values())
 
 
 def rows_at(rows: DataFrame, index: DataFrame, column: str = "header_row",

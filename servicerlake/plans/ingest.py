@@ -103,7 +103,7 @@ def locate_header_rows_frame(rows: DataFrame, marker: str = "Loan Number") -> Da
     sheets = rows.where(F.col("sheet").isNotNull())
     keys = ["object_name", "sheet"]
     first = sheets.groupBy(*keys).agg(F.min("row_idx").alias("first_row"))
-    below = sheets.join(first, keys).where(F.col("row_idx") > F.col("first_row"))
+    below = file_join(sheets, first, keys).where(F.col("row_idx") > F.col("first_row"))
     found = below.groupBy(*keys).agg(
         F.min(F.when(any_cell_contains(F.col("cells"), marker), F.col("row_idx"))).alias("header_any"),
         F.min(F.when(F.get(F.col("cells"), 0) == marker, F.col("row_idx"))).alias("hit_first"))
@@ -247,7 +247,7 @@ def archive_files(rows: DataFrame) -> DataFrame:
 def archive_member_ingest_frame(rows: DataFrame) -> DataFrame:
     """ZIP members as dated tables; over-long rows dropped, line breaks scrubbed except in column 1."""
     heads = archive_files(rows).where(F.col("file_date").isNotNull())
-    data = rows.where(F.col("member").isNotNull() & (F.col("row_idx") > 0)).join(heads, list(ARCHIVE_KEYS))
+    data = file_join(rows.where(F.col("member").isNotNull() & (F.col("row_idx") > 0)), heads, ARCHIVE_KEYS)
     data = data.where(F.size("cells") <= F.size("header"))
     entries = F.transform("header", lambda h, i: F.struct(
         (i + 1).alias("column_pos"), h.alias("column_name"),

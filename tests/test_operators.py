@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from servicerlake.functions import dates, headers, money, nulls, paths
 from servicerlake.operators.align import align_summaries, row_total
+from servicerlake.operators.grid import file_join
 
 
 def _one(spark, expr, value, ddl="v string"):
@@ -87,3 +88,17 @@ def test_typed_csv_read(spark, tmp_path):
     (tmp_path / "a.csv").write_text('id,note,amt\n1,"two\nlines",2.5\n2,,\n')
     rows = read_typed_csv(spark, str(tmp_path / "a.csv"), "id int, note string, amt double").collect()
     assert [tuple(r) for r in rows] == [(1, "two\nlines", 2.5), (2, None, None)]
+
+
+def test_rows_of_one_large_file_are_spread_when_joined(spark):
+    rows = spark.range(3200).select(F.lit("big.csv").alias("object_name"), F.lit(None).cast("string").alias("member"),
+                                    F.lit(None).cast("string").alias("sheet"), F.col("id").alias("row_idx"))
+    facts = rows.limit(1).select("object_name", "member", "sheet", F.lit("x").alias("table_name"))
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = file_join(rows, facts)
+        sizes = [r[0] for r in joined.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert sum(sizes) == 3200 and len(sizes) > 2 and joined.columns == [*rows.columns, "table_name"]
