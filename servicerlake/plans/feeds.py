@@ -14,11 +14,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servicerlake.functions.dates import ymd_date
 from servicerlake.functions.headers import compact, snake
+from servicerlake.functions.paths import file_name
 from servicerlake.operators.grid import FILE_KEYS
 from servicerlake.operators.listing import FINALIZE
 from servicerlake.operators.materialize import materialize
@@ -64,45 +65,83 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- lender workbooks
 
+# Sheets of a tape workbook that hold the consolidated tape, and of a transaction workbook, in order of preference.
+CONSOLIDATED_SHEETS = ("Consolidated", "Consolidated_Tape")
+TRANSACTION_SHEETS = ("Transactions",)
+
+
+def lender_tables_frame(rows: DataFrame, events: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Which table each lender workbook feeds, from which sheet, or why it feeds none.
+
+    Returns ``(object_name, lender, kind, table, sheet, file_date, reason)``.  A
+    workbook has one kind; a tape workbook may hold a consolidated tape besides.
+    Where no sheet is named for a kind, the first by name is read.  The first
+    workbook landed for a table, lender and date wins (ties: the smaller name); a
+    workbook without a date in its name is dated by the run, except a buyer's
+    payoffs, which need one.
+    """
+    landed = events.where(F.col("event_type") == FINALIZE).groupBy("object_name").agg(F.min("updated_at").alias("landed"))
+    sheets = files_under(rows, "repo/").groupBy("object_name").agg(F.sort_array(F.collect_set("sheet")).alias("sheets"))
+    words = F.regexp_extract_all(F.lower(file_name(F.col("object_name"))), F.lit(r"[\p{L}\p{N}]+"), 0)
+    aggregate = F.col("kind").isNull() & F.arrays_overlap(words, F.array(F.lit("agg"), F.lit("aggregate"))) \
+        & (F.col("reject_reason") != "not_workbook")
+    files = landing.lender_file_classification_frame(events).join(landed, "object_name").join(sheets, "object_name", "left") \
+        .withColumn("reject_reason", F.when(~F.coalesce(aggregate, F.lit(False)), F.col("reject_reason"))) \
+        .withColumn("kind", F.when(F.col("reject_reason").isNull(), F.coalesce("kind", F.lit("aggregate"))))
+
+    def source(table: Column, *preferred: Column) -> Column:
+        return F.struct(table.alias("table"), F.coalesce(*preferred).alias("sheet"))
+
+    def present(names: Sequence[str]) -> list[Column]:
+        return [F.when(F.array_contains("sheets", n), F.lit(n)) for n in names]
+
+    first = F.get("sheets", F.lit(0))
+    tapes = F.array(source(F.lit("tape"), *present(workbooks.TAPE_SHEETS)),
+                    source(F.lit("consolidated"), *present(CONSOLIDATED_SHEETS)))
+    sources = (F.when(F.col("kind") == "tape", F.filter(tapes, lambda t: (t["table"] == "tape") | t["sheet"].isNotNull()))
+               .when(F.col("kind") == "transaction", F.array(source(F.col("kind"), *present(TRANSACTION_SHEETS), first)))
+               .otherwise(F.array(source(F.col("kind"), first))))
+    undated_payoff = _is_buyer_payoff() & F.col("file_date").isNull()
+    tables = files.select("*", F.inline(sources)).withColumn(
+        "reason", F.coalesce("reject_reason", F.when(F.coalesce(undated_payoff, F.lit(False)), F.lit("no_date")),
+                             F.when(F.col("sheet").isNull(), F.lit("no_sheet")))) \
+        .withColumn("file_date", F.coalesce("file_date", F.lit(run_date)))
+    # Windows over workbooks, not over their rows.
+    order = Window.partitionBy("table", "lender", "file_date").orderBy(F.col("reason").isNotNull(), "landed", "object_name")
+    later = F.when(F.row_number().over(order) > 1, F.lit("date_already_landed"))
+    return tables.select("object_name", "lender", "kind", "table", "sheet", "file_date",
+                         F.coalesce("reason", later).alias("reason"))
+
+
+def _is_buyer_payoff() -> Column:
+    return (F.col("kind") == "payoff") & F.col("lender").isin(*workbooks.PAYOFF_BUYERS)
+
+
 def lender_tape_ingest_frame(rows: DataFrame, events: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
-    """Tapes by sheet preference, payoffs below their header, other kinds from their first sheet.
+    """Tape, consolidated, transaction, payoff and aggregate tables of the lender workbooks.
 
-    Column names are compacted (spaces and dots removed, '_' before a
-    leading digit); a workbook without a date in its name is dated by the run.
+    Payoffs of a buyer are read below their 'Loan Number' header, every other
+    sheet below its first row.  Column names are compacted (spaces and dots
+    removed, '_' before a leading digit).
     """
-    # One row per lender workbook: small by construction, and used by every branch below.
-    classified = materialize(landing.lender_file_classification_frame(events))
-    cls = classified.where(F.col("reject_reason").isNull()).select(
-        "object_name", "lender", "kind", F.coalesce("file_date", F.lit(run_date)).alias("file_date"))
+    # A few rows per workbook, used by both branches below.
+    chosen = materialize(lender_tables_frame(rows, events, run_date).where(F.col("reason").isNull()))
     files = files_under(rows, "repo/")
-    tapes = workbooks.sheet_fallback_selection_frame(rows).where(F.col("chosen_sheet").isNotNull())
-    tape_rows = files.join(tapes.select("object_name", F.col("chosen_sheet").alias("sheet")), ["object_name", "sheet"])
-    first_sheet = files.groupBy("object_name").agg(F.min("sheet").alias("sheet"))
-    other_rows = files.join(first_sheet, ["object_name", "sheet"]).join(
-        cls.where(~F.col("kind").isin("tape", "payoff")).select("object_name"), "object_name", "left_semi")
-    generic = tape_rows.unionByName(other_rows)
-    heads = first_row_headers(generic).withColumn("names", F.transform("header", lambda h: compact(h)))
-    cells = emit_cells(data_rows(generic, heads), F.col("names"), [*FILE_KEYS, "row_idx"])
-    cells = cells.join(cls, "object_name")
-    payoffs = workbooks.lender_payoff_extract_frame(rows, events, classified)
+    heads = first_row_headers(files).join(chosen.where(~F.coalesce(_is_buyer_payoff(), F.lit(False))), ["object_name", "sheet"]) \
+        .withColumn("names", F.transform("header", lambda h: compact(h)))
+    cells = emit_cells(data_rows(files, heads), F.col("names"), [*FILE_KEYS, "row_idx", "table", "lender", "file_date"])
+    payoffs = workbooks.lender_payoff_extract_frame(rows, events, chosen.select("object_name", "lender", "kind", "file_date"))
     payoff_cols = [dst for _, dst in workbooks.PAYOFF_COLUMNS]
     payoff_long = structured_to_long(payoffs, payoff_cols, ["object_name", "row_idx", "lender", "file_date"]) \
-        .withColumn("kind", F.lit("payoff"))
-    return union_all([
-        conform(cells, feed=F.lit("lender_workbook"), table_name=F.concat_ws("_", "kind", "lender"),
-                ingestion_date=F.col("file_date")),
-        conform(payoff_long, feed=F.lit("lender_workbook"), table_name=F.concat_ws("_", "kind", "lender"),
-                ingestion_date=F.col("file_date")),
-    ])
+        .withColumn("table", F.lit("payoff"))
+    return union_all([conform(df, feed=F.lit("lender_workbook"), table_name=F.concat_ws("_", "table", "lender"),
+                              ingestion_date=F.col("file_date")) for df in (cells, payoff_long)])
 
 
-def lender_rejects_frame(rows: DataFrame, events: DataFrame) -> DataFrame:
-    cls = landing.lender_file_classification_frame(events).where(F.col("reject_reason").isNotNull())
-    no_sheet = workbooks.sheet_fallback_selection_frame(rows).where(F.col("reject_reason").isNotNull())
-    return union_all([
-        conform(cls, REJECT_SCHEMA, feed=F.lit("lender_workbook"), reason=F.col("reject_reason")),
-        conform(no_sheet, REJECT_SCHEMA, feed=F.lit("lender_workbook"), reason=F.col("reject_reason")),
-    ])
+def lender_rejects_frame(rows: DataFrame, events: DataFrame, run_date: dt.date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Every lender workbook, or table of one, that the ingest leaves out, with the reason."""
+    return conform(lender_tables_frame(rows, events, run_date).where(F.col("reason").isNotNull()), REJECT_SCHEMA,
+                   feed=F.lit("lender_workbook"), detail=F.col("table"))
 
 
 # ---------------------------------------------------------------- asset management
@@ -182,11 +221,14 @@ def servicer_ingest_all_feeds_frame(events: DataFrame, rows: DataFrame, replies:
 
 def all_feed_rejects_frame(events: DataFrame, rows: DataFrame, replies: DataFrame) -> DataFrame:
     """One reject table for every feed: files or rows left out, with the reason."""
-    dates = landing.landed_file_dates_frame(events).where(F.col("reject_reason").isNotNull())
+    # Lender workbooks without a date are dated by the run, so a missing date is no fault there.
+    dates = landing.landed_file_dates_frame(events).where(
+        F.col("reject_reason").isNotNull() & (F.col("feed") != "lender_workbook"))
+    servicer = ingest.servicer_rejects_frame(rows).join(dates.select("object_name"), "object_name", "left_anti")
     arch = ingest.archive_rejects_frame(rows)
     return union_all([
         conform(dates, REJECT_SCHEMA, reason=F.col("reject_reason")),
-        conform(ingest.servicer_rejects_frame(rows), REJECT_SCHEMA, feed=landing.feed_of(F.col("object_name")),
+        conform(servicer, REJECT_SCHEMA, feed=landing.feed_of(F.col("object_name")),
                 reason=F.col("reject_reason")),
         conform(arch, REJECT_SCHEMA, feed=F.lit("archive"),
                 detail=F.concat_ws("#", F.col("member"), F.col("row_idx").cast("string"))),

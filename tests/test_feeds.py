@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 from pyspark.sql import functions as F
@@ -23,7 +24,8 @@ def test_all_feed_rejects_have_reasons(spark, tables_dir):
     t = lambda n: read_table(spark, tables_dir, n)
     rej = feeds.all_feed_rejects_frame(t("landed_objects"), t("sheet_rows"), t("api_replies"))
     assert rej.where(F.col("reason").isNull()).count() == 0
-    assert rej.count() > 0
+    per_file = rej.groupBy("feed", "object_name", "detail", "reason").count()
+    assert rej.count() == per_file.count() > 0
 
 
 def test_lender_tape_ingest_payoffs_at_scale(spark):
@@ -40,3 +42,33 @@ def test_securitization_ingest_tables(spark, tables_dir):
     assert {"exclusions_1", "exclusions_2", "funding"} <= names
     excl = workbooks.securitization_exclusions(spark, tables_dir).count()
     assert out.where(F.col("table_name").startswith("exclusions_")).count() == 2 * excl
+
+
+def test_each_lender_workbook_feeds_its_own_tables_once(spark):
+    day = dt.datetime(2024, 5, 1, tzinfo=dt.timezone.utc)
+    # Made-up workbooks: name, sheets, hours until they land.
+    books = [("nbk tape 2024-05-01.xlsx", ["Cover", "Loan Tape", "Consolidated"], 2),
+             ("nbk tape 2024-05-01 again.xlsx", ["Loan Tape"], 5),
+             ("hcb payoff 2024-05-01.xlsx", ["Sheet1"], 1),
+             ("nbk transaction tape 2024-05-01.xlsx", ["Loan Tape", "Transactions"], 1),
+             ("month agg 2024-05-01.xlsx", ["Sheet1"], 1),
+             ("wsf tape 2024-05-01.xlsx", ["Other"], 1),
+             ("secur payoff.xlsx", ["Sheet1"], 1),
+             ("notes.txt", [], 1)]
+    events = spark.createDataFrame(
+        [("OBJECT_FINALIZE", f"repo/{name}", day + dt.timedelta(hours=h)) for name, _, h in books],
+        "event_type string, object_name string, updated_at timestamp")
+    rows = spark.createDataFrame(
+        [(f"repo/{name}", None, sheet, i, cells) for name, sheets, _ in books for sheet in sheets
+         for i, cells in enumerate([["Loan Id"], [sheet]])],
+        "object_name string, member string, sheet string, row_idx long, cells array<string>")
+    out = feeds.lender_tape_ingest_frame(rows, events).collect()
+    assert sorted((r["table_name"], r["object_name"], r["column_name"], r["value"]) for r in out) == [
+        ("aggregate", "repo/month agg 2024-05-01.xlsx", "LoanId", "Sheet1"),
+        ("consolidated_nbk", "repo/nbk tape 2024-05-01.xlsx", "LoanId", "Consolidated"),
+        ("payoff_hcb", "repo/hcb payoff 2024-05-01.xlsx", "LoanId", "Sheet1"),
+        ("tape_nbk", "repo/nbk tape 2024-05-01.xlsx", "LoanId", "Loan Tape"),
+        ("transaction_nbk", "repo/nbk transaction tape 2024-05-01.xlsx", "LoanId", "Transactions")]
+    assert {(r["object_name"][5:], r["reason"]) for r in feeds.lender_rejects_frame(rows, events).collect()} == {
+        ("nbk tape 2024-05-01 again.xlsx", "date_already_landed"), ("wsf tape 2024-05-01.xlsx", "no_sheet"),
+        ("secur payoff.xlsx", "no_date"), ("notes.txt", "not_workbook")}
