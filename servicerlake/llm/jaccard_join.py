@@ -176,10 +176,12 @@ def _meetings(printed: DataFrame, nodes: DataFrame) -> DataFrame:
     crowded = nodes.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
     within = members.join(crowded, "grp").select(F.col("grp").alias("token"), "node", "size", F.col("size").alias("rest"))
     met = materialize(shared.join(members, "grp").select("token", "node", "size", "rest").unionByName(within))
-    # The shingles of one passage have the same members.  The first of them in the common order finds every pair.
+    # The shingles of one passage have the same members, and so may a group.  The token with the most left of their sets,
+    # which is the group itself or the first of the shingles in the common order, finds every pair.
     lists = met.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
-                                     F.count("*").alias("n"))
-    return materialize(met.join(lists.groupBy("x", "y", "n").agg(F.min("token").alias("token")).select("token"), "token", "left_semi"))
+                                     F.count("*").alias("n"), F.sum("rest").alias("left"))
+    first = lists.groupBy("x", "y", "n").agg(F.max(F.struct("left", "token")).alias("best")).select("best.token")
+    return materialize(met.join(first, "token", "left_semi"))
 
 
 def _possible(percent: int):

@@ -70,6 +70,21 @@ def test_near_duplicates_links_edited_copies_and_not_shared_passages(spark):
     assert collected(found, "doc_id", "n_shingles", "component_id") == brute_components(rows)
 
 
+def test_near_duplicates_links_pages_that_differ_in_widespread_passages_only(spark):
+    # Each pair of pages has a short article and a passage of its own, and one of two endings that are on many pages.
+    endings, pages, widespread = [prose(700, 10), prose(701, 10)], [], []
+    for k in range(8):
+        passage = prose(720 + k, 70)
+        pages += [(2 * k + i, f"{prose(740 + k, 20)} {passage} {ending}") for i, ending in enumerate(endings)]
+        last = " ".join(passage.split()[-4:])
+        widespread += [passage] + [f"{last} {ending}" for ending in endings] * 8
+    rows = pages + [(100 + i, " ".join([prose(760 + i, 900), *widespread])) for i in range(12)]
+    want = brute_components(rows)
+    assert [component for doc, _, component in sorted(want)[:16]] == [doc // 2 * 2 for doc in range(16)]
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collected(found, "doc_id", "n_shingles", "component_id") == want
+
+
 def test_one_row_of_each_group_stays(spark, odd_documents, tmp_path):
     odd_documents.write.parquet(str(tmp_path / "docs"))
     stored = spark.read.parquet(str(tmp_path / "docs"))
