@@ -13,14 +13,18 @@ same part of the template.
    of another class are nested in it; the outermost elements are the slots.
 3. Slots for menus, headers, footers, sidebars, notices, adverts, forms and comments are
    known by the names of their elements.  Of the remaining slots, those of the class
-   with the most text hold the article, and their text is extracted from every page.
+   with the most text, nested places included, hold the article.  An article or main
+   element goes first if it holds at least half of the text of its pages.
+4. A block of text that is the same wherever its place occurs, on at least half of the
+   host's pages, belongs to the template as well and is left out.
 
-A page whose structure has none of its host's article slots is read by its own
+A page with less than half of its text in its host's article slots is read by its own
 elements: all text outside the slots that are known by name.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import re
 import zlib
@@ -93,80 +97,116 @@ def _host(url: Column) -> Column:
     return F.lower(F.coalesce(F.regexp_extract(url, r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/@]*@)?([^/:?#]*)", 1), F.lit("")))
 
 
-def _page_tokens(page: str) -> dict[str, list[int]]:
-    """Occurrences and characters of text of each structural place outside the named parts."""
-    counts: dict[str, list[int]] = {}
-    last = None
+def _blocks(page: str) -> Iterator[tuple[str, str]]:
+    """(place, text) of each block outside the named parts; each entry into a place also gives an empty text."""
+    held: list[str] = []
+    at = last = ""
     for place, outside, text in read_page(page):
-        if not outside and place:
-            own = counts.setdefault(place, [0, 0])
-            own[0] += place != last
-            own[1] += len(text.strip()) if text else 0
+        if text is None:
+            if joined := " ".join("".join(held).split()):
+                yield at, joined
+            held.clear()
+        if not outside:
+            if place != last:
+                yield place, ""
+            if text:
+                held.append(text)
+                at = place
         last = place
-    return counts
+    if joined := " ".join("".join(held).split()):
+        yield at, joined
+
+
+def _text_token(place: str, text: str) -> int:
+    return int.from_bytes(hashlib.blake2b(f"{place}\0{text}".encode(), digest_size=8).digest(), "little", signed=True)
+
+
+def _page_tokens(page: str) -> tuple[dict[str, list[int]], dict[str, set[int]], int]:
+    """Occurrences and characters of text (nested places included) and own texts of each place; characters of the page.
+
+    The named parts are left out.
+    """
+    page_chars = 0
+    counts: dict[str, list[int]] = {}
+    texts: dict[str, set[int]] = {}
+    for place, text in _blocks(page):
+        if not text:
+            if place:
+                counts.setdefault(place, [0, 0])[0] += 1
+            continue
+        page_chars += len(text)
+        texts.setdefault(place, set()).add(_text_token(place, text))
+        end = len(place)
+        while end > 0:
+            if own := counts.get(place[:end]):
+                own[1] += len(text)
+            end = place.rfind("/", 0, end)
+    return counts, texts, page_chars
 
 
 def template_slots(pages: DataFrame) -> DataFrame:
-    """(host, slots array<string>): the places of the article in the template of each host.
+    """(host, slots array<string>, repeated array<long>): the places of the article and the texts of each host's template.
 
     ``pages`` has (host, html).  Hosts without text outside the named parts have no row.
     """
     ship_package(pages.sparkSession)
-    names = ["host", "place", "pages", "times", "vector", "chars"]
+    names = ["host", "place", "text", "pages", "times", "vector", "chars", "page_chars", "different"]
 
     def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             totals: dict[tuple[str, str], list[int]] = {}
+            common: dict[tuple[str, str], set[int]] = {}
             for host, page in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
                 which = zlib.crc32((page or "").encode())
-                for place, (times, chars) in _page_tokens(page or "").items():
-                    total = totals.setdefault((host, place), [0, 0, 0, 0])
-                    for k, value in enumerate((1, times, zlib.crc32(b"%d" % times, which), chars)):
+                counts, texts, page_chars = _page_tokens(page or "")
+                for place, (times, chars) in counts.items():
+                    key, own = (host, place), texts.get(place, set())
+                    common[key] = common[key] & own if key in common else own
+                    total = totals.setdefault(key, [0] * 6)
+                    for k, value in enumerate((1, times, zlib.crc32(b"%d" % times, which), chars, page_chars)):
                         total[k] += value
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([k[0] for k in totals], pa.string()), pa.array([k[1] for k in totals], pa.string()),
-                 *(pa.array([t[k] for t in totals.values()], pa.int64()) for k in range(4))], names=names)
-
-    schema = "host string, place string, pages long, times long, vector long, chars long"
-    found = materialize(pages.select("host", "html").mapInArrow(tokens, schema)
-                        .groupBy("host", "place").agg(*(F.sum(name).alias(name) for name in names[2:])))
-    most = found.groupBy("host").agg(F.max("pages").alias("host_pages"))
-    valid = found.join(most, "host").where(10 * F.col("pages") >= F.col("host_pages"))
+                    total[5] |= 1 << which % 63
+            # A text that all pages of the batch have in a place is a token with the number of these pages.
+            rows = [(*key, None, *total) for key, total in totals.items()]
+            rows += [(*key, text, totals[key][0], 0, 0, 0, 0, 0) for key, own in common.items() for text in own]
+            columns = list(zip(*rows, strict=True)) or [()] * len(names)
+            yield pa.RecordBatch.from_arrays([pa.array(column, pa.string() if k < 2 else pa.int64())
+                                              for k, column in enumerate(columns)], names=names)
+
+    schema = "host string, place string, " + ", ".join(f"{name} long" for name in names[2:])
+    found = materialize(pages.select("host", "html").mapInArrow(tokens, schema).groupBy("host", "place", "text").agg(
+        *(F.sum(name).alias(name) for name in names[3:8]), F.bit_or("different").alias("different")))
+    places = found.where("text is null").drop("text")
+    most = places.groupBy("host").agg(F.max("pages").alias("host_pages"))
+    valid = places.join(most, "host").where(10 * F.col("pages") >= F.col("host_pages"))
     # A valid token is on a tenth of the pages, so a template has no more of them than ten pages do.
+    by_name = F.col("place").rlike(r"/(article|main)(\[[^/]*\])?$") & (2 * F.col("chars") >= F.col("page_chars"))
     classes = valid.groupBy("host", "pages", "times", "vector").agg(
-        F.collect_list("place").alias("places"), F.sum("chars").alias("chars"),
-        F.max(F.col("place").rlike(r"/(article|main)(\[[^/]*\])?$")).alias("named"))
+        F.collect_list("place").alias("places"), F.max("chars").alias("chars"), F.max(by_name).alias("named"))
     best = F.max_by("places", F.struct("named", "chars", F.array_join(F.array_sort("places"), " ")))
-    slots = classes.where("chars > 0 or named").groupBy("host").agg(best.alias("slots"))
+    slots = classes.where("chars > 0").groupBy("host").agg(best.alias("slots"))
     # A place inside another place of the class is nested in that slot.
     outermost = F.filter("slots", lambda place: ~F.exists("slots", lambda other: F.startswith(place, F.concat(other, F.lit("/")))))
-    return materialize(slots.select("host", outermost.alias("slots")))
+    # Copies of one page do not make its text a template: at least three different pages must have it.
+    shared = valid.where((2 * F.col("pages") >= F.col("host_pages")) & (F.bit_count("different") >= 3)).select("host", "place", "pages")
+    repeated = (found.where("text is not null").select("host", "place", "pages", "text").join(shared, ["host", "place", "pages"])
+                .groupBy("host").agg(F.collect_list("text").alias("repeated")))
+    return materialize(slots.select("host", outermost.alias("slots")).join(repeated, "host", "left"))
 
 
-def _extract(page: str, slots: list[str]) -> str:
-    """The blocks of the page inside the slots, or outside the named parts if it has none of the slots."""
-    blocks: list[str] = []
-    others: list[str] = []
-    held: list[str] = []
-    inside = reached = False
+def _extract(page: str, slots: list[str], repeated: set[int]) -> str:
+    """The blocks of the page inside the slots, or outside the named parts if the slots have less than half of its text.
 
-    def close() -> None:
-        text = " ".join(html.unescape("".join(held)).split())
-        if text:
-            others.append(text)
-            if inside:
-                blocks.append(text)
-        held.clear()
-
-    for place, outside, text in read_page(page):
-        now = any(place == slot or place.startswith(slot + "/") for slot in slots)
-        if text is None or now != inside:
-            close()
-        inside, reached = now, reached or now
-        if text and not outside:
-            held.append(text)
-    close()
-    return "\n".join(blocks if reached else others)
+    Texts of the template are left out, unless the page has no other text.
+    """
+    found = [(place, text) for place, text in _blocks(page) if text]
+    own = [(place, text) for place, text in found if _text_token(place, text) not in repeated] if repeated else found
+    own = own or found
+    inside = [text for place, text in own if any(place == slot or place.startswith(slot + "/") for slot in slots)]
+    texts = [text for _, text in own]
+    chosen = inside if 2 * sum(map(len, inside)) >= sum(map(len, texts)) else texts
+    decoded = (" ".join(html.unescape(text).split()) if "&" in text else text for text in chosen)
+    return "\n".join(text for text in decoded if text)
 
 
 def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: str = "html",
@@ -182,13 +222,13 @@ def extract_main_text(pages: DataFrame, url_column: str = "url", html_column: st
     kept = pages.drop(text_column)
     # Spark broadcasts the slots only if they turn out small; otherwise both sides are shuffled and large hosts split.
     joined = kept.withColumn("_host", _host(F.col(url_column))).join(
-        slots.withColumnRenamed("host", "_host"), "_host", "left").select(*kept.columns, F.col("slots").alias("_slots"))
+        slots.withColumnRenamed("host", "_host"), "_host", "left").select(*kept.columns, F.struct("slots", "repeated").alias("_template"))
     place = kept.columns.index(html_column)
     ship_package(spark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [_extract(page or "", own or []) for page, own in
+            texts = [_extract(page or "", own["slots"] or [], set(own["repeated"] or ())) for page, own in
                      zip(batch.column(place).to_pylist(), batch.column(len(batch.schema) - 1).to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(texts, pa.string())],
                                              names=[*batch.schema.names[:-1], text_column])

@@ -269,6 +269,21 @@ def test_main_text_of_pages(spark):
     assert found == {1: text, 2: text, 3: "", 4: "", **{10 + i: f"Only text {i}" for i in range(5)}}
 
 
+def test_stories_outside_article_elements_and_menus_without_a_name(spark):
+    # Made-up pages: the story is in a plain element, beside teasers or an empty main element.
+    menu, story = "<body><div class=top><p>Home<p>About us</div>", "<div class=text><p>Story {0} begins here.<p>It goes on and ends {0}.</div>"
+    cards = "<article class=card><p>More {0}</article>"
+    rows = [(i, f"http://c.example/{i}", (menu + story + cards * (i % 2)).format(i)) for i in range(8)]
+    rows += [(20 + i, f"http://d.example/{i}", (menu + "<main></main>" * (i % 2) + story).format(20 + i)) for i in range(8)]
+    # Copies of one page do not make its text part of a template.
+    rows += [(40 + i, "http://e.example/", (menu + story).format(40)) for i in range(5)]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    for i, text in found.items():
+        k = min(i, 40)
+        assert f"Story {k} begins here.\nIt goes on and ends {k}." in text
+        assert ("About us" in text) == (i >= 40)
+
+
 def test_empty_tables(spark, odd_documents, tokenizer_dir, tmp_path):
     none = odd_documents.where("false")
     path = os.path.join(tokenizer_dir, token_files.VOCABULARY)
