@@ -1,11 +1,11 @@
 """Weekly purchase, draw and payoff volumes kept current as loan activity streams in.
 
-Activity arrives in posting order; a row can post up to 90 days after its
-activity date and must still update its own week, so the aggregation is keyed
-by week (a calendar-bounded state: one entry per week) without an event-time
-window.  Copies of a row (same ``activity_id``, same posting time) are
-removed with ``dropDuplicatesWithinWatermark`` on the posting time, which
-bounds the de-duplication state.  Each micro-batch emits the new totals of
+A row can post up to 90 days after its activity date, and a file can arrive
+long after later ones; both must still update their own weeks, so the
+aggregation is keyed by week (a calendar-bounded state: one entry per week)
+without an event-time window.  Copies of a row (same ``activity_id``) count
+once however late they arrive: every id seen is kept, in a RocksDB state store,
+which holds it on disk and not in the executors' memory.  Each micro-batch emits the new totals of
 the weeks it touched (update mode) and overwrites those weeks in the result
 table, so a replayed batch rewrites the same values.
 """
@@ -23,15 +23,14 @@ from servicerlake.plans.weekly import REPORTED_TYPES, WEEKLY_VOLUME_SQL
 from servicerlake.sources.tables import table_path
 from servicerlake.streaming.common import read_or_empty, run_folder, run_until_idle, stream_table
 
-COPY_HORIZON = "7 days"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def weekly_updates(activity_stream: DataFrame) -> DataFrame:
     """Streaming aggregate of per-week sums and counts, copies removed."""
-    # Posting time is local wall time; the watermark only needs its order, so any zone will do.
-    rows = (activity_stream.withColumn("posted_instant", F.col("posted_at").cast("timestamp"))
-            .withWatermark("posted_instant", COPY_HORIZON)
-            .dropDuplicatesWithinWatermark(["activity_id"])
+    rows = (activity_stream.select("activity_id", "activity_type", "amount", "activity_date")
+            .dropDuplicates(["activity_id"])
             .select(F.lower(F.trim("activity_type")).alias("type"), "amount",
                     week_start(F.col("activity_date")).alias("week_start")))
     aggs = [F.count("*").alias("rows")]
@@ -53,7 +52,13 @@ def start_weekly_stream(spark: SparkSession, source: str, result: str, checkpoin
     writer = (weekly_updates(stream_table(spark, source, max_files)).writeStream
               .outputMode("update").foreachBatch(upsert).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    # A stream copies the session's settings when it starts.
+    usual = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ON_DISK)
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(STATE_STORE, usual)
 
 
 RESULT_SCHEMA = ("rows long, purchase_amount double, purchase_count long, draw_amount double, draw_count long, "

@@ -53,6 +53,25 @@ def test_activity_stream_restarts_without_double_counting(spark, odd_dir, tmp_pa
             assert abs(g[c] - w[c]) < 1e-6
 
 
+def test_activity_stream_counts_files_that_arrive_out_of_posting_order(spark, odd_dir, tmp_path):
+    src = read_table(spark, odd_dir, "loan_activity")
+    arriving = tmp_path / "arriving"
+    arriving.mkdir()
+    staged = _split_by_month(spark, src, "posted_at", str(tmp_path / "staged"))
+    result, ckpt = str(tmp_path / "result"), str(tmp_path / "ckpt")
+    half = len(staged) // 2
+    # The later months come first, then the earlier ones, and at last a later month once more.
+    for run, paths in enumerate((staged[half:], staged[:half], staged[half:half + 1])):
+        for i, p in enumerate(paths):
+            for f in os.listdir(p):
+                if f.endswith(".parquet"):
+                    os.link(os.path.join(p, f), arriving / f"{run}-{i:03d}.parquet")
+        run_until_idle(activity.start_weekly_stream(spark, str(arriving), result, ckpt))
+    counts = ("week_start", "purchase_count", "draw_count", "payoff_count")
+    assert (sorted(activity.weekly_result(spark, result).select(*counts).collect())
+            == sorted(weekly.weekly_volume_frame(src).select(*counts).collect()))
+
+
 def test_ingest_stream_equals_batch(spark, tables_dir, matches_sql):
     from servicerlake.plans import ingest
     from servicerlake.streaming import ingest as stream_ingest
