@@ -114,15 +114,15 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
             .withColumnsRenamed({"id": id_column, "item": item_column}))
 
 
-def without_benchmark(documents: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
-                      text_column: str = "text", **options) -> DataFrame:
+def without_benchmark(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:
     """The rows of ``documents`` that hold no benchmark item, with all their columns.
 
-    Rows with a null id are judged together, as one document.
+    Each row is judged by its own text.  ``documents`` must be a stored table, so
+    that its rows have the same order each time they are read.
     """
-    found = benchmark_matches(documents, benchmark, id_column, text_column, **options).select(
-        F.col(id_column).alias("_found")).distinct()
-    return documents.join(found, documents[id_column].eqNullSafe(found["_found"]), "left_anti")
+    numbered = documents.withColumn("_row", F.monotonically_increasing_id())
+    found = materialize(benchmark_matches(numbered, benchmark, "_row", text_column, **options).select("_row").distinct())
+    return numbered.join(found, "_row", "left_anti").select(*documents.columns)
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

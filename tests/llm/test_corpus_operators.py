@@ -112,6 +112,14 @@ def test_benchmark_matches_equal_brute_force(spark, odd_documents):
     assert clean.count() == sum(r.doc_id not in hit for r in odd_documents.collect())
 
 
+def test_clean_rows_stay_when_a_row_with_their_id_holds_an_item(spark, tmp_path):
+    rows = [(i, text) for i in (None, 1) for text in (prose(1, 60), prose(2, 60), None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
+    benchmark = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    clean = decontaminate.without_benchmark(spark.read.parquet(str(tmp_path / "docs")), benchmark)
+    assert collected(clean, "doc_id", "text") == sorted((r for r in rows if r[1] != prose(1, 60)), key=str)
+
+
 def test_languages_of_held_out_documents(spark, tables_dir):
     documents = spark.read.parquet(os.path.join(tables_dir, "documents.parquet"))
     judged = language.document_languages(spark, tables_dir).where("held_out and lang_pred <> 'und'").join(
