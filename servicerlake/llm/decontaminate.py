@@ -19,6 +19,7 @@ Candidates are then verified by counting the item's shingles in the document.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -53,12 +54,24 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
     """(id, item, n_item_shingles long, n_shared long): documents that hold at least ``percent`` of an item.
 
     Each pair occurs once, however often the document or the item is repeated.
-    Words compare without the case of A-Z.  A text with fewer than ``words``
-    words is one shingle, so such an item only matches a document that consists
-    of the same words.  Null and blank texts match nothing; further columns are
-    ignored; empty tables give no rows.
+    Words compare without the case of A-Z.  An item with fewer than ``words``
+    words is one shingle of its own length and matches wherever these words follow
+    each other.  Null and blank texts match nothing; further columns are ignored;
+    empty tables give no rows.
     """
-    spark = documents.sparkSession
+    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
+    tests = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("string").alias("text"))
+    length = F.least(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(words))
+    lengths = [row[0] for row in tests.select(length.alias("n")).where("n > 0").distinct().collect()]
+    found = [_matches(texts, tests.where(length == n), n, percent) for n in sorted(lengths) or [words]]
+    return (reduce(DataFrame.unionByName, found)
+            .groupBy("id", "item").agg(F.max("n_item_shingles").alias("n_item_shingles"), F.max("n_shared").alias("n_shared"))
+            .withColumnsRenamed({"id": id_column, "item": item_column}))
+
+
+def _matches(texts: DataFrame, tests: DataFrame, words: int, percent: int) -> DataFrame:
+    """The matches of items that have at least ``words`` words, with a row for each copy of a text."""
+    spark = texts.sparkSession
     ship_package(spark)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +85,6 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
                     "shingles": pa.array([x.view(np.int64) for x in found], pa.list_(pa.int64())),
                     "signature": pa.array(signatures, pa.list_(pa.int64()))})
 
-    tests = benchmark.select(F.col(item_column).alias("item"), F.col(item_text_column).cast("string").alias("text"))
     item_type = tests.schema["item"].dataType.simpleString()
     items = materialize(tests.mapInArrow(sets, f"item {item_type}, shingles array<long>, signature array<long>")
                         .where(F.size("shingles") > 0).withColumn("test", F.monotonically_increasing_id()))
@@ -97,7 +109,6 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
                     "id": batch.column(0).take(pa.array(with_hits + start, pa.int64())),
                     "marks": pa.array(parts, pa.list_(pa.int64()))})
 
-    texts = documents.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
     marked = materialize(texts.mapInArrow(marks, f"id {id_type}, marks array<long>")
                          .withColumn("row", F.monotonically_increasing_id()))
@@ -109,9 +120,7 @@ def benchmark_matches(documents: DataFrame, benchmark: DataFrame, id_column: str
     return (candidates.join(marked, "row").join(items.drop("signature"), "test")
             .select("id", "item", F.size("shingles").cast("long").alias("n_item_shingles"),
                     shared.cast("long").alias("n_shared"))
-            .where(100 * F.col("n_shared") >= percent * F.col("n_item_shingles"))
-            .groupBy("id", "item").agg(F.max("n_item_shingles").alias("n_item_shingles"), F.max("n_shared").alias("n_shared"))
-            .withColumnsRenamed({"id": id_column, "item": item_column}))
+            .where(100 * F.col("n_shared") >= percent * F.col("n_item_shingles")))
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, text_column: str = "text", **options) -> DataFrame:

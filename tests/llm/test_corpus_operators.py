@@ -112,6 +112,14 @@ def test_benchmark_matches_equal_brute_force(spark, odd_documents):
     assert clean.count() == sum(r.doc_id not in hit for r in odd_documents.collect())
 
 
+def test_short_benchmark_items_are_found_inside_longer_documents(spark):
+    documents = spark.createDataFrame([(1, "It is the  Blue whale that sings at night"), (2, "blue sky and a whale"), (3, "blue whale")],
+                                      "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "blue whale"), (2, "night"), (3, "is the blue whale"), (4, " ")], "item_id long, text string")
+    assert collected(decontaminate.benchmark_matches(documents, benchmark), "doc_id", "item_id", "n_item_shingles", "n_shared") == [
+        (1, 1, 1, 1), (1, 2, 1, 1), (1, 3, 1, 1), (3, 1, 1, 1)]
+
+
 def test_clean_rows_stay_when_a_row_with_their_id_holds_an_item(spark, tmp_path):
     rows = [(i, text) for i in (None, 1) for text in (prose(1, 60), prose(2, 60), None)]
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "docs"))
