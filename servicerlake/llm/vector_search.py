@@ -234,7 +234,8 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = 20, id_c
     asked = pick(queries).distinct().select(
         F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), F.lit(1).alias("pass"), F.xxhash64("id", "vector").alias("mixed"),
         "id", "vector", F.lit(None).cast("array<long>").alias("ids"))
-    dealt = index.unionByName(asked).repartition("shard").sortWithinPartitions("shard", "pass", "mixed")
+    # A fixed number of partitions keeps small shards apart, whose work is far larger than their bytes.
+    dealt = index.unionByName(asked).repartition(4 * shards, "shard").sortWithinPartitions("shard", "pass", "mixed")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
