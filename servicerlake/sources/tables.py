@@ -19,6 +19,7 @@ LANDING_TABLES = (
     "fx_pages",
     "freshness_rules",
     "run_log",
+    "reconciliation_audit",
 )
 
 
