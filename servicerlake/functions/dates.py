@@ -84,3 +84,18 @@ def compact_ymd(digits: Column) -> Column:
 def mdy_text(d: Column) -> Column:
     """A date as month-first text ``MM/dd/yyyy``."""
     return F.date_format(d, "MM/dd/yyyy")
+
+
+def last_date_in(text: Column, form: Column) -> Column:
+    """The date written last in ``text`` in the given form, such as 'MM.dd.yyyy', 'M_d_yyyy' or 'MMM yyyy'.
+
+    ``form`` is a column, so every row may have its own.  Forms are made of yyyy, yy, MMM, MM,
+    M, dd and d; anything else stands for itself.  A form without a day gives the first of
+    the month, an impossible date or none gives null.
+    """
+    pattern = F.regexp_replace(form, r"([^A-Za-z0-9])", r"\\$1")
+    for part, digits in (("yyyy", "[0-9]{4}"), ("yy", "[0-9]{2}"), ("MMM", "[A-Za-z]{3}"), ("MM", "[0-9]{2}"), ("dd", "[0-9]{2}"),
+                         ("M", "[0-9]{1,2}"), ("d", "[0-9]{1,2}")):
+        pattern = F.replace(pattern, F.lit(part), F.lit(digits))
+    found = F.regexp_extract_all(text, F.concat(F.lit("(?<![A-Za-z0-9])("), pattern, F.lit(")(?![A-Za-z0-9])")), F.lit(1))
+    return F.call_function("try_to_date", F.element_at(F.when(F.size(found) > 0, found), -1), form)

@@ -607,10 +607,11 @@ def write_wide_tables(long: DataFrame, root: str, keys=("object_name", "row_idx"
     return written
 
 
-def write_database_exports(rows: DataFrame, events: DataFrame, root: str, batch: str | None = None) -> None:
-    """Add the new export files of a run to their tables by (table_name, ingestion_date)."""
-    from servicerlake.sinks.parquet import write_batch
-    write_batch(database_export_ingest_frame(rows, events), root, ("table_name", "ingestion_date"), batch=batch)
+def write_database_exports(rows: DataFrame, events: DataFrame, root: str) -> None:
+    """Load the newest upload of each export file, dated by its arrival; it replaces the rows of an older upload."""
+    from servicerlake.sinks.uploads import latest_uploads, load_uploads
+    exports = latest_uploads(events.where(F.col("object_name").startswith("dbexport/dbo/")))
+    load_uploads(database_export_ingest_frame(rows, events), exports, root)
 
 
 def write_property_tables(rows: DataFrame, root: str, valid_from: dt.datetime = DEFAULT_VALID_FROM,

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from servicerlake.functions.dates import ymd_date
 from servicerlake.operators.dedupe import drop_reloaded
 from servicerlake.operators.listing import FINALIZE
+from servicerlake.operators.materialize import materialize
 from servicerlake.sources.tables import read_table
 
 # Delinquency buckets that make up the derived "60+" bucket.
@@ -250,7 +251,7 @@ FROM agg
 
 # ---------------------------------------------------------------- incremental run with a processing ledger
 
-LEDGER_SCHEMA = "file_name string, is_processed boolean"
+LEDGER_SCHEMA = "file_name string, is_processed boolean, uploaded_at timestamp"
 
 
 def run_month_end_delinquency(spark: SparkSession, landed: DataFrame, payment_status: DataFrame, out_path: str,
@@ -259,27 +260,31 @@ def run_month_end_delinquency(spark: SparkSession, landed: DataFrame, payment_st
     """Process the closed months' last snapshots that the ledger has not recorded yet.
 
     The whole manifest is ranked first, so a late mid-month file can never
-    pass for a month's last one.  Output is written partitioned by
-    ``file_date`` (dynamic overwrite, so a replay replaces); only after that
-    write, and only if it produced rows, are the files appended to the
-    ledger.  A month whose last file changes later gets a new ``file_date``
-    partition; readers take the greatest ``file_date`` per ``date_``.
-    Returns the number of files processed.
+    pass for a month's last one.  The ledger records each file with its upload
+    time: a file that was uploaded again is processed again and replaces its
+    earlier figures.  Output is written partitioned by ``file_date`` (dynamic
+    overwrite, so a replay replaces); only after that write, and only if it
+    produced rows, are the files appended to the ledger.  A month whose last file
+    changes later gets a new ``file_date`` partition; readers take the greatest
+    ``file_date`` per ``date_``.  Returns the number of files processed.
     """
     from servicerlake.sinks.parquet import dataset_exists
-    chosen = month_end_snapshots_frame(landed, F.lit(as_of), year_floor)
-    ledger = spark.read.parquet(ledger_path) if dataset_exists(spark, ledger_path) else \
-        spark.createDataFrame([], LEDGER_SCHEMA)
-    todo = unprocessed_snapshots_frame(chosen, ledger).join(chosen.select("month", "month_end"), "month")
-    out = monthly_delinquency_frame(todo, payment_status)
+    uploads = snapshot_files(landed).select("object_name", F.col("finalized_at").alias("uploaded_at"))
+    chosen = month_end_snapshots_frame(landed, F.lit(as_of), year_floor).join(uploads, "object_name")
+    if dataset_exists(spark, ledger_path):
+        # An entry without a time stands for every upload of its file.
+        ledger = spark.read.schema(LEDGER_SCHEMA).parquet(ledger_path).where(F.col("file_name").isNotNull())
+        known = (chosen["object_name"] == ledger["file_name"]) & (ledger["uploaded_at"].isNull() | (ledger["uploaded_at"] >= chosen["uploaded_at"]))
+        chosen = chosen.join(ledger, known, "left_anti")
+    # One row per month, and a few per month and product below; each is used several times.
+    todo = materialize(chosen)
+    out = materialize(monthly_delinquency_frame(todo, payment_status))
     if out.isEmpty():
         return 0
     out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file_date") \
         .parquet(out_path)
-    done = out.select("date_", "file_date").distinct().join(
-        todo.select(F.col("month_end").alias("date_"), "file_date", "object_name"), ["date_", "file_date"])
-    files = done.select(F.col("object_name").alias("file_name"), F.lit(True).alias("is_processed")).distinct()
-    files.write.mode("append").parquet(ledger_path)
+    files = todo.join(out.select(F.col("date_").alias("month_end"), "file_date").distinct(), ["month_end", "file_date"], "left_semi")
+    files.select(F.col("object_name").alias("file_name"), F.lit(True).alias("is_processed"), "uploaded_at").write.mode("append").parquet(ledger_path)
     return files.count()
 
 

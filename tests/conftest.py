@@ -1,19 +1,13 @@
-"""Shared fixtures: one local Spark session, the table folder, and a DuckDB comparison."""
+"""Shared fixtures: one local Spark session, the table folders, and the comparison with SQL."""
 
 from __future__ import annotations
 
-import datetime as dt
-import decimal
-import math
 import os
 
-import duckdb
-import numpy as np
-import pandas as pd
 import pytest
+from sql_comparison import assert_matches_sql
 
 from servicerlake.session import build_session
-from servicerlake.sources.tables import LANDING_TABLES
 
 
 def _data_root() -> str:
@@ -40,79 +34,6 @@ def odd_dir() -> str:
     return os.path.join(_data_root(), "odd")
 
 
-def _canon(v):
-    if v is None:
-        return None
-    if isinstance(v, float | np.floating):
-        f = float(v)
-        if math.isnan(f):
-            return None
-        return float(f"{f:.9g}")
-    if isinstance(v, decimal.Decimal):
-        return float(f"{float(v):.9g}")
-    if isinstance(v, np.bool_ | bool):
-        return bool(v)
-    if isinstance(v, np.integer | int):
-        return int(v)
-    if isinstance(v, pd.Timestamp):
-        if v is pd.NaT:
-            return None
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.to_pydatetime().isoformat()
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v.isoformat()
-    if isinstance(v, dt.date):
-        return v.isoformat()
-    if isinstance(v, list | tuple | np.ndarray):
-        return tuple(_canon(x) for x in v)
-    if v is pd.NaT:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
-def canonical_rows(pdf: pd.DataFrame) -> list[tuple]:
-    rows = [tuple(_canon(v) for v in row) for row in pdf.itertuples(index=False, name=None)]
-    return sorted(rows, key=lambda r: tuple((x is None, str(x)) for x in r))
-
-
-def duck(sql: str, tables_dir: str) -> pd.DataFrame:
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for name in LANDING_TABLES:
-        path = os.path.join(tables_dir, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
-    rel = con.sql(sql)
-    table = rel.to_arrow_table() if hasattr(rel, "to_arrow_table") else rel.arrow()
-    if hasattr(table, "read_all"):
-        table = table.read_all()
-    return table.to_pandas(date_as_object=True)
-
-
-def assert_matches_sql(df, sql: str, tables_dir: str, columns: list[str] | None = None):
-    """The Spark result equals the reference SQL result as a multiset of rows."""
-    got = df.toPandas()
-    want = duck(sql, tables_dir)
-    if columns is not None:
-        assert list(got.columns) == columns
-    assert list(got.columns) == list(want.columns), (list(got.columns), list(want.columns))
-    g, w = canonical_rows(got), canonical_rows(want)
-    if g != w:
-        gs, ws = set(g), set(w)
-        extra = [r for r in g if r not in ws][:5]
-        missing = [r for r in w if r not in gs][:5]
-        raise AssertionError(f"{len(g)} rows vs {len(w)} expected; extra {extra}; missing {missing}")
-    return got
-
-
 @pytest.fixture
 def matches_sql():
     return assert_matches_sql

@@ -1,7 +1,9 @@
 import json
 import os
 
+import pyarrow as pa
 import pytest
+from sql_comparison import canonical_rows, duck
 
 from servicerlake.plans import api
 
@@ -25,16 +27,14 @@ def test_matches_sql_on_odd_rows(spark, odd_dir, matches_sql, job, sql):
 
 @pytest.mark.parametrize("which", ["tables_dir", "odd_dir"])
 def test_reply_ingest_matches_sql_as_parsed_json(spark, request, which):
-    from conftest import canonical_rows, duck
     folder = request.getfixturevalue(which)
-    got = api.api_reply_ingest(spark, folder).toPandas()
-    want = duck(api.API_REPLY_INGEST_SQL, folder)
-    assert list(got.columns) == list(want.columns)
-    for frame in (got, want):
-        frame["record"] = frame["record"].map(lambda t: json.dumps(json.loads(t), sort_keys=True))
-    assert canonical_rows(got) == canonical_rows(want)
+    got, want = api.api_reply_ingest(spark, folder).toArrow(), duck(api.API_REPLY_INGEST_SQL, folder)
+    assert got.column_names == want.column_names
+    place = got.column_names.index("record")
+    parsed = lambda table: table.set_column(place, "record", pa.array([json.dumps(json.loads(t), sort_keys=True) for t in table["record"].to_pylist()]))
+    assert canonical_rows(parsed(got)) == canonical_rows(parsed(want))
     assert not any("\\n" in json.dumps({k: v for k, v in json.loads(r).items() if isinstance(v, str)})
-                   for r in got["record"])
+                   for r in got["record"].to_pylist())
 
 
 def test_raw_replies_round_trip(spark, tables_dir, tmp_path):

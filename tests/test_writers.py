@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from servicerlake.plans import controls, fx, ingest, pipeline, portfolio, workbooks
 from servicerlake.sinks.delimited import write_delimited_file, write_delimited_files
+from servicerlake.sinks.uploads import current_rows
 from servicerlake.sources.tables import read_table
 
 
@@ -36,6 +37,31 @@ def test_month_end_run_resumes_from_a_partial_ledger(spark, tables_dir, tmp_path
     assert spark.read.parquet(out).where(F.col("date_") < F.lit(dt.date(2024, 1, 1))).count() == 0
 
 
+def test_a_month_end_file_uploaded_again_is_processed_again(spark, tmp_path):
+    # Made up for the test: one payment-status file, uploaded twice with different balances.
+    name, out, ledger = "pst/2024/1/31/PST Report 20240131.xlsx", str(tmp_path / "out"), str(tmp_path / "ledger")
+    for hour, balance, processed in ((8, 10.0, 1), (8, 99.0, 0), (9, 25.0, 1)):
+        landed = spark.createDataFrame([(name, "OBJECT_FINALIZE", dt.datetime(2024, 2, 1, hour, tzinfo=dt.timezone.utc))],
+                                       "object_name string, event_type string, updated_at timestamp")
+        rows = spark.createDataFrame([(name, 1, "MBA", "1", "DSCR", "Current", balance)],
+                                     "file_name string, row_idx long, mba_header string, loan_number string, product string, mba string, upb_actual_ending double")
+        assert portfolio.run_month_end_delinquency(spark, landed, rows, out, ledger) == processed
+    current = spark.read.parquet(out).where("product = 'Total' and mba = 'Current'").collect()
+    assert [r.upb_actual_ending for r in current] == [25.0]
+
+
+def test_a_database_export_uploaded_again_replaces_its_rows(spark, tmp_path):
+    # Made up for the test.
+    name = "dbexport/dbo/loans/loans_1.csv"
+    for hour, value in ((1, "old"), (30, "new")):
+        events = spark.createDataFrame([(hour, name, "OBJECT_FINALIZE", dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour))],
+                                       "event_id long, object_name string, event_type string, updated_at timestamp")
+        rows = spark.createDataFrame([(name, None, None, 0, ["a"]), (name, None, None, 1, [value])],
+                                     "object_name string, member string, sheet string, row_idx long, cells array<string>")
+        ingest.write_database_exports(rows, events, str(tmp_path))
+    assert [(r.value, str(r.ingestion_date)) for r in current_rows(spark, str(tmp_path)).collect()] == [("new", "2024-02-02")]
+
+
 def test_servicer_tables_rerun_adds_nothing(spark, tables_dir, tmp_path):
     rows = read_table(spark, tables_dir, "sheet_rows")
     ingest.write_servicer_tables(rows, str(tmp_path))
@@ -155,7 +181,7 @@ def test_more_writers_replace_on_replay(spark, tables_dir, tmp_path):
         ingest.write_archive_tables(rows, str(tmp_path / "arch"))
         ingest.write_run_dated(ingest.trade_finance_ingest_frame(rows), str(tmp_path / "tf"), dt.date(2025, 1, 1))
         workbooks.write_securitization(rows, str(tmp_path / "sec"))
-    assert spark.read.parquet(str(tmp_path / "db")).count() == ingest.database_export_ingest_frame(rows, events).count()
+    assert current_rows(spark, str(tmp_path / "db")).count() == ingest.database_export_ingest_frame(rows, events).count()
     prop = spark.read.parquet(str(tmp_path / "prop"))
     assert prop.count() == ingest.property_data_ingest(spark, tables_dir).count()
     assert {r[0] for r in prop.select("valid_date").distinct().collect()} == {dt.date(2025, 1, 1)}
