@@ -136,33 +136,41 @@ def servicer_files(rows: DataFrame, check_data_rows: bool = True) -> DataFrame:
     rows emits nothing anyway), so the ingest itself skips that extra scan.
     """
     files = files_under(rows, *[p for p, _ in SERVICER_ROUTES])
-    feed = F.when(F.col("object_name").startswith(SERVICER_ROUTES[0][0]), F.lit(SERVICER_ROUTES[0][1])) \
-        .otherwise(F.lit(SERVICER_ROUTES[1][1]))
     heads = first_row_headers(files)
-    reps = repeat_numbers(F.col("header"))
-    names = F.transform("header", lambda h, i: F.when(h.isNotNull() & (h != ""), sanitized(
-        F.when(F.get(reps, i) > 0, F.concat(h, F.lit("."), F.get(reps, i).cast("string"))).otherwise(h))))
     if check_data_rows:
         has_data = files.where(F.col("row_idx") > 0).groupBy(*FILE_KEYS).agg(F.lit(True).alias("has_data"))
         heads = file_join(heads, has_data, how="left")
     else:
         heads = heads.withColumn("has_data", F.lit(True))
-    heads = heads.select(
-        *FILE_KEYS, "header", names.alias("names"),
-        path_file_date(feed, F.col("object_name")).alias("file_date"),
-        path_table_name(feed, F.col("object_name")).alias("table_name"),
-        F.coalesce("has_data", F.lit(False)).alias("has_data"))
+    facts = {**servicer_header_facts(F.col("object_name"), F.col("header")), "has_data": F.coalesce("has_data", F.lit(False))}
+    heads = heads.select(*FILE_KEYS, "header", *[value.alias(name) for name, value in facts.items()])
+    return heads.withColumn("reject_reason", servicer_reject_reason(F.col("has_data")))
+
+
+def servicer_header_facts(path: Column, header: Column) -> dict[str, Column]:
+    """What a servicer file's path and header say: its column names (null for blank ones), date and table."""
+    feed = F.when(path.startswith(SERVICER_ROUTES[0][0]), F.lit(SERVICER_ROUTES[0][1])).otherwise(F.lit(SERVICER_ROUTES[1][1]))
+    reps = repeat_numbers(header)
+    names = F.transform(header, lambda h, i: F.when(h.isNotNull() & (h != ""), sanitized(
+        F.when(F.get(reps, i) > 0, F.concat(h, F.lit("."), F.get(reps, i).cast("string"))).otherwise(h))))
+    return {"names": names, "file_date": path_file_date(feed, path), "table_name": path_table_name(feed, path)}
+
+
+def servicer_reject_reason(has_data: Column) -> Column:
+    """Why a file with the facts ``names`` and ``file_date`` is left out; null if it is not."""
     width = F.size(F.filter("names", lambda n: n.isNotNull()))
-    reason = (F.when(F.col("file_date").isNull(), F.lit("bad_date"))
-              .when(~F.col("has_data"), F.lit("no_data_rows"))
-              .when(width < MIN_SERVICER_COLUMNS, F.lit("too_few_columns")))
-    return heads.withColumn("reject_reason", reason)
+    return (F.when(F.col("file_date").isNull(), F.lit("bad_date")).when(~has_data, F.lit("no_data_rows"))
+            .when(width < MIN_SERVICER_COLUMNS, F.lit("too_few_columns")))
 
 
 def servicer_csv_ingest_frame(rows: DataFrame) -> DataFrame:
     files = servicer_files(files_under(rows, *[p for p, _ in SERVICER_ROUTES]), check_data_rows=False)
     accepted = files.where(F.col("reject_reason").isNull()).drop("reject_reason", "has_data")
-    data = data_rows(files_under(rows, *[p for p, _ in SERVICER_ROUTES]), accepted)
+    return servicer_cells(data_rows(files_under(rows, *[p for p, _ in SERVICER_ROUTES]), accepted))
+
+
+def servicer_cells(data: DataFrame) -> DataFrame:
+    """The cells of data rows that carry their file's facts."""
     return emit_cells(
         data, F.col("names"),
         ["object_name", "row_idx", "table_name", F.col("file_date").alias("ingestion_date"),

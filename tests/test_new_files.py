@@ -46,25 +46,31 @@ def test_a_repeated_batch_replaces_what_it_wrote(spark, tmp_path):
         ingest.servicer_csv_ingest_frame(grid(spark, "20240105_LoanMaster.csv")).count()
 
 
-def test_rows_that_land_after_their_event_are_loaded_once(spark, tmp_path):
-    early, late = "20240105_LoanMaster.csv", "20240106_LoanMaster.csv"
-    events, out = tmp_path / "events", str(tmp_path / "out")
-
-    def announce(*names):
-        rows = [(FOLDER + n, "OBJECT_FINALIZE") for n in names]
-        spark.createDataFrame(rows, "object_name string, event_type string").coalesce(1).write.mode("append").parquet(str(events))
-
-    def run(*landed):
-        run_until_idle(arrival.start_ingest_stream(spark, str(events), lambda: grid(spark, *landed), out, str(tmp_path / "checkpoint")))
-        return sorted({r.object_name.removeprefix(FOLDER) for r in arrival.ingested(spark, out).collect()})
-
-    announce(early, late)
-    assert run(early) == [early]
-    announce("20240107_LoanMaster.csv")
-    assert run(early, late) == [early, late]
-    announce(late)
-    run(early, late)
-    assert arrival.ingested(spark, out).count() == ingest.servicer_csv_ingest_frame(grid(spark, early, late)).count()
+def test_events_and_rows_meet_in_either_order(spark, tmp_path):
+    first, second, third, bare = (f"2024010{n}_LoanMaster.csv" for n in (5, 6, 7, 8))
+    events, rows, out = tmp_path / "events", tmp_path / "rows", str(tmp_path / "out")
+    put = lambda df, path: df.coalesce(1).write.mode("append").parquet(str(path))
+    announce = lambda *names: put(spark.createDataFrame([(FOLDER + n, "OBJECT_FINALIZE") for n in names], "object_name string, event_type string"), events)
+
+    def run():
+        run_until_idle(arrival.start_ingest_stream(spark, str(events), str(rows), out, str(tmp_path / "checkpoint")))
+        return sorted(r.object_name.removeprefix(FOLDER) for r in arrival.ingested(spark, out).where("column_pos = 1").collect())
+
+    announce(first, second)
+    put(grid(spark, first, third), rows)
+    assert run() == [first]
+    # Rows land after their event, without another event.
+    put(grid(spark, second), rows)
+    assert run() == [first, second]
+    # The event comes after the rows; an earlier file is announced again, and one has a header only.
+    announce(third, first, bare)
+    put(grid(spark, bare).where("row_idx = 0"), rows)
+    assert run() == [first, second, third]
+    assert [(r.object_name.removeprefix(FOLDER), r.reject_reason) for r in arrival.rejected(spark, out).collect()] == [(bare, "no_data_rows")]
+    put(grid(spark, bare).where("row_idx > 0"), rows)
+    assert run() == [first, second, third, bare]
+    assert arrival.rejected(spark, out).count() == 0
+    assert arrival.ingested(spark, out).count() == ingest.servicer_csv_ingest_frame(grid(spark, first, second, third, bare)).count()
 
 
 def test_only_plain_numbers_are_numbers(spark):

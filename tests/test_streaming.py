@@ -83,6 +83,7 @@ def test_ingest_stream_restart_and_refinalize(spark, odd_dir, tmp_path):
     from servicerlake.streaming import ingest as stream_ingest
     events = read_table(spark, odd_dir, "landed_objects")
     rows = read_table(spark, odd_dir, "sheet_rows")
+    rows_path = os.path.join(odd_dir, "sheet_rows.parquet")
     arriving = tmp_path / "arriving"
     staged = _split_by_month(spark, events, "updated_at", str(tmp_path / "staged"))
     arriving.mkdir()
@@ -96,15 +97,18 @@ def test_ingest_stream_restart_and_refinalize(spark, odd_dir, tmp_path):
 
     half = len(staged) // 2
     land(staged[:half], 0)
-    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), lambda: rows, out, ckpt, max_files=3))
+    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), rows_path, out, ckpt, max_files=3))
     land(staged[half:], half)
     # The whole event history lands again: every object is finalized a second time.
     land(staged, len(staged))
-    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), lambda: rows, out, ckpt, max_files=5))
+    run_until_idle(stream_ingest.start_ingest_stream(spark, str(arriving), rows_path, out, ckpt, max_files=5))
     got = stream_ingest.ingested(spark, out)
     want = ingest.servicer_csv_ingest_frame(rows)
     assert got.count() == want.count()
     assert got.exceptAll(want.select(*got.columns)).count() == 0
+    announced = events.where("event_type = 'OBJECT_FINALIZE'").select("object_name").distinct()
+    reasons = lambda df: sorted((r.object_name, r.reject_reason) for r in df.select("object_name", "reject_reason").collect())
+    assert reasons(stream_ingest.rejected(spark, out)) == reasons(ingest.servicer_rejects_frame(rows).join(announced, "object_name", "left_semi"))
 
 
 def test_delinquency_stream_equals_batch(spark, tables_dir, matches_sql):
