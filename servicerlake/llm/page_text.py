@@ -16,7 +16,7 @@ same part of the template.
    with the most text, nested places included, hold the article.  An article or main
    element goes first if it holds at least half of the text of its pages.
 4. A block of text that is the same wherever its place occurs, on at least half of the
-   host's pages, belongs to the template as well and is left out.
+   host's pages, belongs to the template as well and is left out where no other text is near.
 
 A page with less than half of its text in its host's article slots is read by its own
 elements: all text outside the slots that are known by name.
@@ -44,6 +44,7 @@ STRUCTURE = frozenset("body main article section div nav header footer aside for
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style head noscript template iframe svg textarea select button title object".split())
 BOILERPLATE_ELEMENTS = frozenset("nav header footer aside form".split())
+HOLDERS = frozenset("body main article".split())
 # Words in class and id attributes that name such parts.
 BOILERPLATE_NAMES = frozenset((
     "nav navbar navigation menu breadcrumb breadcrumbs header masthead footer sidebar aside widget ad ads advert adverts "
@@ -53,7 +54,7 @@ BLOCKS = STRUCTURE | frozenset("p h1 h2 h3 h4 h5 h6 li dt dd tr td th blockquote
 _EMPTY = frozenset("br hr img input meta link area base col embed source track wbr".split())
 
 _PART = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|textarea|title|noscript|template|iframe)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-                   r"|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<", re.S | re.I)
+                   r"""|<[/!?a-zA-Z](?:"[^"]*"|'[^']*'|[^'">])*+>|<[/!?a-zA-Z][^>]*(?:>|\Z)|[^<]+|<""", re.S | re.I)
 _NAME = re.compile(r"</?\s*([a-zA-Z][a-zA-Z0-9]*)")
 _LABEL = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 
@@ -64,13 +65,16 @@ def _named(tag: str) -> tuple[str, bool]:
     return labels, not BOILERPLATE_NAMES.isdisjoint(re.split(r"[^a-z]+", labels))
 
 
-def read_page(page: str) -> Iterator[tuple[str, bool, str | None]]:
-    """The page's parts in order: (place, whether it is outside any article, text or None at the edge of a block)."""
-    stack: list[tuple[str, str, bool]] = [("", "", False)]
+def read_page(page: str, trusted: frozenset[int] = frozenset()) -> Iterator[tuple[str, bool, int | None, str | None]]:
+    """The page's parts in order: (place, whether it is outside any article, by whose name, text or None at the edge of a block).
+
+    A part is named by the tag at the given offset; tags in ``trusted`` are not taken by their names.
+    """
+    stack: list[tuple[str, str, bool, int | None]] = [("", "", False, None)]
     for found in _PART.finditer(page):
         part = found[0]
         if part[0] != "<" or part == "<":
-            yield stack[-1][1], stack[-1][2], part
+            yield *stack[-1][1:], part
             continue
         name = _NAME.match(part)
         if not name or found[1]:
@@ -83,14 +87,31 @@ def read_page(page: str) -> Iterator[tuple[str, bool, str | None]]:
                         del stack[depth:]
                         break
         elif (element in STRUCTURE or element in HIDDEN) and element not in _EMPTY:
-            labels, outside = _named(part)
+            labels, named = _named(part)
             place = f"{stack[-1][1]}/{element}" + (f"[{labels}]" if labels else "")
             # The header of an article is part of it.
             inside_article = element == "header" and any(e[0] in ("article", "main") for e in stack)
-            outside = outside or element in HIDDEN or (element in BOILERPLATE_ELEMENTS and not inside_article)
-            stack.append((element, place, stack[-1][2] or outside))
+            outside = element in HIDDEN or (element in BOILERPLATE_ELEMENTS and not inside_article)
+            # The elements that hold articles are what they are, whatever their classes say.
+            named = named and not outside and element not in HOLDERS and found.start() not in trusted
+            _, _, before, source = stack[-1]
+            stack.append((element, place, before or outside or named, source if before else found.start() if named else None))
         if element in BLOCKS:
-            yield stack[-1][1], stack[-1][2], None
+            yield *stack[-1][1:], None
+
+
+def _misnamed(page: str) -> frozenset[int]:
+    """Tags whose names put most of the page's text outside the article, which no menu or notice does."""
+    trusted: frozenset[int] = frozenset()
+    while True:
+        chars: dict[int | None, int] = {None: 0}
+        for _, outside, source, text in read_page(page, trusted):
+            if text and (source is not None or not outside):
+                chars[source] = chars.get(source, 0) + len(text.strip())
+        wrong = {tag for tag, n in chars.items() if tag is not None and 2 * n > sum(chars.values())}
+        if not wrong:
+            return trusted
+        trusted |= wrong
 
 
 def _host(url: Column) -> Column:
@@ -101,7 +122,7 @@ def _blocks(page: str) -> Iterator[tuple[str, str]]:
     """(place, text) of each block outside the named parts; each entry into a place also gives an empty text."""
     held: list[str] = []
     at = last = ""
-    for place, outside, text in read_page(page):
+    for place, outside, _, text in read_page(page, _misnamed(page)):
         if text is None:
             if joined := " ".join("".join(held).split()):
                 yield at, joined
@@ -197,13 +218,17 @@ def template_slots(pages: DataFrame) -> DataFrame:
 def _extract(page: str, slots: list[str], repeated: set[int]) -> str:
     """The blocks of the page inside the slots, or outside the named parts if the slots have less than half of its text.
 
-    Texts of the template are left out, unless the page has no other text.
+    Texts of the template are left out, unless the page has no other text.  A heading that many
+    articles share is none: text of the page's own stands beside it, or below it within a slot.
     """
     found = [(place, text) for place, text in _blocks(page) if text]
-    own = [(place, text) for place, text in found if _text_token(place, text) not in repeated] if repeated else found
-    own = own or found
-    inside = [text for place, text in own if any(place == slot or place.startswith(slot + "/") for slot in slots)]
-    texts = [text for _, text in own]
+    if repeated:
+        places = {place for place, text in found if _text_token(place, text) not in repeated}
+        beside = places | {place for place in {place for place, _ in found} if any(place.startswith(slot + "/") for slot in slots)
+                           and any(other.startswith(place + "/") for other in places)}
+        found = [(place, text) for place, text in found if place in beside] or found
+    inside = [text for place, text in found if any(place == slot or place.startswith(slot + "/") for slot in slots)]
+    texts = [text for _, text in found]
     chosen = inside if 2 * sum(map(len, inside)) >= sum(map(len, texts)) else texts
     decoded = (" ".join(html.unescape(text).split()) if "&" in text else text for text in chosen)
     return "\n".join(text for text in decoded if text)

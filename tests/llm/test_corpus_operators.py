@@ -300,6 +300,18 @@ def test_stories_outside_article_elements_and_menus_without_a_name(spark):
         assert ("About us" in text) == (i >= 40)
 
 
+def test_articles_keep_their_text_whatever_their_markup(spark):
+    # Made-up pages: shared headings, misleading class names, and a sign inside an attribute.
+    recipe = '<body class="home has-sidebar"><nav>Menu</nav><article class="post legal"><h1>Dish {0}</h1><h2>Ingredients</h2><p>Salt and {0} eggs.<h2>Method</h2><p>Stir {0} times.</article></body>'
+    rows = [(i, f"http://f.example/{i}", recipe.format(i)) for i in range(12)]
+    wrapped = '<div class="page with-sidebar"><div class=ad>Buy</div><div><p>A long story about the sea and its ships {0}.<p>It ends.</div></div>'
+    rows += [(20 + i, f"http://g.example/{i}", wrapped.format(i)) for i in range(12)]
+    rows += [(40, "http://h.example/1", '<article><p>See <a title="a > b" href="x">link text</a> here.</article>'), (41, "http://i.example/", '<p title="open>Still text.</p>')]
+    found = {r.page_id: r.text for r in page_text.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {**{i: f"Dish {i}\nIngredients\nSalt and {i} eggs.\nMethod\nStir {i} times." for i in range(12)},
+                     **{20 + i: f"A long story about the sea and its ships {i}.\nIt ends." for i in range(12)}, 40: "See link text here.", 41: "Still text."}
+
+
 def test_empty_tables(spark, odd_documents, tokenizer_dir, tmp_path):
     none = odd_documents.where("false")
     path = os.path.join(tokenizer_dir, token_files.VOCABULARY)
