@@ -22,7 +22,10 @@ from servicerlake.sources.tables import read_table
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents with a recognisable language; those without text or without any letter go."""
     model = language.train(docs)
-    return language.identify(docs, model).where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
+    # The verdict's columns may not meet those of the documents, so these are numbered meanwhile.
+    numbered = docs.toDF(*map(str, range(len(docs.columns))))
+    judged = language.identify(numbered, model, text_column=str(docs.columns.index("text")))
+    return judged.where(F.col("lang_pred") != language.UNKNOWN).select(*numbered.columns).toDF(*docs.columns)
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
