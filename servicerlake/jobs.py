@@ -26,7 +26,7 @@ _RUNNERS = (
     "sheet_fallback_selection lender_payoff_extract securitization_exclusions securitization_funding_balance "
     "bi_export_cleanup file_arrival_lag warehouse_line_exposure pipeline_status_transitions "
     "environment_count_history loan_status_history payment_status_comparator portfolio_rollforward "
-    "reconciliation_history one_sided_loans_estimate"
+    "reconciliation_history one_sided_loans_estimate merchant_weekly_report"
 ).split()
 
 

@@ -12,6 +12,7 @@ as prefix predicates.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -242,11 +243,22 @@ def all_feed_rejects_frame(events: DataFrame, rows: DataFrame, replies: DataFram
     ])
 
 
-def write_all_feeds(landed: DataFrame, rejects: DataFrame, root: str) -> None:
-    """Each feed's tables partitioned by (feed, table_name, ingestion_date); partitions are replaced on replay."""
-    from servicerlake.sinks.parquet import overwrite_partitions
-    overwrite_partitions(landed, f"{root}/tables", ("feed", "table_name", "ingestion_date"))
-    rejects.write.mode("overwrite").parquet(f"{root}/rejects")
+def write_all_feeds(landed: DataFrame, rejects: DataFrame, root: str, batch: str | None = None) -> None:
+    """Add a run's new files to the tables by (feed, table_name, ingestion_date), and its rejects to the reject table.
+
+    Files and rejects of earlier runs stay.  A lender's table of a date belongs to the run that wrote it
+    first.  A run that broke off is repeated under its own ``batch`` name.
+    """
+    from servicerlake.sinks.parquet import dataset_exists, write_batch
+    spark, path, batch = landed.sparkSession, f"{root}/tables", batch or uuid.uuid4().hex
+    keys = ["feed", "table_name", "ingestion_date"]
+    if dataset_exists(spark, path):
+        earlier = (F.col("feed") == "lender_workbook") & (F.col("batch").cast("string") != batch)
+        # A row per lender, kind and date.
+        held = materialize(spark.read.parquet(path).where(earlier).select(*keys).distinct())
+        landed = landed.join(held, keys, "left_anti").select(*landed.columns)
+    write_batch(landed, path, keys, batch=batch)
+    write_batch(rejects, f"{root}/rejects", batch=batch)
 
 
 # ---------------------------------------------------------------- runners

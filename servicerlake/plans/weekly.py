@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 
 from servicerlake.functions.dates import week_start
 from servicerlake.operators.dedupe import drop_reloaded
+from servicerlake.operators.materialize import materialize
 from servicerlake.operators.spine import week_spine
 from servicerlake.plans.pipeline import latest_loan_rows, report_day_after_snapshot
+from servicerlake.sinks.parquet import write_text_file
 from servicerlake.sources.tables import read_table
 
 # Activity types reported weekly, as (type after trim/lower-case, column prefix).
@@ -142,6 +144,31 @@ def weighted_coupon_weekly_frame(loans: DataFrame) -> DataFrame:
         .select("week_start", "x.metric", "x.weighted_value", "loans")
 
 
+def merchant_weekly_report_frame(activity: DataFrame, tape: DataFrame) -> DataFrame:
+    """Purchases of every week side by side: state groups, total, count, trailing means and weighted coupon."""
+    # A row per week, used by the means and for the counts.
+    volume = materialize(weekly_volume_frame(activity))
+    names = {state: state for state in TOP_STATES} | {OTHER_STATES: "non_top_7"}
+    states = top_states_weekly_frame(activity).groupBy("week_start").agg(*[
+        F.sum(F.when(F.col("state_group") == group, F.col("purchase_amount")).otherwise(0.0)).alias(name) for group, name in names.items()])
+    means = rolling_weekly_means_frame(weekly_series(volume)).where("series = 'purchase_amount'").select(
+        "week_start", F.col("mean_4").alias("rolling_4"), F.col("mean_8").alias("rolling_8"))
+    coupons = weighted_coupon_weekly_frame(purchased_loans(tape, *COUPON_METRICS)).where("metric = 'gross_coupon'").select(
+        "week_start", F.col("weighted_value").alias("wac"))
+    return volume.join(states, "week_start").join(means, "week_start").join(coupons, "week_start", "left").select(
+        "week_start", *names.values(), F.col("purchase_amount").alias("total_amount"), F.col("purchase_count").alias("total_count"),
+        "rolling_4", "rolling_8", "wac")
+
+
+def write_merchant_report(report: DataFrame, path: str) -> None:
+    """Write the report turned as one delimited file: a line per metric, a column per week.
+
+    It has a few numbers per week of the calendar, so it is written by the driver.
+    """
+    turned = report.orderBy("week_start").toPandas().set_index("week_start").T
+    write_text_file(report.sparkSession, path, turned.to_csv(index_label="metric"))
+
+
 def risk_score_allocation_frame(loans: DataFrame, as_of: Column, baseline_start: Column,
                                 baseline_end: Column) -> DataFrame:
     """Balance shares by risk score and period of ``purchased_loans`` with the column ``risk_score``."""
@@ -397,3 +424,18 @@ SELECT g.warehouse_line, g.week_start, coalesce(w.net_funding, 0) AS net_funding
                                              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS funded_balance
 FROM g LEFT JOIN w USING (warehouse_line, week_start)
 """
+
+
+def merchant_weekly_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return merchant_weekly_report_frame(read_table(spark, tables_dir, "loan_activity"), read_table(spark, tables_dir, "loan_tape"))
+
+
+MERCHANT_WEEKLY_REPORT_SQL = f"""
+WITH v AS ({WEEKLY_VOLUME_SQL}), s AS ({TOP_STATES_WEEKLY_SQL}), m AS ({ROLLING_WEEKLY_MEANS_SQL}), c AS ({WEIGHTED_COUPON_WEEKLY_SQL}),
+g AS (SELECT week_start, {", ".join(f"sum(purchase_amount) FILTER (state_group = '{g}') AS " + f'"{n}"' for g, n in [*zip(TOP_STATES, TOP_STATES), (OTHER_STATES, "non_top_7")])}
+      FROM s GROUP BY week_start)
+SELECT week_start, CA, CO, AZ, WA, "OR", TX, MO, non_top_7, v.purchase_amount AS total_amount, v.purchase_count AS total_count,
+       m.mean_4 AS rolling_4, m.mean_8 AS rolling_8, c.weighted_value AS wac
+FROM v JOIN g USING (week_start) JOIN (SELECT * FROM m WHERE series = 'purchase_amount') m USING (week_start)
+LEFT JOIN (SELECT * FROM c WHERE metric = 'gross_coupon') c USING (week_start)
+"""

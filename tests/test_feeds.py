@@ -72,3 +72,17 @@ def test_each_lender_workbook_feeds_its_own_tables_once(spark):
     assert {(r["object_name"][5:], r["reason"]) for r in feeds.lender_rejects_frame(rows, events).collect()} == {
         ("nbk tape 2024-05-01 again.xlsx", "date_already_landed"), ("wsf tape 2024-05-01.xlsx", "no_sheet"),
         ("secur payoff.xlsx", "no_date"), ("notes.txt", "not_workbook")}
+
+
+def test_two_runs_keep_both_runs_files_and_rejects(spark, tmp_path):
+    day = dt.date(2024, 5, 1)
+    row = lambda feed, table, name: (feed, table, day, name, None, None, 1, 1, "a", "x")
+    types = ", ".join(f"{n} {t}" for n, t in feeds.LONG_SCHEMA)
+    reject_types = ", ".join(f"{n} {t}" for n, t in feeds.REJECT_SCHEMA)
+    # Made-up files; the second lender tape is of a date that the first run has written.
+    runs = [([row("custody", "c", "1.xlsx"), row("lender_workbook", "tape_nbk", "2.xlsx")], [("custody", "bad1", None, "no_date")]),
+            ([row("custody", "c", "3.xlsx"), row("lender_workbook", "tape_nbk", "4.xlsx")], [("custody", "bad2", None, "no_date")])]
+    for landed, rejects in [*runs, runs[0]]:
+        feeds.write_all_feeds(spark.createDataFrame(landed, types), spark.createDataFrame(rejects, reject_types), str(tmp_path))
+    stored = lambda part: sorted(r.object_name for r in spark.read.parquet(str(tmp_path / part)).collect())
+    assert stored("tables") == ["1.xlsx", "2.xlsx", "3.xlsx"] and stored("rejects") == ["bad1", "bad2"]

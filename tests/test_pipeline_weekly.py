@@ -61,3 +61,13 @@ def test_loan_sketches_roll_up_within_tolerance(spark, tables_dir):
     assert by_year.keys() == exact.keys()
     for y, n in exact.items():
         assert abs(by_year[y] - n) <= 0.05 * n
+
+
+@pytest.mark.parametrize("folder", ["tables_dir", "odd_dir"])
+def test_merchant_report_and_its_turned_file(spark, request, matches_sql, folder, tmp_path):
+    folder = request.getfixturevalue(folder)
+    report = weekly.merchant_weekly_report(spark, folder)
+    got = matches_sql(report, weekly.MERCHANT_WEEKLY_REPORT_SQL, folder)
+    weekly.write_merchant_report(report, str(tmp_path / "report.csv"))
+    lines = [line.split(",") for line in (tmp_path / "report.csv").read_text().splitlines()]
+    assert [line[0] for line in lines] == ["metric", *got.columns[1:]] and {len(line) for line in lines} == {len(got) + 1}
