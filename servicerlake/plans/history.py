@@ -55,7 +55,7 @@ def loan_status_history_frame(tape: DataFrame) -> DataFrame:
     return found.select("loan_number", "valid_from", "valid_to", F.col("valid_to").isNull().alias("isactive"), "state.*")
 
 
-LOAN_STATUS_HISTORY_SQL = """
+_LOAN_VERSIONS_SQL = """
 WITH s AS (SELECT as_of_date, row_number() OVER (ORDER BY as_of_date) AS n, lead(as_of_date) OVER (ORDER BY as_of_date) AS nxt
            FROM (SELECT DISTINCT as_of_date FROM loan_tape)),
 t AS (SELECT loan_number, n, nxt, as_of_date, stage, loan_status, servicer FROM loan_tape JOIN s USING (as_of_date)
@@ -68,7 +68,7 @@ FROM i GROUP BY loan_number, stage, loan_status, servicer, island
 LOAN_STATUS_HISTORY_SQL = f"""
 SELECT loan_number, valid_from, nullif(last, DATE '9999-01-01') AS valid_to, last = DATE '9999-01-01' AS isactive,
        stage, loan_status, servicer
-FROM ({LOAN_STATUS_HISTORY_SQL})
+FROM ({_LOAN_VERSIONS_SQL})
 """
 
 
