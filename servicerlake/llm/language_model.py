@@ -131,7 +131,8 @@ def _range_sums(texts: DataFrame, word_counts: DataFrame, least_count: int, part
     # Spark takes the exploded rows to be as few as the texts, so it is told not to copy them to every executor.
     values = looked.hint("merge").join(word_counts.hint("merge"), "word").join(F.broadcast(total)).select("pair", value.alias("value"))
     pairs = _exploded(texts, of_texts, "row long, pair long, n long")
-    return pairs.hint("merge").join(values.hint("merge"), "pair").groupBy("row").agg(
+    # A pair has one score, so the scores of a partition fit in a hash table and the exploded rows need no sorting.
+    return pairs.join(values.hint("shuffle_hash"), "pair").groupBy("row").agg(
         F.sum("n").alias("n_words"), F.sum(F.col("n") * F.col("value")).alias("log_score"))
 
 
