@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from servicerlake.plans import (
-    api, controls, documents, feeds, fx, history, ingest, landing, pipeline, portfolio, reports, weekly, workbooks,
+    api, cohorts, controls, documents, feeds, fx, history, ingest, landing, pipeline, portfolio, profiles, reports, weekly,
+    workbooks,
 )
 from servicerlake.streaming import activity, delinquency
 from servicerlake.streaming import ingest as arrival
 
-_MODULES = (api, controls, documents, feeds, fx, history, ingest, landing, pipeline, portfolio, reports, weekly, workbooks)
+_MODULES = (api, cohorts, controls, documents, feeds, fx, history, ingest, landing, pipeline, portfolio, profiles, reports, weekly,
+            workbooks)
 _RUNNERS = (
     "loan_charge_details api_portfolio_flatten api_key_harvest api_reply_ingest raw_reply_landing "
     "environment_reconciliation field_audit latest_file_per_prefix source_freshness_check report_publish_gate "
@@ -26,7 +28,8 @@ _RUNNERS = (
     "sheet_fallback_selection lender_payoff_extract securitization_exclusions securitization_funding_balance "
     "bi_export_cleanup file_arrival_lag warehouse_line_exposure pipeline_status_transitions "
     "environment_count_history loan_status_history payment_status_comparator portfolio_rollforward "
-    "reconciliation_history one_sided_loans_estimate merchant_weekly_report"
+    "reconciliation_history one_sided_loans_estimate merchant_weekly_report "
+    "vintage_delinquency weekly_volume_revisions loan_source_coverage servicer_column_profile"
 ).split()
 
 

@@ -1,4 +1,4 @@
-"""Landed files to the cell grid ``(object_name, member, sheet, row_idx, cells)``.
+"""Landed files to the cell grid ``(object_name, member, sheet, sheet_pos, row_idx, cells)``.
 
 Spark reads every file of a landing folder with the ``binaryFile`` source;
 each file is decoded on an executor (CSV, CSV members of ZIP archives, and
@@ -25,13 +25,13 @@ from collections import deque
 from xml.etree import ElementTree as ET
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from servicerlake.shipping import ship_package
 
-GRID_SCHEMA = "object_name string, member string, sheet string, row_idx long, cells array<string>, error string"
-GRID_COLUMNS = ["object_name", "member", "sheet", "row_idx", "cells", "error"]
+GRID_SCHEMA = "object_name string, member string, sheet string, sheet_pos int, row_idx long, cells array<string>, error string"
+GRID_COLUMNS = ["object_name", "member", "sheet", "sheet_pos", "row_idx", "cells", "error"]
 BATCH_ROWS = 10_000
 NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
       "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
@@ -117,7 +117,7 @@ def _date_styles(z: zipfile.ZipFile) -> set[int]:
 
 
 def xlsx_rows(data: bytes):
-    """``(sheet, row_idx, cells)`` for every row present in every worksheet."""
+    """``(sheet, sheet_pos, row_idx, cells)`` for every row present in every worksheet; positions count from 1."""
     with zipfile.ZipFile(io.BytesIO(data)) as z:
         book = ET.fromstring(z.read("xl/workbook.xml"))
         pr = book.find("m:workbookPr", NS)
@@ -129,7 +129,7 @@ def xlsx_rows(data: bytes):
             for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iterfind("m:si", NS):
                 shared.append("".join(t.text or "" for t in si.iter(f"{{{NS['m']}}}t")))
         dates = _date_styles(z)
-        for sheet in book.iterfind("m:sheets/m:sheet", NS):
+        for sheet_pos, sheet in enumerate(book.iterfind("m:sheets/m:sheet", NS), start=1):
             target = targets[sheet.get(f"{{{NS['r']}}}id")].lstrip("/")
             part = target if target.startswith("xl/") else f"xl/{target}"
             with z.open(part) as fh:
@@ -156,25 +156,25 @@ def xlsx_rows(data: bytes):
                             value = v.text
                         cells[idx] = value if value != "" else None
                     width = max(cells) + 1 if cells else 0
-                    yield sheet.get("name"), int(row.get("r")) - 1, [cells.get(i) for i in range(width)]
+                    yield sheet.get("name"), sheet_pos, int(row.get("r")) - 1, [cells.get(i) for i in range(width)]
                     row.clear()
 
 
 def decode_file(name: str, data: bytes):
-    """``(member, sheet, row_idx, cells)`` of one landed file, by its extension."""
+    """``(member, sheet, sheet_pos, row_idx, cells)`` of one landed file, by its extension."""
     lower = name.lower()
     if lower.endswith(".zip"):
         with zipfile.ZipFile(io.BytesIO(data)) as z:
             for info in z.infolist():
                 if info.filename.lower().endswith(".csv") and not info.is_dir():
                     for i, cells in enumerate(csv_rows(z.read(info))):
-                        yield info.filename, None, i, cells
+                        yield info.filename, None, None, i, cells
     elif lower.endswith(".xlsx"):
-        for sheet, i, cells in xlsx_rows(data):
-            yield None, sheet, i, cells
+        for sheet, sheet_pos, i, cells in xlsx_rows(data):
+            yield None, sheet, sheet_pos, i, cells
     else:
         for i, cells in enumerate(csv_rows(data)):
-            yield None, None, i, cells
+            yield None, None, None, i, cells
 
 
 def _decode_batches(batches):
@@ -185,10 +185,10 @@ def _decode_batches(batches):
             try:
                 deque(decode_file(name, bytes(data)), maxlen=0)
             except Exception as exc:
-                yield pd.DataFrame([(name, None, None, None, None, f"{type(exc).__name__}: {exc}")], columns=GRID_COLUMNS)
+                yield pd.DataFrame([(name, None, None, None, None, None, f"{type(exc).__name__}: {exc}")], columns=GRID_COLUMNS)
                 continue
-            for member, sheet, i, cells in decode_file(name, bytes(data)):
-                out.append((name, member, sheet, i, cells, None))
+            for row in decode_file(name, bytes(data)):
+                out.append((name, *row, None))
                 if len(out) >= BATCH_ROWS:
                     yield pd.DataFrame(out, columns=GRID_COLUMNS)
                     out = []
@@ -196,6 +196,14 @@ def _decode_batches(batches):
                 yield pd.DataFrame(out, columns=GRID_COLUMNS)
 
 
+def name_below(root: str, path: Column) -> Column:
+    """The path of a file relative to ``root``, from the encoded path that Spark gives it."""
+    base = root.rstrip("/") + "/"
+    # A plus sign stands for itself in paths.
+    plain = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(plain, "^(file:(//)?)?" + re.escape(base), "")
+
+
 def decode_landed(spark: SparkSession, root: str, glob: str | None = None) -> DataFrame:
     """Decode every file under ``root``; ``object_name`` is the path relative to ``root``.
 
@@ -206,11 +214,8 @@ def decode_landed(spark: SparkSession, root: str, glob: str | None = None) -> Da
     if glob:
         files = files.option("pathGlobFilter", glob)
     files = files.load(root)
-    base = root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.url_decode(F.col("path")), "^(file:)?" + re.escape(base if base.startswith("/") else base),
-                           "")
     ship_package(spark)
-    return files.select(rel.alias("object_name"), "content").mapInPandas(_decode_batches, GRID_SCHEMA)
+    return files.select(name_below(root, F.col("path")).alias("object_name"), "content").mapInPandas(_decode_batches, GRID_SCHEMA)
 
 
 def grid_rows(decoded: DataFrame) -> DataFrame:
