@@ -45,16 +45,24 @@ def _max_updated(df: DataFrame) -> Column:
 # ---------------------------------------------------------------- environments
 
 def environment_reconciliation_frame(env_loans: DataFrame, as_of: Column) -> DataFrame:
-    """Distinct loan counts per environment, overall and per group value, joined by key (not position)."""
-    rows = env_loans.where(F.col("environment").isin(PROD, NON_PROD))
+    """Distinct loan counts per environment, overall and per group value, joined by key (not position).
+
+    A loan becomes one row per check and value, with a flag for each environment that has
+    it there.  The flags are added up, so no loan is shuffled once per environment, and a
+    value that most loans share is spread over all tasks.
+    """
+    held = F.bit_or(F.when(F.col("environment") == PROD, 1).otherwise(2)).alias("held")
+    columns = [c for _, c in RECONCILIATION_CHECKS if c]
+    states = env_loans.where(F.col("environment").isin(PROD, NON_PROD) & F.col("loan_id").isNotNull()).select(
+        "environment", "loan_id", *columns).distinct()
     groups = F.array(*[
         F.struct(F.lit(name).alias("check"),
                  (F.col(c) if c else F.lit(None)).cast("string").alias("group_value"))
         for name, c in RECONCILIATION_CHECKS])
-    exploded = rows.select("environment", "loan_id", F.explode(groups).alias("g"))
-    counts = exploded.groupBy(F.col("g.check").alias("check"), F.col("g.group_value").alias("group_value")).agg(
-        F.count_distinct(F.when(F.col("environment") == PROD, F.col("loan_id"))).alias("prod_loan_count"),
-        F.count_distinct(F.when(F.col("environment") == NON_PROD, F.col("loan_id"))).alias("np_loan_count"),
+    loans = states.select("environment", "loan_id", F.inline(groups)).groupBy("check", "group_value", "loan_id").agg(held)
+    counts = loans.groupBy("check", "group_value").agg(
+        F.count_if(F.col("held").bitwiseAND(F.lit(1)) != 0).alias("prod_loan_count"),
+        F.count_if(F.col("held").bitwiseAND(F.lit(2)) != 0).alias("np_loan_count"),
     )
     return counts.withColumn("updated_at", as_of)
 
