@@ -10,14 +10,13 @@ nor repeats a file, and a replayed epoch overwrites its own output.
 from __future__ import annotations
 
 import os
-import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType, TimestampType
 
 from servicerlake.shipping import ship_package
-from servicerlake.sources.files import GRID_SCHEMA, _decode_batches
+from servicerlake.sources.files import GRID_SCHEMA, _decode_batches, name_below
 from servicerlake.streaming.common import write_epoch
 
 BINARY_FILE_SCHEMA = StructType([
@@ -35,11 +34,10 @@ def start_landing_stream(spark: SparkSession, landing_root: str, out_root: str,
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(landing_root)
-    base = os.path.abspath(landing_root).rstrip("/") + "/" if "://" not in landing_root else landing_root.rstrip("/") + "/"
-    rel = F.regexp_replace(F.url_decode(F.col("path")), "^(file:)?" + re.escape(base), "")
+    root = landing_root if "://" in landing_root else os.path.abspath(landing_root)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        decoded = batch.select(rel.alias("object_name"), "content").mapInPandas(_decode_batches, GRID_SCHEMA)
+        decoded = batch.select(name_below(root, F.col("path")).alias("object_name"), "content").mapInPandas(_decode_batches, GRID_SCHEMA)
         write_epoch(decoded.where(F.col("error").isNull()).drop("error"), os.path.join(out_root, "grid"), epoch)
         write_epoch(decoded.where(F.col("error").isNotNull()).select("object_name", "error"),
                     os.path.join(out_root, "failures"), epoch)
