@@ -471,20 +471,20 @@ def pipeline_status_transitions_frame(tape: DataFrame) -> DataFrame:
     Each loan's status on a snapshot (its row with the greatest record id) is
     compared with its status on the previous snapshot date of the tape; a loan
     absent from that previous snapshot comes from '(new)'.  Only moves and
-    arrivals are counted (a loan keeping its status is not a transition).  The
-    previous snapshot date is found on the list of snapshot dates (one row per
-    week), so the per-loan step is a plain equi-join, not a window over loans.
+    arrivals are counted (a loan keeping its status is not a transition).  A
+    loan's statuses are compared along its own history, which has one row per
+    snapshot, so no task ever holds the statuses of all loans.
     """
     dates = tape.select("as_of_date").distinct()
     prev_date = dates.select("as_of_date", F.lag("as_of_date").over(Window.orderBy("as_of_date"))
                              .alias("prior_date"))
     status = latest_row(tape.select("as_of_date", "loan_number", "record_id", "loan_status"),
                         ["as_of_date", "loan_number"], ["record_id"]).drop("record_id")
-    cur = status.join(F.broadcast(prev_date), "as_of_date")
-    prior = status.select(F.col("as_of_date").alias("prior_date"), "loan_number",
-                          F.col("loan_status").alias("from_status"))
-    moves = cur.join(prior, ["prior_date", "loan_number"], "left").where(F.col("prior_date").isNotNull())
-    moves = moves.select("as_of_date", F.coalesce("from_status", F.lit(FIRST_SEEN)).alias("from_status"),
+    history = Window.partitionBy("loan_number").orderBy("as_of_date")
+    before = F.lag(F.struct("as_of_date", "loan_status")).over(history)
+    steps = status.withColumn("before", before).join(F.broadcast(prev_date), "as_of_date").where(F.col("prior_date").isNotNull())
+    known = F.col("loan_number").isNotNull() & (F.col("before.as_of_date") == F.col("prior_date"))
+    moves = steps.select("as_of_date", F.coalesce(F.when(known, F.col("before.loan_status")), F.lit(FIRST_SEEN)).alias("from_status"),
                          F.col("loan_status").alias("to_status"))
     return moves.where(F.col("from_status") != F.col("to_status")).groupBy(
         "as_of_date", "from_status", "to_status").agg(F.count("*").alias("loans"))

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from servicerlake.plans import pipeline, weekly
@@ -48,6 +50,12 @@ def test_pipeline_status_transitions_match_sql(spark, tables_dir, odd_dir, match
         assert len(got) > 0
 
 
+def test_status_transitions_never_join_the_statuses_of_all_loans(spark, tables_dir):
+    plan = pipeline.pipeline_status_transitions(spark, tables_dir)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert len(joins) == 1 and not re.search(r"loan_number#\d+ = loan_number#\d+", joins[0])
+
+
 def test_loan_sketches_roll_up_within_tolerance(spark, tables_dir):
     from pyspark.sql import functions as F
 
