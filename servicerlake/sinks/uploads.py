@@ -2,12 +2,12 @@
 
 ``root`` holds two Parquet tables:
 
-* ``ledger`` - one row per upload that was ever loaded or passed over: its file, event and time
-* ``rows``   - the rows of each file's newest upload, by upload date and a share of the files
+* ``ledger`` - one row per upload that was ever loaded or passed over: its file, event and time, and the run
+* ``rows``   - the rows of each file's newest upload, by upload date and a share of the files of one run
 
-A newer upload usually has another date than the one it replaces.  A run therefore rewrites the
-partitions that hold replaced rows together with those that get new ones, and no others.  The
-ledger is written last: a run that broke off is repeated as a whole and changes nothing twice.
+Every run has shares of its own, so new rows never touch the partitions of earlier runs.  Only
+partitions that hold replaced rows are rewritten.  The ledger is written last: a run that broke
+off is repeated as a whole, in the same shares, and changes nothing twice.
 An upload that is older than what is held only enters the ledger, so the result does not depend
 on the order in which uploads are loaded.
 """
@@ -27,7 +27,7 @@ from servicerlake.session import scratch_path
 from servicerlake.sinks.parquet import append, dataset_exists, overwrite_partitions
 
 FILE = ("object_name",)
-# Into how many partitions the files of an upload date are dealt, so that replacing one rewrites few others.
+# Into how many partitions a run deals the files of an upload date, so that replacing one rewrites few others.
 SHARES = 16
 _PLACE = ("upload_date", "share")
 _UPLOAD = ("event_id", "uploaded_at")
@@ -52,7 +52,11 @@ def latest_uploads(events: DataFrame, file: Sequence[str] = FILE) -> DataFrame:
 def read_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     """Every upload the tables know, once each; None before the first run."""
     path = f"{root}/ledger"
-    return spark.read.parquet(path).distinct() if dataset_exists(spark, path) else None
+    if not dataset_exists(spark, path):
+        return None
+    known = spark.read.option("mergeSchema", True).parquet(path).distinct()
+    # A ledger can have been started before runs were numbered.
+    return known.withColumn("run", F.coalesce("run", F.lit(0)) if "run" in known.columns else F.lit(0))
 
 
 def current_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -77,33 +81,38 @@ def load_uploads(rows: DataFrame, uploads: DataFrame, root: str, file: Sequence[
     if fresh.isEmpty():
         return
     newest = _newest(fresh, file)
-    share = F.pmod(F.xxhash64(*file), F.lit(SHARES)).cast("int")
-    placed = lambda df: df.withColumn("upload_date", utc_date(F.col("uploaded_at"))).withColumn("share", share)
+    run = 0 if known is None else known.agg(F.max("run")).first()[0] + 1
+    share = F.pmod(F.xxhash64(*file), F.lit(SHARES)).cast("int") + F.col("run") * SHARES
+    placed = lambda df: df.withColumn("upload_date", utc_date(F.col("uploaded_at"))).withColumn("share", share).drop("run")
     if known is not None:
         held = _newest(known.join(newest.select(*file), list(file), "left_semi"), file)
         before = held.select(*file, F.struct("uploaded_at", "event_id").alias("before"))
         newest = newest.join(before, list(file), "left").where(F.col("before").isNull() | (F.struct("uploaded_at", "event_id") > F.col("before"))) \
             .select(*file, *_UPLOAD)
-    newest = materialize(placed(newest))
+    newest = materialize(placed(newest.withColumn("run", F.lit(run))))
     keys = [*file, "event_id"] if "event_id" in rows.columns else list(file)
     content = [c for c in rows.columns if c not in (*file, *_UPLOAD)]
     columns = [*file, *content, *_UPLOAD, *_PLACE]
     loaded = rows.drop("uploaded_at").join(newest, keys).select(*columns)
-    places = newest.select(*_PLACE)
     path = f"{root}/rows"
     if dataset_exists(spark, path):
-        replaced = placed(held.join(newest, list(file), "left_semi")).select(*_PLACE)
-        places = materialize(places.unionByName(replaced).distinct())
+        stored = spark.read.parquet(path)
+        places = stored.where(F.col("share") >= run * SHARES).select(*_PLACE)  # left by a run that broke off
+        if known is not None:
+            replaced = known.join(held.join(newest, list(file), "left_semi"), [*file, *_UPLOAD], "left_semi")
+            places = places.unionByName(placed(replaced).select(*_PLACE))
+        places = materialize(places.distinct())
         # Only the partitions named by the places are read.
-        kept = spark.read.parquet(path).where(F.col("event_id").isNotNull()).join(F.broadcast(places), list(_PLACE), "left_semi") \
-            .join(newest.select(*file), list(file), "left_anti")
-        loaded = kept.select(*columns).unionByName(loaded)
-    # A row without an upload keeps a partition that has lost all its files from being left as it was.
-    marks = places.distinct().select(*[(F.col(c) if c in _PLACE else F.lit(None).cast(loaded.schema[c].dataType)).alias(c) for c in columns])
-    staged = scratch_path(spark, f"uploads-{uuid.uuid4().hex}")
-    loaded.unionByName(marks).write.parquet(staged)
-    overwrite_partitions(spark.read.parquet(staged), path, _PLACE)
-    append(fresh, f"{root}/ledger")
+        kept = stored.where(F.col("event_id").isNotNull() & (F.col("share") < run * SHARES)).join(F.broadcast(places), list(_PLACE), "left_semi") \
+            .join(newest.select(*file), list(file), "left_anti").select(*columns)
+        # A row without an upload keeps a partition that has lost all its files from being left as it was.
+        marks = places.select(*[(F.col(c) if c in _PLACE else F.lit(None).cast(loaded.schema[c].dataType)).alias(c) for c in columns])
+        staged = scratch_path(spark, f"uploads-{uuid.uuid4().hex}")
+        kept.unionByName(marks).write.parquet(staged)
+        loaded = loaded.unionByName(spark.read.parquet(staged))
+    # The rows of a partition are brought together, so that few tasks write to each folder.
+    overwrite_partitions(loaded.hint("rebalance", *_PLACE), path, _PLACE)
+    append(fresh.withColumn("run", F.lit(run)), f"{root}/ledger")
 
 
 def held_files(spark: SparkSession, root: str, file: Sequence[str] = FILE) -> DataFrame:

@@ -55,3 +55,27 @@ def test_a_run_that_broke_off_before_the_ledger_is_repeated(spark, tmp_path, mon
             pass
     load(spark, UPLOADS[1:2], root)
     assert held(spark, root) == [("a", 4, "z", "2024-03-04")]
+
+
+def test_a_run_leaves_the_stored_rows_of_other_files_alone(spark, tmp_path):
+    root = str(tmp_path)
+    first = [(f"first-{i}", i, 0, ["x"]) for i in range(40)]
+    load(spark, first, root)
+    stored = {path: path.stat().st_mtime_ns for path in tmp_path.glob("rows/**/*.parquet")}
+    load(spark, [(f"second-{i}", 100 + i, 0, ["y"]) for i in range(40)], root)
+    assert all(path.exists() and path.stat().st_mtime_ns == time for path, time in stored.items())
+    assert len(held(spark, root)) == 80
+
+
+def test_other_uploads_of_a_run_that_broke_off_leave_no_rows(spark, tmp_path, monkeypatch):
+    from servicerlake.sinks import uploads
+    root = str(tmp_path)
+    load(spark, UPLOADS[3:4], root)
+    with monkeypatch.context() as patch:
+        patch.setattr(uploads, "append", lambda *_: (_ for _ in ()).throw(OSError("stopped")))
+        try:
+            load(spark, UPLOADS[:1], root)
+        except OSError:
+            pass
+    load(spark, UPLOADS[1:2], root)
+    assert held(spark, root) == [("a", 4, "z", "2024-03-04"), ("b", 2, "p", "2024-03-01")]
