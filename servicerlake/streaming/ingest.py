@@ -73,7 +73,9 @@ def start_ingest_stream(spark: SparkSession, events_path: str, rows_path: str, o
         if not fresh.isEmpty():
             held = read_or_empty(spark, waiting, WAITING_SCHEMA).where(F.col("epoch") < epoch).drop("epoch")
             ready = ready.unionByName(file_join(held, fresh, ("object_name",)))
-        write_epoch(servicer_cells(ready.where("reject_reason is null")), tables, epoch, ("table_name", "ingestion_date"))
+        # The rows of a dated table are brought together before they become cells, so that few tasks write to each folder.
+        accepted = ready.where("reject_reason is null").hint("rebalance", "table_name", "file_date")
+        write_epoch(servicer_cells(accepted), tables, epoch, ("table_name", "ingestion_date"))
         write_epoch(ready.select("object_name").distinct(), loaded, epoch)
         write_epoch(data.join(complete, "object_name", "left_anti"), waiting, epoch)
         write_epoch(fresh.select("object_name", "table_name", "file_date", "reject_reason"), files, epoch)

@@ -111,6 +111,24 @@ def test_ingest_stream_restart_and_refinalize(spark, odd_dir, tmp_path):
     assert reasons(stream_ingest.rejected(spark, out)) == reasons(ingest.servicer_rejects_frame(rows).join(announced, "object_name", "left_semi"))
 
 
+def test_ingest_stream_writes_one_file_per_small_dated_table(spark, tmp_path):
+    from servicerlake.streaming import ingest as stream_ingest
+    # Files and events are made up for the test.
+    names = [f"svc-keystone/to-process/K{i:03d}/20240105_LoanMaster.csv" for i in range(20)]
+    events, rows, out = (str(tmp_path / x) for x in ("events", "rows", "out"))
+    spark.createDataFrame([("OBJECT_FINALIZE", n) for n in names], "event_type string, object_name string").write.parquet(events)
+    spark.createDataFrame([(n, i, ["a", "b", "c", "d"]) for n in names for i in range(20)],
+                          "object_name string, row_idx long, cells array<string>").write.parquet(rows)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(coalesce, "false")
+    try:
+        run_until_idle(stream_ingest.start_ingest_stream(spark, events, rows, out, str(tmp_path / "ckpt")))
+    finally:
+        spark.conf.set(coalesce, "true")
+    assert stream_ingest.ingested(spark, out).count() == 20 * 19 * 4
+    assert len(list((tmp_path / "out" / "tables").glob("**/*.parquet"))) == 1
+
+
 def test_delinquency_stream_equals_batch(spark, tables_dir, matches_sql):
     from servicerlake.plans import portfolio
     from servicerlake.streaming import delinquency
