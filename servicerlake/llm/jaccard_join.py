@@ -5,16 +5,20 @@ shingles is at least 75 %.  Ordered by one common order of shingles, two such
 sets must share a shingle within their first quarters (their prefixes), so only
 documents that meet on a prefix shingle are compared:
 
-1. Documents with the same set size and prefix form one group, which is indexed once.
+1. Documents with the same set size and the same first shingles form one group, which is indexed once.
 2. Groups that share a prefix shingle are paired if their sizes and the places of
    that shingle allow the similarity; then they are expanded into members.
 3. Pairs of members whose bitmaps rule the similarity out are dropped: each set has a
    parity bitmap that grows with it, and two sets differ in at least as many items as bits.
 4. The rest are verified on their whole shingle sets.
 
-The common order puts widespread shingles last, by a fixed-size table of hashed
-counts over the whole corpus, so boilerplate is seldom part of a prefix.  Any
-order gives the same links; the table only decides how many pairs are compared.
+Any common order gives the same links; it only decides how many pairs are compared.
+A passage that many otherwise different documents quote must not bring them all
+together, so rare shingles come first.  Three eighths of all shingles, chosen by
+their hash, are counted exactly and lead the order from the rarest to the most
+frequent; a prefix needs a quarter, so it leaves out the most quoted ones.  The
+other shingles follow by hash.  Those of boilerplate, found by a fixed-size table
+of hashed counts, are last: they are not counted, and so never gathered in one task.
 
 Only connected components are wanted, so copies are not compared pair by pair.
 The members that meet on a shingle are first compared with one of them; after
@@ -43,6 +47,8 @@ from servicerlake.sources.tables import read_table
 # A shingle is kept as 58 bits of its hash under 5 bits that say how widespread it is.
 _HASH_BITS = 58
 _WIDESPREAD = 1 << _HASH_BITS
+# Shingles below this value lead the common order, by the number of groups that have them.
+_COUNTED = 3 << _HASH_BITS - 3
 COUNTERS = 1 << 20
 FILTER_BITS = 1 << 20
 _LEAST_BITMAP = 1024
@@ -55,7 +61,7 @@ def _spread(counts: np.ndarray) -> np.ndarray:
 
 
 def _sets(texts: pa.Array, words: int, spread: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each row's position and its distinct shingles in the common order."""
+    """Each row's position and its distinct shingles by value; from ``_COUNTED`` on, that is the common order."""
     for start, block in blocks(texts):
         values, bounds = shingles(block, words)
         order = spread[(values % np.uint64(len(spread))).astype(np.int64)].astype(np.int64) << _HASH_BITS
@@ -113,25 +119,27 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     def prints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
-            sizes, keys, groups, bits, prefixes = [], [], [], [], []
+            sizes, keys, groups, bits, heads, counted = [], [], [], [], [], []
             for _, items in _sets(batch.column(1), words, spread.value):
-                n = len(items)
-                sizes.append(n)
+                n, n_counted = len(items), int(np.searchsorted(items, _COUNTED))
+                sizes.append(n), counted.append(n_counted)
                 if not n:
-                    keys.append(None), groups.append(None), bits.append(None), prefixes.append(None)
+                    keys.append(None), groups.append(None), bits.append(None), heads.append(None)
                     continue
-                prefix = items[:n - -(-percent * n // 100) + 1]
-                group = int.from_bytes(_key(np.append(prefix, n))[:8], "little", signed=True)
+                # All that can be in its prefix: the counted shingles and, where they are too few, those that follow.
+                head = items[:max(n_counted, n - -(-percent * n // 100) + 1)]
+                group = int.from_bytes(_key(np.append(head, n))[:8], "little", signed=True)
                 keys.append(_key(items)), groups.append(group), bits.append(_bitmap(items))
-                prefixes.append(None if group in seen else prefix)
+                heads.append(None if group in seen else head)
                 seen.add(group)
             yield pa.RecordBatch.from_pydict({
                 "id": batch.column(0), "size": pa.array(sizes, pa.int32()), "key": pa.array(keys, pa.binary()),
                 "grp": pa.array(groups, pa.int64()), "bits": pa.array(bits, pa.list_(pa.int64())),
-                "prefix": pa.array(prefixes, pa.list_(pa.int64()))})
+                "head": pa.array(heads, pa.list_(pa.int64())), "n_counted": pa.array(counted, pa.int32())})
 
     id_type = texts.schema["id"].dataType.simpleString()
-    printed = materialize(texts.mapInArrow(prints, f"id {id_type}, size int, key binary, grp long, bits array<long>, prefix array<long>")
+    printed = materialize(texts.mapInArrow(prints, f"id {id_type}, size int, key binary, grp long, bits array<long>, "
+                                                   "head array<long>, n_counted int")
                           .withColumn("row", F.monotonically_increasing_id()))
     # A node is one distinct set, numbered by one of its rows; exact copies count as one node from here on.
     nodes = printed.where("size > 0").groupBy("key").agg(
@@ -139,7 +147,7 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
         F.first("grp").alias("grp"), F.first("bits").alias("bits"))
     nodes = materialize(nodes)
 
-    met = _meetings(printed, nodes)
+    met = _meetings(printed, nodes, percent)
     links = _verified(_pairs_with_one(met, percent), texts, nodes, words, percent, spread)
     parts = materialize(connected_components(links))
     more = _verified(_pairs_across(met, parts, percent), texts, nodes, words, percent, spread)
@@ -156,26 +164,34 @@ def near_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column
     return with_words.unionByName(without).withColumnRenamed("id", id_column)
 
 
-def _meetings(printed: DataFrame, nodes: DataFrame) -> DataFrame:
+def _meetings(printed: DataFrame, nodes: DataFrame, percent: int) -> DataFrame:
     """(token, node, size, rest): the members of groups that share a prefix shingle with another member.
 
     ``rest`` is how many items the set has from that shingle on.  A widespread
     shingle is dealt to many tasks; it is kept without looking for a second group.
     """
-    index = printed.where("prefix is not null").select(
-        "grp", "size", F.posexplode("prefix").alias("place", "token")).select(
-        "token", "grp", (F.col("size") - F.col("place")).alias("rest"))
+    counted = F.col("token") < _COUNTED
+    # The place of a counted shingle follows from the counts; until then, ``place`` is how many of them the set has.
+    index = (printed.where("head is not null").select("grp", "n_counted", F.posexplode("head").alias("place", "token"))
+             .select("token", "grp", F.when(counted, F.col("n_counted")).otherwise(F.col("place")).alias("place")))
     salt = F.when(F.col("token") >= _WIDESPREAD, F.pmod(F.hash("grp"), F.lit(64))).otherwise(0)
     same = Window.partitionBy("token", "salt")
-    shared = (index.withColumn("salt", salt)
-              .withColumn("low", F.min("grp").over(same)).withColumn("high", F.max("grp").over(same))
+    shared = (index.withColumn("salt", salt).withColumn("low", F.min("grp").over(same)).withColumn("high", F.max("grp").over(same))
+              .withColumn("n", F.when(counted, F.count("*").over(same)))
               .where((F.col("low") < F.col("high")) | (F.col("token") >= _WIDESPREAD))
-              .groupBy("token", "grp").agg(F.first("rest").alias("rest")))
+              .select("token", "grp", "place", "n").repartition("grp")
+              .groupBy("grp", "token").agg(F.first("place").alias("place"), F.first("n").alias("n")))
     members = nodes.select("grp", "node", "size")
-    # Different sets can have one size and prefix; they meet on the group itself.
+    # Counted shingles that no other group has come first, then the shared ones by their number of groups.
+    own = Window.partitionBy("grp", "node")
+    rank = F.row_number().over(own.orderBy(F.col("n").asc_nulls_last(), "token")) - 1
+    place = F.when(counted, F.col("place") - F.count("n").over(own) + rank).otherwise(F.col("place"))
+    shared = (shared.join(members, "grp").withColumn("rest", F.col("size") - place)
+              .where(100 * F.col("rest") >= percent * F.col("size")).select("token", "node", "size", "rest"))
+    # Different sets can have one size and the same first shingles; they meet on the group itself.
     crowded = nodes.groupBy("grp").agg(F.count("*").alias("n")).where("n > 1").select("grp")
     within = members.join(crowded, "grp").select(F.col("grp").alias("token"), "node", "size", F.col("size").alias("rest"))
-    met = materialize(shared.join(members, "grp").select("token", "node", "size", "rest").unionByName(within))
+    met = materialize(shared.unionByName(within))
     # The shingles of one passage have the same members, and so may a group.  The token with the most left of their sets,
     # which is the group itself or the first of the shingles in the common order, finds every pair.
     lists = met.groupBy("token").agg(F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y"),
@@ -211,17 +227,21 @@ def _pairs_across(met: DataFrame, parts: DataFrame, percent: int) -> DataFrame:
     """All possible pairs of members that share a shingle and lie in different components.
 
     One of two such members is outside the component of the shingle's chosen
-    member, so only those outsiders are joined with the shingle's members.
+    member, so only those outsiders are joined with the shingle's members.  Where
+    two sets also have the same shingle before this one, they have met there.
     """
-    placed = met.join(parts, "node", "left").withColumn("part", F.coalesce("component", "node")).drop("component")
+    in_order = Window.partitionBy("node").orderBy(F.col("rest").desc(), "token")
+    placed = (met.withColumn("before", F.lag("token").over(in_order)).join(parts, "node", "left")
+              .withColumn("part", F.coalesce("component", "node")).drop("component"))
     placed = materialize(placed)
     main = placed.join(_pivots(met).select("token", F.col("other").alias("node")), ["token", "node"]).select(
         "token", F.col("part").alias("main")).distinct()
     outside = placed.join(main, "token").where("part <> main").select(
         "token", F.col("node").alias("other"), F.col("size").alias("other_size"), F.col("rest").alias("other_rest"),
-        F.col("part").alias("other_part"), "main")
+        F.col("part").alias("other_part"), F.col("before").alias("other_before"), "main")
     once = (F.col("part") == F.col("main")) | (F.col("node") < F.col("other"))
-    return _ordered(placed.join(outside, "token").where((F.col("part") != F.col("other_part")) & once & _possible(percent)))
+    first = F.coalesce(F.col("before") != F.col("other_before"), F.lit(True))
+    return _ordered(placed.join(outside, "token").where((F.col("part") != F.col("other_part")) & once & first & _possible(percent)))
 
 
 def _items_of(texts: DataFrame, wanted: DataFrame, nodes: DataFrame, words: int, spread) -> DataFrame:

@@ -85,6 +85,22 @@ def test_near_duplicates_links_pages_that_differ_in_widespread_passages_only(spa
     assert collected(found, "doc_id", "n_shingles", "component_id") == want
 
 
+def test_near_duplicates_do_not_compare_all_documents_that_quote_a_passage(spark, monkeypatch):
+    rows = [(i, prose(4, 90) + " " + " ".join(f"own{i}x{k}" for k in range(260))) for i in range(40)]
+    compared, verified = [], jaccard_join._verified
+
+    def counted(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(jaccard_join, "_verified", counted)
+    # With so few counters the passage stands out as little as in a very large corpus.
+    monkeypatch.setattr(jaccard_join, "COUNTERS", 64)
+    found = jaccard_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert collected(found, "doc_id", "n_shingles", "component_id") == brute_components(rows)
+    assert sum(compared) < len(rows)
+
+
 def test_one_row_of_each_group_stays(spark, odd_documents, tmp_path):
     odd_documents.write.parquet(str(tmp_path / "docs"))
     stored = spark.read.parquet(str(tmp_path / "docs"))
