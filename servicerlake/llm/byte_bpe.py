@@ -135,7 +135,7 @@ def encode(documents: DataFrame, ranks_path: str, text_column: str = "text", ids
         codec = encoder(_vocabulary(name))
         for batch in batches:
             for start, block in blocks(batch.column(place)):
-                ids, offsets = codec.encode(block.to_pylist())
+                ids, offsets = codec.encode(block)
                 column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.slice(start, len(block)).columns, column],
                                                  names=[*batch.schema.names, ids_column])

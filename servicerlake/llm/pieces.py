@@ -3,25 +3,36 @@
 Byte-level BPE splits a text into pieces by a pattern and encodes each piece on
 its own, so the ids of a text follow from those of its pieces.  Natural text
 repeats its words; a worker therefore keeps the ids of the words it has met and
-hands only new ones to the tokenizer.
+hands only new ones to the tokenizer.  Words are found and told apart as whole Arrow
+columns; only different ones become Python strings.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from itertools import chain
 
 import numpy as np
+import pyarrow as pa
 import regex
 
+from servicerlake.llm.text import utf8_block
+
 # How the public byte-level vocabularies split a text.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker forgets its words beyond this number; they are then encoded again.
 KEPT_WORDS = 250_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
-_SPACES_TOGETHER = re.compile(r"\s\s")
+
+# Kinds of bytes: control characters, letters, digits, other ASCII, parts of longer characters, white space.
+_KIND = np.repeat(np.array([0, 3, 4], np.uint8), [33, 95, 128])
+_KIND[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+_KIND[0x30:0x3A] = 2
+_KIND[[0x09, 0x0A, 0x0D, 0x20]] = 5
+# Whether a piece always ends between two kinds: letters and digits end before any other ASCII, the rest before white space.
+_ENDS = np.zeros((6, 6), bool)
+_ENDS[1, [0, 2, 3, 5]] = _ENDS[2, [0, 1, 3, 5]] = _ENDS[[3, 4], 5] = True
 
 
 def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -36,6 +47,19 @@ def flat(rows: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     return np.fromiter(chain.from_iterable(rows), np.int32, int(lengths.sum())), lengths
 
 
+def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Where words start in the UTF-8 bytes of some texts; a word is one piece or a few."""
+    kinds = _KIND[data]
+    starts = np.zeros(len(data), bool)
+    starts[1:] = _ENDS.ravel()[kinds[:-1] * np.uint8(6) + kinds[1:]]
+    # White space outside ASCII belongs to the white space after it.  Its first byte is C2 or E1 to E3.
+    after = np.flatnonzero(starts[1:] & (kinds[:-1] == 4)) + 1
+    lead = data[after - 3]
+    starts[after[(data[after - 2] == 0xC2) | (lead >= 0xE1) & (lead <= 0xE3)]] = False
+    starts[offsets[:-1][offsets[:-1] < len(data)]] = True
+    return np.flatnonzero(starts)
+
+
 class WordEncoder:
     """Ids of whole texts from ``encode_pieces``, which encodes a list of pieces.
 
@@ -71,27 +95,21 @@ class WordEncoder:
         self._ids = np.append(self._ids, ids[spans((np.cumsum(sizes) - sizes)[order], sizes[order])])
         self._places.update(zip(words, range(len(self._places), len(self._places) + len(words)), strict=True))
 
-    def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the offsets of each text's ids; a null text is empty."""
         if len(self._places) > KEPT_WORDS:
             self._forget()
-        words: list[str] = []
-        counts = np.zeros(len(texts), np.int64)
-        for row, text in enumerate(texts):
-            if not text:
-                continue
-            if _SPACES_TOGETHER.search(text):
-                own = _SPLIT.findall(text)
-            else:
-                # Without neighbouring spaces, every piece that contains a space begins with it.
-                own = text.replace(" ", "\0 ").split("\0") if "\0" not in text else _SPLIT.findall(text)
-            counts[row] = len(own)
-            words += own
-        new = [word for word in dict.fromkeys(words) if word not in self._places]
+        data, offsets = utf8_block(texts)
+        starts = _word_starts(data, offsets)
+        words = pa.Array.from_buffers(pa.large_string(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+        different = words.dictionary.to_pylist()
+        new = [word for word in different if word not in self._places]
         if new:
             self._learn(new)
-        found = np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))
+        places = np.fromiter(map(self._places.__getitem__, different), np.int64, len(different))
+        found = places[words.indices.to_numpy()]
         lengths = self._lengths[found]
         ids = self._ids[spans(self._starts[found], lengths)]
         ends = np.concatenate(([0], np.cumsum(lengths)))
-        return ids, ends[np.concatenate(([0], np.cumsum(counts)))]
+        return ids, ends[np.searchsorted(starts, offsets)]

@@ -56,8 +56,8 @@ def utf8_block(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return whole[bounds[0]:bounds[-1]], bounds.astype(np.int64) - int(bounds[0])
 
 
-def blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
-    """Slices of a string column of about the block size, each with the position of its first row."""
+def blocks(texts: pa.Array, size: int = _BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Slices of a string column of about ``size`` bytes, each with the position of its first row."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
     if not len(texts):
@@ -65,7 +65,7 @@ def blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
     _, offsets = utf8_block(texts)
     start = 0
     while start < len(texts):
-        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + _BLOCK_BYTES, "right")) - 1)
+        end = max(start + 1, int(np.searchsorted(offsets, offsets[start] + size, "right")) - 1)
         yield start, texts.slice(start, end - start)
         start = end
     # Workers live on after their task; what Arrow keeps in reserve would add up.

@@ -38,6 +38,8 @@ VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 BLOCK_IDS = 2048
 FRAME_IDS = 4_000_000
+# Texts are tokenised so many bytes at a time: each different word among them is looked up once.
+_TEXT_BYTES = 1 << 22
 
 # Interval widths: all probabilities add up to 2^28, the frequencies of order 0 to 2^16.
 _TOTAL, _ORDER_0 = 28, 16
@@ -261,8 +263,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, id_c
 
         for batch in batches:
             id_arrow = batch.schema.field(0).type
-            for start, texts in blocks(batch.column(1)):
-                ids, offsets = encoder.encode(texts.to_pylist())
+            for start, texts in blocks(batch.column(1), _TEXT_BYTES):
+                ids, offsets = encoder.encode(texts)
                 held.append(np.insert(ids, offsets[1:], END_ID))
                 lengths += (np.diff(offsets) + 1).tolist()
                 names += batch.column(0).slice(start, len(texts)).to_pylist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import math
 import os
 import re
@@ -18,7 +19,7 @@ from servicerlake.llm import (
     token_files,
 )
 from servicerlake.llm.graph import connected_components
-from servicerlake.llm.pieces import SPLIT_PATTERN
+from servicerlake.llm.pieces import SPLIT_PATTERN, WordEncoder
 from made_up_text import prose
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -220,6 +221,19 @@ def test_a_damaged_block_is_noticed():
         token_files.decompress(frequencies, coded, sums, 5000)
 
 
+def test_words_of_an_arrow_column_give_the_ids_of_whole_texts(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, token_files.VOCABULARY))
+    tokenizer.encode_special_tokens = True
+    # Made-up texts of characters at which pieces may or may not end, white space outside ASCII among them.
+    parts = [*"aé5٣,'- \n\r\0\x1c\x7f中»😀", "\x85", "\xa0", "\u2003", "\u3000", "'s", "  ", " the", "<|endoftext|>"]
+    texts = ["".join(parts[(i * i * 7 + k * (i % 23 + 1) + k * k) % len(parts)] for k in range(i % 30)) for i in range(3000)]
+    ids, offsets = WordEncoder(token_files.piece_encoder(tokenizer)).encode(pa.array([*texts, None]))
+    want = [e.ids for e in tokenizer.encode_batch([*texts, ""], add_special_tokens=False)]
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == want
+
+
 def test_token_files_round_trip(spark, odd_documents, tokenizer_dir, tmp_path):
     from tokenizers import Tokenizer
 
