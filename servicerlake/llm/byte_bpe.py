@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
-from servicerlake.llm.pieces import WordEncoder, flat, spans
+from servicerlake.llm.pieces import WordEncoder, by_pieces, flat, spans
 from servicerlake.llm.text import blocks
 from servicerlake.shipping import ship_package
 from servicerlake.sources.tables import read_table
@@ -90,7 +90,7 @@ def encoder(vocabulary: list[bytes]) -> WordEncoder:
         merged = iter(model.encode(rest, num_threads=1) if rest else [])
         return flat([[whole[piece]] if piece in whole else next(merged) for piece in raw])
 
-    return WordEncoder(encode_pieces)
+    return WordEncoder(by_pieces(encode_pieces))
 
 
 class Decoder:

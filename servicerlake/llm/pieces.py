@@ -3,8 +3,8 @@
 Byte-level BPE splits a text into pieces by a pattern and encodes each piece on
 its own, so the ids of a text follow from those of its pieces.  Natural text
 repeats its words; a worker therefore keeps the ids of the words it has met and
-hands only new ones to the tokenizer.  Words are found and told apart as whole Arrow
-columns; only different ones become Python strings.
+hands only new ones to the tokenizer.  Words are found, told apart and looked up as
+whole Arrow columns; only new ones may become Python strings.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from servicerlake.llm.text import utf8_block
@@ -22,6 +23,8 @@ from servicerlake.llm.text import utf8_block
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # A worker forgets its words beyond this number; they are then encoded again.
 KEPT_WORDS = 250_000
+# The same for words that are kept as an Arrow column, which takes a fraction of the memory of Python strings.
+_KEPT_IN_COLUMN = 750_000
 
 _SPLIT = regex.compile(SPLIT_PATTERN)
 
@@ -60,54 +63,63 @@ def _word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-class WordEncoder:
-    """Ids of whole texts from ``encode_pieces``, which encodes a list of pieces.
-
-    It returns the ids of all pieces in one array, and how many each piece has.
-    """
-
-    def __init__(self, encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> None:
-        self._encode_pieces = encode_pieces
-        self._forget()
-
-    def _forget(self) -> None:
-        self._places: dict[str, int] = {}
-        self._ids = np.zeros(0, np.int32)
-        self._starts = np.zeros(0, np.int64)
-        self._lengths = np.zeros(0, np.int64)
-
-    def _learn(self, words: list[str]) -> None:
+def by_pieces(encode_pieces: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Encode words by an encoder of pieces that does not split texts itself; each different piece is encoded once."""
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         pieces: dict[str, int] = {}
         parts: list[int] = []
         counts = np.ones(len(words), np.int64)
-        for k, word in enumerate(words):
+        for k, word in enumerate(words.to_numpy(zero_copy_only=False)):
             if word[1:].isalpha() and word[0] == " ":
                 parts.append(pieces.setdefault(word, len(pieces)))
             else:
                 own = _SPLIT.findall(word)
                 counts[k] = len(own)
                 parts += [pieces.setdefault(piece, len(pieces)) for piece in own]
-        ids, sizes = self._encode_pieces(list(pieces))
+        ids, sizes = encode_pieces(list(pieces))
         order = np.array(parts, np.int64)
         ends = np.concatenate(([0], np.cumsum(sizes[order])))[np.concatenate(([0], np.cumsum(counts)))]
-        self._starts = np.append(self._starts, len(self._ids) + ends[:-1])
-        self._lengths = np.append(self._lengths, np.diff(ends))
-        self._ids = np.append(self._ids, ids[spans((np.cumsum(sizes) - sizes)[order], sizes[order])])
-        self._places.update(zip(words, range(len(self._places), len(self._places) + len(words)), strict=True))
+        return ids[spans((np.cumsum(sizes) - sizes)[order], sizes[order])], np.diff(ends)
+
+    return encode
+
+
+class WordEncoder:
+    """Ids of whole texts from ``encode_words``, which encodes a string column of words.
+
+    It returns the ids of all words in one array, and how many each word has.
+    """
+
+    def __init__(self, encode_words: Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]) -> None:
+        self._encode_words = encode_words
+        self._forget()
+
+    def _forget(self) -> None:
+        self._words = pa.array([], pa.large_string())
+        self._ids = np.zeros(0, np.int32)
+        self._starts = np.zeros(0, np.int64)
+        self._lengths = np.zeros(0, np.int64)
+
+    def _learn(self, words: pa.Array) -> None:
+        ids, lengths = self._encode_words(words)
+        self._starts = np.append(self._starts, len(self._ids) + np.cumsum(lengths) - lengths)
+        self._lengths = np.append(self._lengths, lengths)
+        self._ids = np.append(self._ids, ids)
+        self._words = pa.concat_arrays([self._words, words])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts in one array, and the offsets of each text's ids; a null text is empty."""
-        if len(self._places) > KEPT_WORDS:
+        if len(self._words) > _KEPT_IN_COLUMN:
             self._forget()
         data, offsets = utf8_block(texts)
         starts = _word_starts(data, offsets)
         words = pa.Array.from_buffers(pa.large_string(), len(starts), [
             None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
-        different = words.dictionary.to_pylist()
-        new = [word for word in different if word not in self._places]
-        if new:
-            self._learn(new)
-        places = np.fromiter(map(self._places.__getitem__, different), np.int64, len(different))
+        known = pc.index_in(words.dictionary, value_set=self._words)
+        places = known.fill_null(-1).to_numpy().astype(np.int64)
+        if known.null_count:
+            places[places < 0] = len(self._words) + np.arange(known.null_count)
+            self._learn(words.dictionary.filter(known.is_null()))
         found = places[words.indices.to_numpy()]
         lengths = self._lengths[found]
         ids = self._ids[spans(self._starts[found], lengths)]

@@ -21,15 +21,18 @@ import os
 import uuid
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from servicerlake.llm.pieces import WordEncoder, flat, spans
-from servicerlake.llm.text import blocks
+from servicerlake.llm.text import blocks, utf8_block
 from servicerlake.session import checkpoint_root
 from servicerlake.shipping import ship_package
 from servicerlake.sources.tables import read_table
@@ -40,6 +43,9 @@ BLOCK_IDS = 2048
 FRAME_IDS = 4_000_000
 # Texts are tokenised so many bytes at a time: each different word among them is looked up once.
 _TEXT_BYTES = 1 << 22
+# A space or line feed, then no white space at all; so many such words are encoded as one text.
+_SPACED_WORD = r"^[ \n][^\s\x0b\x1c-\x1f\x{85}\p{Z}]+$"
+_JOINED_WORDS = 50
 
 # Interval widths: all probabilities add up to 2^28, the frequencies of order 0 to 2^16.
 _TOTAL, _ORDER_0 = 28, 16
@@ -48,41 +54,55 @@ _WORD = np.uint64(32)
 _LOW = np.uint64(0xFFFFFFFF)
 # The chance, out of 2^12, that a prediction is right: none yet, new, then after 1, 2, ... hits in a row.
 _CHANCE = np.array([0, 250, 1500, 2600, 3200, 3500, 3750, 3900], np.int64)
+# By 8 times the trust in order 1 plus that in order 2: the width for order 2, for both, and for a unit of order 0.
+_WIDE_2 = np.tile(_CHANCE << _TOTAL - 12, 8)
+_KNOWN = _WIDE_2 + np.repeat(_CHANCE, 8) * ((1 << _TOTAL) - _WIDE_2 >> 12)
+_UNIT = (1 << _TOTAL) - _KNOWN >> _ORDER_0
+# An interval's start (upper 32 bits) and width (lower 32 bits) are those of the id in order 0 times the first number
+# plus the second.  The place is the one above, plus 64 if order 1 was right and 128 if order 2 was.
+_TIMES = np.concatenate((_UNIT, np.zeros(192, np.int64)))
+_PLUS = np.concatenate((_KNOWN << 32, (_WIDE_2 << 32) + _KNOWN - _WIDE_2, _WIDE_2, _WIDE_2))
+# A context's slot comes from the last id (order 1), or from the last id and the one before it (order 2).
+_SPREAD = np.array([[0x9E3779B1], [0x85EBCA77], [0xC2B2AE3D]], np.uint32)
+# An entry is the predicted id plus 1, with the trust in it from bit 17 on.
+_ID, _TRUST = np.int32(0x1FFFF), 17
+# Lookups clip their places because that is faster than checking them.
 
 
 class _Predictions:
     """What order 1 and 2 expect next in each block, and how often that was right of late.
 
-    A context's entry is its predicted id plus 1, with its place in the table of chances from bit 17 on.
+    Arrays with two rows hold order 1 in the first and order 2 in the second.
     """
 
     def __init__(self, lanes: int) -> None:
-        self.base = np.arange(lanes) * _SLOTS
-        self.entries = np.zeros(lanes * _SLOTS, np.int32), np.zeros(lanes * _SLOTS, np.int32)
-        self.last, self.before = np.zeros(lanes, np.int64), np.zeros(lanes, np.int64)
+        self.base = np.arange(2 * lanes).reshape(2, lanes) * _SLOTS
+        self.entries = np.zeros(2 * lanes * _SLOTS, np.int32)
+        self.last, self.before = np.zeros(lanes, np.uint32), np.zeros(lanes, np.uint32)
 
     def look(self, n: int) -> None:
-        """Predictions for the first ``n`` blocks and the widths of their intervals."""
-        one = self.last[:n]
-        self.slot_1 = (one * 0x9E3779B1 >> 12 & _SLOTS - 1) + self.base[:n]
-        self.slot_2 = (one * 0x85EBCA77 + self.before[:n] * 0xC2B2AE3D >> 12 & _SLOTS - 1) + self.base[:n]
-        self.entry_1, self.entry_2 = self.entries[0][self.slot_1], self.entries[1][self.slot_2]
-        self.first, self.second = (self.entry_1 & 0x1FFFF) - 1, (self.entry_2 & 0x1FFFF) - 1
-        self.wide_2 = _CHANCE[self.entry_2 >> 17] << _TOTAL - 12
-        self.wide_1 = _CHANCE[self.entry_1 >> 17] * ((1 << _TOTAL) - self.wide_2 >> 12) * (self.first != self.second)
-        self.known = self.wide_1 + self.wide_2
-        self.unit = (1 << _TOTAL) - self.known >> _ORDER_0
-
-    def learn(self, n: int, ids: np.ndarray, first: np.ndarray, second: np.ndarray) -> None:
-        """``first`` and ``second`` say where the predictions were right."""
-        new = ids.astype(np.int32) + (1 + (1 << 17))
-        for entries, slot, entry, hit in ((self.entries[0], self.slot_1, self.entry_1, first),
-                                          (self.entries[1], self.slot_2, self.entry_2, second)):
-            # A prediction that was right often survives a miss, with its trust reduced.
-            missed = np.where(entry >= 4 << 17, entry - (2 << 17), new)
-            entries[slot] = np.where(hit, np.minimum(entry + (1 << 17), (7 << 17) + (entry & 0x1FFFF)), missed)
-        self.before[:n] = self.last[:n]
-        self.last[:n] = ids
+        """Predictions for the first ``n`` blocks and the trust in them."""
+        spread = self.last[:n] * _SPREAD
+        spread[1] += self.before[:n]
+        self.before = spread[2]
+        self.slot = (spread[:2] >> 12 & _SLOTS - 1) + self.base[:, :n]
+        self.entry = self.entries.take(self.slot, mode="clip")
+        self.guess = self.entry & _ID
+        trust = (self.entry >> _TRUST).astype(np.uint8)
+        # Order 1 has no interval of its own where it expects the same id as order 2.
+        self.trust = (trust[0] * (self.guess[0] != self.guess[1]) << 3) + trust[1]
+
+    def learn(self, ids: np.ndarray) -> np.ndarray:
+        """Take in the ids that came next; returns the places of their intervals in the tables of widths."""
+        new = ids.astype(np.int32) + 1
+        right = self.guess == new
+        new += 1 << _TRUST
+        # A prediction that was right often survives a miss, with its trust reduced.
+        missed = np.where(self.entry >= 4 << _TRUST, self.entry - (2 << _TRUST), new)
+        self.entries[self.slot] = np.where(right, np.minimum(self.entry + (1 << _TRUST), new + (6 << _TRUST)), missed)
+        self.last = ids.astype(np.uint32)
+        right = right.view(np.uint8)
+        return self.trust + (right[0] << 6) + (right[1] << 7)
 
 
 def _frequencies(ids: np.ndarray) -> np.ndarray:
@@ -102,21 +122,20 @@ def _steps(length: int, block: int) -> Iterator[tuple[int, int]]:
         yield k, lanes if (lanes - 1) * block + k < length else lanes - 1
 
 
-def _settle(low: np.ndarray, width: np.ndarray) -> np.ndarray:
-    """Where the first 32 bits of the interval are settled; an interval that is too narrow ends at the next boundary."""
-    alike = ((low ^ (low + width)) >> _WORD) == 0
-    narrow = ~alike & (width <= _LOW)
-    width[narrow] = (~low[narrow] + np.uint64(1)) & _LOW
-    return np.flatnonzero(alike | narrow)
+def _narrow(low: np.ndarray, width: np.ndarray, part: np.ndarray, chosen: np.ndarray, order_0: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Narrow each interval to that of its next id: the one for order 2, for order 1, or the id's own.
 
-
-def _narrow(low: np.ndarray, width: np.ndarray, part: np.ndarray, guesses: _Predictions, first: np.ndarray,
-            second: np.ndarray, start: np.ndarray, share: np.ndarray) -> None:
-    """Narrow each interval to that of its next id: the one for order 2, for order 1, or the id's own."""
-    at = np.where(second, 0, np.where(first, guesses.wide_2, guesses.known + guesses.unit * start))
-    size = np.where(second, guesses.wide_2, np.where(first, guesses.wide_1, guesses.unit * share))
-    low += part * at.view(np.uint64)
-    np.multiply(part, size.view(np.uint64), out=width)
+    Returns the blocks whose intervals became so narrow that their first 32 bits are
+    settled, and these bits.  Such an interval ends at the next boundary at the latest.
+    """
+    interval = (order_0 * _TIMES.take(chosen, mode="clip") + _PLUS.take(chosen, mode="clip")).view(np.uint64)
+    low += part * (interval >> _WORD)
+    np.multiply(part, interval & _LOW, out=width)
+    out = np.flatnonzero(width <= _LOW)
+    settled = low[out]
+    low[out] = settled << _WORD
+    width[out] = np.minimum(width[out], (_LOW - (settled & _LOW)) + np.uint64(1)) << _WORD
+    return out, settled >> _WORD
 
 
 def compress(ids: np.ndarray, block: int = BLOCK_IDS) -> tuple[bytes, list[bytes], list[int]]:
@@ -125,31 +144,29 @@ def compress(ids: np.ndarray, block: int = BLOCK_IDS) -> tuple[bytes, list[bytes
     if not len(ids):
         return b"", [], []
     share = _frequencies(ids)
-    start = np.cumsum(share) - share
+    order_0 = (np.cumsum(share) - share << 32) + share
     lanes = -(-len(ids) // block)
-    table = np.zeros(lanes * block, np.int64)
+    table = np.zeros(lanes * block, np.uint16)
     table[:len(ids)] = ids
     table = np.ascontiguousarray(table.reshape(lanes, block).T)
     guesses = _Predictions(lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    words, used = np.zeros((lanes, block + 2), np.uint32), np.zeros(lanes, np.int64)
+    # The coded words of all blocks in the order in which they are settled, and whose they are.
+    owners, words = [], []
+    lane = np.min_scalar_type(lanes)
     for k, n in _steps(len(ids), block):
-        now = table[k, :n]
+        now = table[k, :n].astype(np.intp)
         guesses.look(n)
-        second, first = now == guesses.second, now == guesses.first
-        _narrow(low[:n], width[:n], width[:n] >> np.uint64(_TOTAL), guesses, first, second, start[now], share[now])
-        out = _settle(low[:n], width[:n])
-        words[out, used[out]] = low[out] >> _WORD
-        used[out] += 1
-        low[out] <<= _WORD
-        width[out] <<= _WORD
-        guesses.learn(n, now, first, second)
-    every = np.arange(lanes)
-    for _ in range(2):
-        words[every, used] = low >> _WORD
-        used += 1
-        low <<= _WORD
-    coded = [words[i, :used[i]].astype("<u4").tobytes() for i in range(lanes)]
+        out, settled = _narrow(low[:n], width[:n], width[:n] >> np.uint64(_TOTAL), guesses.learn(now), order_0.take(now, mode="clip"))
+        owners.append(out.astype(lane))
+        words.append(settled.astype("<u4"))
+    for rest in (low >> _WORD, low & _LOW):
+        owners.append(np.arange(lanes, dtype=lane))
+        words.append(rest.astype("<u4"))
+    owner = np.concatenate(owners)
+    data = np.concatenate(words)[np.argsort(owner, kind="stable")].tobytes()
+    ends = np.cumsum(np.bincount(owner)).tolist()
+    coded = [data[4 * a:4 * b] for a, b in pairwise([0, *ends])]
     sums = [zlib.crc32(ids[i:i + block].astype("<u4").tobytes()) for i in range(0, len(ids), block)]
     return zlib.compress(share.astype("<u4").tobytes()), coded, sums
 
@@ -159,31 +176,29 @@ def decompress(frequencies: bytes, coded: list[bytes], sums: list[int], length:
     if not length:
         return np.zeros(0, np.uint32)
     share = np.frombuffer(zlib.decompress(frequencies), "<u4").astype(np.int64)
-    start = np.cumsum(share) - share
+    order_0 = (np.cumsum(share) - share << 32) + share
     # For each unit of the order-0 interval, the id that it belongs to.
-    owner = np.repeat(np.arange(len(share)), share)
+    owner = np.repeat(np.arange(len(share), dtype=np.uint16), share)
     lanes = len(coded)
-    words = np.zeros((lanes, max(map(len, coded)) // 4 + 2), np.uint64)
-    for i, data in enumerate(coded):
-        words[i, :len(data) // 4] = np.frombuffer(data, "<u4")
-    value, used = words[:, 0] << _WORD | words[:, 1], np.full(lanes, 2)
+    words = np.frombuffer(b"".join(coded), "<u4").astype(np.uint64)
+    # Where each block's next word is.  A damaged block may ask for words beyond its own; its checksum tells.
+    place = np.cumsum([0, *map(len, coded[:-1])]) // 4 + 2
+    value = words.take(place - 2, mode="clip") << _WORD | words.take(place - 1, mode="clip")
     guesses = _Predictions(lanes)
     low, width = np.zeros(lanes, np.uint64), np.full(lanes, 2**64 - 1, np.uint64)
-    table = np.zeros((block, lanes), np.int64)
+    table = np.zeros((block, lanes), np.uint16)
     for k, n in _steps(length, block):
         guesses.look(n)
         part = width[:n] >> np.uint64(_TOTAL)
-        place = np.minimum((value[:n] - low[:n]) // part, np.uint64((1 << _TOTAL) - 1)).astype(np.int64)
-        now = owner[np.clip((place - guesses.known) // guesses.unit, 0, len(owner) - 1)]
-        now = np.where(place < guesses.wide_2, guesses.second, np.where(place < guesses.known, guesses.first, now))
-        second, first = now == guesses.second, now == guesses.first
-        _narrow(low[:n], width[:n], part, guesses, first, second, start[now], share[now])
-        out = _settle(low[:n], width[:n])
-        value[out] = value[out] << _WORD | words[out, np.minimum(used[out], words.shape[1] - 1)]
-        used[out] += 1
-        low[out] <<= _WORD
-        width[out] <<= _WORD
-        guesses.learn(n, now, first, second)
+        at = np.minimum((value[:n] - low[:n]) // part, np.uint64((1 << _TOTAL) - 1)).view(np.int64)
+        wide_2, known, unit = (sizes.take(guesses.trust, mode="clip") for sizes in (_WIDE_2, _KNOWN, _UNIT))
+        # Both numbers are below 2^28, so the quotient of floats is exact enough, and faster.
+        now = owner.take(((at - known) / unit).astype(np.intp), mode="clip")
+        now = np.where(at < known, guesses.guess[0] - 1, now)
+        now = np.where(at < wide_2, guesses.guess[1] - 1, now)
+        out, _ = _narrow(low[:n], width[:n], part, guesses.learn(now), order_0.take(now, mode="clip"))
+        value[out] = value[out] << _WORD | words.take(place[out], mode="clip")
+        place[out] += 1
         table[k, :n] = now
     ids = table.T.reshape(-1)[:length].astype(np.uint32)
     for i, expected in enumerate(sums):
@@ -192,37 +207,43 @@ def decompress(frequencies: bytes, coded: list[bytes], sums: list[int], length:
     return ids
 
 
-def piece_encoder(tokenizer) -> Callable[[list[str]], tuple[np.ndarray, np.ndarray]]:
-    """Encode many pieces with few calls of a tokenizer.
+def piece_encoder(tokenizer) -> Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]:
+    """Encode many words with few calls of a tokenizer.
 
-    A space followed by a letter always starts a new piece, so thousands of such
-    pieces are encoded as one text and told apart by their word numbers.
+    A word of one space or line feed and other characters after it always starts a new
+    piece, so some such words are encoded as one text.  They are told apart by their
+    first ids, as only these stand for bytes that start with white space.
     """
-    def encode(pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        spaced = np.fromiter((p[0] == " " and p[1:2].isalpha() for p in pieces), bool, len(pieces))
-        first, rest = np.flatnonzero(spaced), np.flatnonzero(~spaced)
-        ids, lengths = flat([e.ids for e in tokenizer.encode_batch([pieces[i] for i in rest], add_special_tokens=False)])
-        all_ids, all_lengths = [ids], [lengths]
-        for k in range(0, len(first), 2000):
-            some = [pieces[i] for i in first[k:k + 2000]]
-            joined = tokenizer.encode("".join(some), add_special_tokens=False)
-            lengths = np.bincount(np.array(joined.word_ids, np.int64), minlength=len(some))
-            if len(lengths) != len(some):
-                raise ValueError("the tokenizer splits texts in another way than the byte-level vocabularies")
-            all_ids.append(np.array(joined.ids, np.int32))
-            all_lengths.append(lengths)
-        ids, lengths = np.concatenate(all_ids), np.concatenate(all_lengths)
+    vocabulary = tokenizer.get_vocab()
+    opens = np.zeros(max(vocabulary.values()) + 1, bool)
+    opens[[number for token, number in vocabulary.items() if token[0] in "\u0120\u010a"]] = True
+
+    def encode(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        spaced = pc.match_substring_regex(words, _SPACED_WORD)
+        first, rest = np.flatnonzero(spaced), np.flatnonzero(pc.invert(spaced))
+        others = words.take(pa.array(rest)).to_numpy(zero_copy_only=False).tolist()
+        ids, lengths = flat([e.ids for e in tokenizer.encode_batch_fast(others, add_special_tokens=False)])
+        data, offsets = utf8_block(words.filter(spaced))
+        bounds = [*offsets[:-1:_JOINED_WORDS].tolist(), len(data)]
+        joined = [data[a:b].tobytes().decode() for a, b in pairwise(bounds)]
+        more, _ = flat([e.ids for e in tokenizer.encode_batch_fast(joined, add_special_tokens=False)])
+        starts = np.flatnonzero(opens[more])
+        if len(starts) != len(first):
+            raise ValueError("the tokenizer splits texts in another way than the byte-level vocabularies")
+        ids, lengths = np.concatenate((ids, more)), np.concatenate((lengths, np.diff(starts, append=len(more))))
         back = np.argsort(np.concatenate((rest, first)))
         return ids[spans((np.cumsum(lengths) - lengths)[back], lengths[back])], lengths[back]
 
     return encode
 
 
-def _tokenizer(file_name: str) -> WordEncoder:
+@lru_cache(maxsize=1)
+def _tokenizer(path: str, changed: int) -> WordEncoder:
+    """An encoder that a worker keeps from task to task, with the words it has met, until the file has ``changed``."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
     return WordEncoder(piece_encoder(tokenizer))
 
@@ -247,7 +268,8 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_path: str, id_c
     id_type = rows.schema["id"].dataType.simpleString()
 
     def frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = _tokenizer(name), TaskContext.get().partitionId(), 0
+        shipped = SparkFiles.get(name)
+        encoder, part, number = _tokenizer(shipped, os.stat(shipped).st_mtime_ns), TaskContext.get().partitionId(), 0
         held: list[np.ndarray] = []
         names: list = []
         lengths: list[int] = []
@@ -313,8 +335,8 @@ def read_token_files(spark: SparkSession, path: str, id_column: str = "doc_id")
                         "token_ids": lists})
 
     found = stored.mapInArrow(documents, f"part int, frame int, id {id_type}, offset long, token_ids array<int>")
-    # A few numbers per frame; the hint is for the side that has one row per frame of some million ids.
-    return found.join(starts, ["part", "frame"]).select(
+    # A few numbers per frame of some million ids; without the hint, all ids would be shuffled.
+    return found.join(F.broadcast(starts), ["part", "frame"]).select(
         F.col("id").alias(id_column), (F.col("part_start") + F.col("frame_start") + F.col("offset")).alias("start"), "token_ids")
 
 

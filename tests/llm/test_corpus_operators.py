@@ -234,6 +234,39 @@ def test_words_of_an_arrow_column_give_the_ids_of_whole_texts(tokenizer_dir):
     assert [ids[a:b].tolist() for a, b in itertools.pairwise(offsets)] == want
 
 
+def test_reading_token_files_does_not_shuffle_the_ids(spark, odd_documents, tokenizer_dir, tmp_path):
+    token_files.write_token_files(odd_documents, str(tmp_path / "ids"), os.path.join(tokenizer_dir, token_files.VOCABULARY))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # Stands for a corpus that is too large to be broadcast.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = token_files.read_token_files(spark, str(tmp_path / "ids"))._jdf.queryExecution().sparkPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plan.splitlines()[1].strip(" +-").startswith("BroadcastHashJoin [part")
+
+
+def test_new_words_reach_the_tokenizer_many_at_a_time(tokenizer_dir):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(tokenizer_dir, token_files.VOCABULARY))
+    given = []
+
+    class Counted:
+        def __getattr__(self, name):
+            def call(texts, **options):
+                given.extend([texts] if isinstance(texts, str) else texts)
+                return getattr(tokenizer, name)(texts, **options)
+
+            return call if name.startswith("encode") else getattr(tokenizer, name)
+
+    text = "".join(f"\nLine {i}, it's a {i}." for i in range(1000))
+    encoder = WordEncoder(token_files.piece_encoder(Counted()))
+    for _ in range(2):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text).ids
+    assert len(given) < 100
+
+
 def test_token_files_round_trip(spark, odd_documents, tokenizer_dir, tmp_path):
     from tokenizers import Tokenizer
 
